@@ -14,12 +14,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from journalstate.functions.clock import Clock, resolve_clock
+from journalstate.operators import cells as cl
+from journalstate.operators import journal as jn
+from journalstate.operators import keys as ks
+from journalstate.operators import merge as mg
+from journalstate.operators import profiles as pf
 from journalstate.operators import status as st
-from journalstate.rules import StatusRules, rules_from_status_codes
-from journalstate.sources.tables import load
+from journalstate.rules import WAYBILL_FAMILIES, StatusRules, rules_from_status_codes
+from journalstate.sources.storage import new_location
+from journalstate.sources.tables import WAYBILL_SCHEMA, load, table_location
 
 DEFAULT_AS_OF = "2024-03-01 12:00:00"
 
@@ -113,3 +119,363 @@ def preview_status(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
 def retained_status_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Waybills whose stored status the rules would keep."""
     return st.retained_status_rows(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def status_cells_export(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Write new status and time as cells for a cell-level store; returns the written cells."""
+    from journalstate.plans.exports import write_status_cells
+
+    return write_status_cells(
+        spark,
+        _waybills(spark, tables_dir),
+        new_location(spark, "status-cells"),
+        rules_for(spark, tables_dir),
+        clock_for(spark, as_of),
+    )
+
+
+def changed_status_updates(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Write the changed status and time values as family updates; returns the changed rows."""
+    from journalstate.plans.exports import write_changed_status
+
+    return write_changed_status(
+        spark,
+        _waybills(spark, tables_dir),
+        new_location(spark, "changed-status"),
+        rules_for(spark, tables_dir),
+        clock_for(spark, as_of),
+    )
+
+
+def stored_status_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine waybills whose stored status is outside the vocabulary; returns them."""
+    from journalstate.plans.exports import quarantine_stored_status
+
+    return quarantine_stored_status(
+        spark, _waybills(spark, tables_dir), new_location(spark, "status-quarantine"), rules_for(spark, tables_dir)
+    )
+
+
+# The refresh, copy and audit jobs --------------------------------------------
+
+
+def refresh_delivery_status(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Refresh every waybill's status and time into a new key-range table."""
+    from journalstate.plans.refresh import refresh_table
+
+    return refresh_table(
+        spark,
+        table_location(tables_dir, "waybills"),
+        new_location(spark, "refresh"),
+        rules_for(spark, tables_dir),
+        clock_for(spark, as_of),
+    )
+
+
+def refresh_resumable(spark: SparkSession, tables_dir: str, as_of=None, run: str | None = None) -> DataFrame:
+    """The refresh written range by range, resumable after a stop; returns the published table."""
+    from journalstate.plans.refresh import refresh_table_resumable
+
+    return refresh_table_resumable(
+        spark,
+        table_location(tables_dir, "waybills"),
+        run or new_location(spark, "refresh-resumable"),
+        rules_for(spark, tables_dir),
+        clock_for(spark, as_of).as_of,
+    )
+
+
+def copy_populated_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy populated ALK, SRT and SRJ cells into the copy table; returns the new copy table."""
+    from journalstate.plans.copy import copy_table
+
+    return copy_table(
+        spark,
+        table_location(tables_dir, "waybills"),
+        table_location(tables_dir, "waybill_copies"),
+        new_location(spark, "copy"),
+        rules_for(spark, tables_dir),
+    )
+
+
+def copy_resumable(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """The copy applied family by family, resumable after a stop; returns the final table."""
+    from journalstate.plans.copy import copy_table_resumable
+
+    return copy_table_resumable(
+        spark,
+        table_location(tables_dir, "waybills"),
+        table_location(tables_dir, "waybill_copies"),
+        run or new_location(spark, "copy-resumable"),
+        rules_for(spark, tables_dir),
+    )
+
+
+def audit_status_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Stored and new values of the requested waybills (the audit's key lookups)."""
+    from journalstate.plans.audit import audit_status_refresh as audit
+
+    return audit(
+        _waybills(spark, tables_dir),
+        load(spark, tables_dir, "audit_keys"),
+        rules_for(spark, tables_dir),
+        clock_for(spark, as_of),
+    ).rows
+
+
+def backfill_daily_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: dt.date = dt.date(2024, 2, 20),
+    last_day: dt.date = dt.date(2024, 3, 1),
+    run: str | None = None,
+) -> DataFrame:
+    """Replay each day's cell changes and refresh, from ``first_day`` to ``last_day``."""
+    from journalstate.plans.backfill import backfill_daily_refresh as backfill
+
+    return backfill(
+        spark,
+        table_location(tables_dir, "waybills"),
+        table_location(tables_dir, "waybill_cells"),
+        run or new_location(spark, "backfill"),
+        rules_for(spark, tables_dir),
+        first_day,
+        last_day,
+    )
+
+
+# Copy reports -----------------------------------------------------------------
+
+
+def populated_family_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The populated copy cells in long form."""
+    return mg.populated_family_rows(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def family_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Populated cells per copied family."""
+    return mg.family_counts(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def copy_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a copy would do per family and outcome."""
+    return mg.copy_reconciliation(
+        _waybills(spark, tables_dir), load(spark, tables_dir, "waybill_copies"), rules_for(spark, tables_dir)
+    )
+
+
+def copy_target_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy rows whose key the source no longer has."""
+    return mg.copy_target_orphans(
+        _waybills(spark, tables_dir), load(spark, tables_dir, "waybill_copies"), rules_for(spark, tables_dir)
+    )
+
+
+def copy_families_from_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The copy fed by the raw cell export; written to a new location and returned."""
+    from journalstate.plans.layout import read_keyed_table, write_keyed_table
+
+    rules = rules_for(spark, tables_dir)
+    merged = mg.copy_from_cells(
+        load(spark, tables_dir, "waybill_cells"), load(spark, tables_dir, "waybill_copies"), rules
+    )
+    out = new_location(spark, "copy-from-cells")
+    write_keyed_table(merged, out, rules.key, check_keys=False)
+    return read_keyed_table(spark, out, ["PK", "ALK", "SRT", "SRJ"])
+
+
+def apply_cell_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the cell change log into the wide table; written to a new location and returned."""
+    from journalstate.plans.layout import read_keyed_table, write_keyed_table
+
+    rules = rules_for(spark, tables_dir)
+    cells = load(spark, tables_dir, "waybill_cells")
+    aside = cells.where(~cl.is_counted(WAYBILL_FAMILIES, rules) | F.col("qualifier").isNull() | F.col("family").isNull())
+    aside.write.mode("errorifexists").parquet(new_location(spark, "cells-set-aside"))
+    merged = mg.apply_cell_changes(_waybills(spark, tables_dir), cells, rules)
+    out = new_location(spark, "apply-cells")
+    write_keyed_table(merged, out, rules.key, check_keys=False)
+    return read_keyed_table(spark, out, list(WAYBILL_SCHEMA.fieldNames()))
+
+
+# Journal analyses ---------------------------------------------------------------
+
+
+def priority_closure_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jn.priority_closure_code(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def closure_code_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jn.closure_code_times(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def last_entry_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jn.last_entry_times(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def stale_markers(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return jn.stale_markers(_waybills(spark, tables_dir), rules_for(spark, tables_dir), clock_for(spark, as_of))
+
+
+def marker_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jn.marker_mentions(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def marker_age_histogram(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return jn.marker_age_histogram(_waybills(spark, tables_dir), rules_for(spark, tables_dir), clock_for(spark, as_of))
+
+
+def closure_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jn.closure_conflicts(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def journal_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jn.journal_entries(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def code_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jn.code_frequency(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def top_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jn.top_codes(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def daily_entry_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jn.daily_entry_volume(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def late_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jn.late_entries(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def entry_gap_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jn.entry_gap_stats(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def journal_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Waybills per journal defect; defective journals are written to a quarantine table."""
+    from journalstate.plans.exports import quarantine_journals
+
+    quarantined = quarantine_journals(
+        spark, _waybills(spark, tables_dir), new_location(spark, "journal-quarantine"), rules_for(spark, tables_dir)
+    )
+    return jn.journal_quality_report(quarantined)
+
+
+def journal_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jn.journal_length_quantiles(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+# Table profiles and key checks -----------------------------------------------------
+
+
+def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pf.missing_value_profile(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def anchor_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pf.anchor_profile(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def dts_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pf.dts_format_profile(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def key_range_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pf.key_range_bounds(_waybills(spark, tables_dir).select("PK"), "PK")
+
+
+def validate_waybill_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed keys, written to a quarantine lane beside the clean rows; returns them."""
+    from journalstate.plans.exports import split_waybill_keys
+
+    _, quarantined = split_waybill_keys(
+        spark, _waybills(spark, tables_dir), new_location(spark, "key-lanes"), rules_for(spark, tables_dir)
+    )
+    return quarantined.select("PK", "trimmed", "clash")
+
+
+def lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ks.lookup_keys(_waybills(spark, tables_dir), load(spark, tables_dir, "audit_keys"), rules_for(spark, tables_dir))
+
+
+def audit_key_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ks.audit_key_resolution(
+        load(spark, tables_dir, "audit_keys"),
+        _waybills(spark, tables_dir),
+        load(spark, tables_dir, "waybill_copies"),
+        rules_for(spark, tables_dir),
+    )
+
+
+# Raw cell export -------------------------------------------------------------------
+
+
+def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load(spark, tables_dir, "waybill_cells")
+
+
+def decode_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cl.decode_cells(_cells(spark, tables_dir))
+
+
+def cells_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cl.cells_to_wide(_cells(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def wide_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cl.wide_to_cells(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
+def dedupe_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cl.dedupe_cells(_cells(spark, tables_dir))
+
+
+def latest_cell_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cl.latest_cell_versions(_cells(spark, tables_dir))
+
+
+def quarantine_bad_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected cells with their reason, written beside the clean cells; returns the rejected."""
+    from journalstate.plans.exports import split_cells
+
+    _, rejected = split_cells(spark, _cells(spark, tables_dir), new_location(spark, "cell-lanes"), rules_for(spark, tables_dir))
+    return rejected
+
+
+def hot_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cells = _cells(spark, tables_dir)
+    return cl.hot_row_keys(cells, cells.count())
+
+
+def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rules = rules_for(spark, tables_dir)
+    latest = cl.cells_to_wide(_cells(spark, tables_dir), rules)
+    return cl.snapshot_diff(_waybills(spark, tables_dir), latest, rules)
+
+
+def conflicting_cell_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cl.conflicting_cell_versions(_cells(spark, tables_dir))
+
+
+def dls_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return cl.status_change_history(_cells(spark, tables_dir), rules_for(spark, tables_dir), partitions)
+
+
+def cell_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cl.cell_volume_by_day(_cells(spark, tables_dir))
+
+
+def approx_distinct_keys_per_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cl.approx_distinct_keys_per_family(_cells(spark, tables_dir))
+
+
+def refresh_status_from_cells(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Status and time derived from the newest live cells of the export."""
+    rules = rules_for(spark, tables_dir)
+    wide = cl.cells_to_wide(_cells(spark, tables_dir), rules)
+    return st.derive_both(wide, rules, clock_for(spark, as_of)).select(
+        rules.key, F.col("new_DLS").alias(rules.status), F.col("new_DTS").alias(rules.status_time)
+    )

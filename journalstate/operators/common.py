@@ -20,3 +20,31 @@ def unpivot_columns(df: DataFrame, key: str | list[str], columns: list[str], nam
     """Long form of ``columns``: one row per input row and column."""
     keys = [key] if isinstance(key, str) else list(key)
     return df.unpivot(keys, list(columns), name, value)
+
+
+def ordered_lag(
+    df: DataFrame, key: str, order: list[str], value: str, out: str, partitions: int
+) -> DataFrame:
+    """``lag(value)`` over rows of the same ``key`` in ``order``, safe for hot keys.
+
+    A plain window partitioned by key puts every row of a key in one task.
+    Here rows are range-partitioned on (key, order...), which splits a hot
+    key over several partitions; the lag runs inside each (key, partition)
+    slice, and the first row of a slice takes the last value of the key's
+    previous slice, found from one summary row per slice.
+    """
+    from pyspark.sql import Window
+
+    sliced = df.repartitionByRange(partitions, key, *order).withColumn("__slice", F.spark_partition_id())
+    inside = Window.partitionBy(key, "__slice").orderBy(*order)
+    lagged = sliced.withColumn(out, F.lag(value).over(inside)).withColumn(
+        "__first", F.row_number().over(inside) == 1
+    )
+    ends = sliced.groupBy(key, "__slice").agg(F.max(F.struct(*order, F.col(value).alias("__v"))).alias("__last"))
+    prev = ends.withColumn(
+        "__prev_last", F.lag(F.col("__last.__v")).over(Window.partitionBy(key).orderBy("__slice"))
+    ).select(key, "__slice", "__prev_last")
+    joined = lagged.join(prev, [key, "__slice"], "left")
+    return joined.withColumn(out, F.when(F.col("__first"), F.col("__prev_last")).otherwise(F.col(out))).drop(
+        "__slice", "__first", "__prev_last"
+    )

@@ -40,6 +40,11 @@ def new_location(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/journalstate/{job}/{uuid.uuid4().hex}"
 
 
+def attempt_location(run: str, unit: str) -> str:
+    """A fresh folder for one attempt at a unit; the progress record names the one that counts."""
+    return f"{run}/data/{unit}-{uuid.uuid4().hex[:12]}"
+
+
 def read_progress(spark: SparkSession, run: str) -> dict[str, str]:
     """Units recorded as done in a run folder, with their details."""
     try:
