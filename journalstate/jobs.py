@@ -479,3 +479,56 @@ def refresh_status_from_cells(spark: SparkSession, tables_dir: str, as_of=None)
     return st.derive_both(wide, rules, clock_for(spark, as_of)).select(
         rules.key, F.col("new_DLS").alias(rules.status), F.col("new_DTS").alias(rules.status_time)
     )
+
+
+# Streaming ------------------------------------------------------------------------
+
+
+def stream_cell_upsert(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """Wide view of the newest live cells, maintained from the cell export read as a stream."""
+    from journalstate.streaming.cells import stream_cells_to_wide
+
+    return stream_cells_to_wide(
+        spark, table_location(tables_dir, "waybill_cells"), run or new_location(spark, "stream-wide"), rules_for(spark, tables_dir)
+    )
+
+
+def stream_copy_families(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """The copy table kept current from streamed ALK, SRT and SRJ cells."""
+    from journalstate.streaming.cells import stream_copy_families as run_copy
+
+    return run_copy(
+        spark,
+        table_location(tables_dir, "waybill_cells"),
+        load(spark, tables_dir, "waybill_copies"),
+        run or new_location(spark, "stream-copy"),
+        rules_for(spark, tables_dir),
+    )
+
+
+def stream_status_counts(spark: SparkSession, tables_dir: str, as_of=None, run: str | None = None) -> DataFrame:
+    """Per-status counts kept current while cell changes stream into the wide table."""
+    from journalstate.streaming.cells import stream_status_counts as run_counts
+
+    return run_counts(
+        spark,
+        table_location(tables_dir, "waybill_cells"),
+        _waybills(spark, tables_dir),
+        run or new_location(spark, "stream-counts"),
+        rules_for(spark, tables_dir),
+        clock_for(spark, as_of),
+    )
+
+
+def stream_refresh_touched_keys(spark: SparkSession, tables_dir: str, as_of=None, run: str | None = None) -> DataFrame:
+    """Status and time of the keys touched by streamed cells, against their merged rows."""
+    from journalstate.streaming.cells import stream_refresh_touched_keys as run_refresh
+
+    return run_refresh(
+        spark,
+        table_location(tables_dir, "waybill_cells"),
+        _waybills(spark, tables_dir),
+        run or new_location(spark, "stream-refresh"),
+        rules_for(spark, tables_dir),
+        clock_for(spark, as_of),
+    )
