@@ -14,6 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, functions as F
 
 
+# The pinned clock of the registered reports: every rerun gives the same answer.
+REPORT_AS_OF = "2024-03-01 12:00:00"
+
+
 @dataclass(frozen=True)
 class Clock:
     as_of: dt.datetime

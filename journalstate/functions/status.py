@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from journalstate.functions.clock import Clock
+from journalstate.functions.clock import REPORT_AS_OF, Clock
 from journalstate.functions.journal import (
     code_time_at,
     is_stale,
@@ -137,3 +137,88 @@ def with_status(
     cols = [outputs.pop(c).alias(c) if c in outputs else F.col(c) for c in df.columns]
     cols += [expr.alias(name) for name, expr in outputs.items()]
     return staged.select(*cols)
+
+
+# The rules restated relationally in SQL (DuckDB dialect) over the tables
+# waybills and status_codes, with the report clock pinned.  Closure codes are
+# joined from the code table and ranked by priority rather than searched in
+# a fixed order, and every slice spells out its start rule, so the statement
+# shares no string offsets with the column expressions above.  It defines the
+# relation ``derived``: each waybill with ``rule``, ``new_DLS`` and ``new_DTS``.
+STATUS_RULES_SQL = """
+WITH clock AS (SELECT TIMESTAMP '{as_of}' AS as_of),
+closure AS (SELECT code, priority FROM status_codes WHERE kind = 'closure'),
+markers AS (SELECT code FROM status_codes WHERE kind = 'marker'),
+base AS (
+  SELECT w.*,
+    (w.PDJ IS NULL OR w.PDJ = 'NA!@#') AS j_missing,
+    ((w.ABM IS NOT NULL AND w.ABM <> 'NA!@#') OR (w.SLT IS NOT NULL AND w.SLT <> 'NA!@#')) AS anchored,
+    EXISTS (SELECT 1 FROM markers m WHERE contains(w.PDJ, m.code)) AS mention,
+    substring(string_split(w.PDJ, '|')[-1], 1, 16) AS last_time
+  FROM waybills w),
+held AS (
+  SELECT b.PK, arg_min(c.code, c.priority) AS win_code
+  FROM base b JOIN closure c ON instr(b.PDJ, '~' || c.code || '~') > 0
+  GROUP BY b.PK),
+marker_start AS (
+  SELECT b.PK, b.PDJ, instr(b.PDJ, '~' || m.code || '~') - 19 AS s, length(b.PDJ) AS n
+  FROM base b, markers m WHERE b.PDJ IS NOT NULL),
+marker_pos AS (
+  SELECT PK, PDJ, CASE WHEN s > 0 THEN s WHEN s = 0 THEN 1 ELSE n + s + 1 END AS p FROM marker_start),
+marker_text AS (
+  SELECT PK,
+    substring(PDJ, greatest(p, 1), greatest(p + 16 - greatest(p, 1), 0)) AS t16,
+    substring(PDJ, greatest(p, 1), greatest(p + 10 - greatest(p, 1), 0)) AS t10
+  FROM marker_pos),
+marker_dates AS (
+  SELECT PK,
+    CASE WHEN regexp_full_match(t16, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T].*)?', 's')
+         THEN try_strptime(substring(t16, 1, 10), '%Y-%m-%d')::DATE END AS d16,
+    CASE WHEN regexp_full_match(t10, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T].*)?', 's')
+         THEN try_strptime(substring(t10, 1, 10), '%Y-%m-%d')::DATE END AS d10
+  FROM marker_text),
+ageing AS (
+  SELECT PK,
+    bool_or(coalesce(date_diff('day', d16, (SELECT as_of FROM clock)::DATE) > 45, false)) AS stale16,
+    bool_or(coalesce(date_diff('day', d10, (SELECT as_of FROM clock)::DATE) > 45, false)) AS stale10
+  FROM marker_dates GROUP BY PK),
+ruled AS (
+  SELECT b.*, h.win_code, coalesce(a.stale16, false) AS stale16, coalesce(a.stale10, false) AS stale10,
+    CASE
+      WHEN NOT b.anchored AND b.j_missing THEN 'unanchored_missing'
+      WHEN NOT b.anchored AND NOT coalesce(b.mention, false) THEN 'unanchored_no_marker'
+      WHEN NOT b.anchored AND coalesce(a.stale16, false) THEN 'unanchored_stale'
+      WHEN NOT b.anchored THEN 'unanchored_open'
+      WHEN b.PDJ IS NULL THEN 'anchored_null_journal'
+      WHEN b.PDJ = 'NA!@#' THEN 'anchored_sentinel_journal'
+      WHEN h.win_code IS NOT NULL THEN 'anchored_closure'
+      WHEN b.DLS IS NOT NULL AND substring(b.DLS, 1, 3) IN (SELECT substring(code, 2) FROM closure)
+        THEN 'anchored_retained'
+      ELSE 'anchored_open'
+    END AS rule
+  FROM base b LEFT JOIN held h ON h.PK = b.PK LEFT JOIN ageing a ON a.PK = b.PK),
+win_slice AS (
+  SELECT r.*, CASE WHEN r.win_code IS NULL THEN NULL
+    ELSE instr(r.PDJ, '~' || r.win_code || '~') - 19 END AS ws, length(r.PDJ) AS wn FROM ruled r),
+win_pos AS (
+  SELECT w.*, CASE WHEN ws > 0 THEN ws WHEN ws = 0 THEN 1 ELSE wn + ws + 1 END AS wp FROM win_slice w),
+derived AS (
+  SELECT PK, PDJ, ABM, SLT, DLS, DTS, ALK, SRT, SRJ, rule,
+    CASE
+      WHEN rule IN ('unanchored_missing', 'unanchored_no_marker', 'unanchored_stale') THEN 'I'
+      WHEN rule IN ('anchored_null_journal', 'anchored_sentinel_journal') THEN 'NA!@#'
+      WHEN rule = 'anchored_closure' THEN win_code
+      WHEN rule = 'anchored_retained' THEN DLS
+      ELSE 'UD'
+    END AS new_DLS,
+    CASE
+      WHEN NOT anchored AND (j_missing OR NOT coalesce(mention, false) OR stale10)
+        THEN strftime((SELECT as_of FROM clock), '%Y-%m-%d %H:%M')
+      WHEN NOT anchored THEN last_time
+      WHEN PDJ IS NULL THEN coalesce(DTS, 'NA!@#')
+      WHEN PDJ = 'NA!@#' THEN 'NA!@#'
+      WHEN win_code IS NOT NULL THEN substring(PDJ, greatest(wp, 1), greatest(wp + 16 - greatest(wp, 1), 0))
+      ELSE last_time
+    END AS new_DTS
+  FROM win_pos)
+""".format(as_of=REPORT_AS_OF)

@@ -16,7 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from journalstate.functions.clock import Clock, resolve_clock
+from journalstate.functions.clock import REPORT_AS_OF, Clock, resolve_clock
 from journalstate.operators import cells as cl
 from journalstate.operators import journal as jn
 from journalstate.operators import keys as ks
@@ -27,7 +27,7 @@ from journalstate.rules import WAYBILL_FAMILIES, StatusRules, rules_from_status_
 from journalstate.sources.storage import new_location
 from journalstate.sources.tables import WAYBILL_SCHEMA, load, table_location
 
-DEFAULT_AS_OF = "2024-03-01 12:00:00"
+DEFAULT_AS_OF = REPORT_AS_OF
 
 
 def clock_for(spark: SparkSession, as_of: str | dt.datetime | None = None) -> Clock:

@@ -207,3 +207,26 @@ def snapshot_diff(waybills: DataFrame, latest: DataFrame, rules: StatusRules, fa
         .select(rules.key, F.inline(pairs))
         .where(F.col("latest").isNotNull() & ~F.col("stored").eqNullSafe(F.col("latest")))
     )
+
+
+# Reference SQL (DuckDB) for the reports that need no text decoding.
+WIDE_TO_CELLS_SQL = """
+SELECT encode(PK) AS row_key, family, 'CT_COL' AS qualifier, encode(v) AS value
+FROM (UNPIVOT (SELECT PK, PDJ, ABM, SLT, DLS, DTS, ALK, SRT, SRJ FROM waybills)
+      ON PDJ, ABM, SLT, DLS, DTS, ALK, SRT, SRJ INTO NAME family VALUE v)"""
+DEDUPE_CELLS_SQL = "SELECT DISTINCT row_key, family, qualifier, version, value FROM waybill_cells"
+LATEST_CELL_VERSIONS_SQL = """
+SELECT row_key, family, qualifier, max(version) AS version,
+  max(value) FILTER (WHERE version = top) AS value, count(DISTINCT version) AS versions
+FROM (SELECT *, max(version) OVER (PARTITION BY row_key, family, qualifier) AS top FROM waybill_cells)
+GROUP BY row_key, family, qualifier"""
+CONFLICTING_CELL_VERSIONS_SQL = """
+SELECT row_key, family, qualifier, version, count(DISTINCT value) AS "values"
+FROM waybill_cells GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT value) >= 2"""
+HOT_ROW_KEYS_SQL = """
+SELECT row_key, count(*) AS cells, count(*) / (SELECT count(*) FROM waybill_cells)::DOUBLE AS share
+FROM waybill_cells GROUP BY row_key ORDER BY cells DESC, row_key LIMIT 20"""
+CELL_VOLUME_BY_DAY_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(version / 86400000) AS INTEGER) AS day,
+  family, count(*) AS cells, count(DISTINCT row_key) AS keys
+FROM waybill_cells GROUP BY 1, 2"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from journalstate.functions import entries as en
-from journalstate.functions.clock import Clock
+from journalstate.functions.clock import REPORT_AS_OF, Clock
 from journalstate.functions.journal import (
     code_position,
     code_time_at,
@@ -314,3 +314,123 @@ def journal_length_quantiles(waybills: DataFrame, rules: StatusRules, accuracy:
         F.struct(F.lit(1.0).alias("q"), F.col("mx").alias("chars")),
     )
     return summary.select(F.inline(rows)).select("q", F.col("chars").cast("int").alias("chars"))
+
+
+# Reference SQL (DuckDB) for the journal analyses.
+
+# Journal entries: pieces between bars, empty pieces kept, numbered from 1.
+ENTRIES_SQL = """
+WITH pieces AS (
+  SELECT PK, unnest(string_split(PDJ, '|')) AS entry, generate_subscripts(string_split(PDJ, '|'), 1) AS position
+  FROM waybills WHERE PDJ IS NOT NULL AND PDJ <> 'NA!@#'),
+entries AS (
+  SELECT PK, CAST(position AS INTEGER) AS position, entry,
+    CASE WHEN regexp_full_match(substring(entry, 1, 19), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+      THEN try_strptime(substring(entry, 1, 19), '%Y-%m-%d %H:%M:%S') END AS entry_time,
+    CASE WHEN strpos(entry, '~') > 0 THEN split_part(entry, '~', 2) END AS code,
+    CASE WHEN len(string_split(entry, '~')) >= 3 THEN string_split(entry, '~')[3] END AS station
+  FROM pieces)
+"""
+JOURNAL_ENTRIES_SQL = ENTRIES_SQL + "SELECT PK, position, entry, entry_time, code, station FROM entries"
+CODE_FREQUENCY_SQL = ENTRIES_SQL + """
+SELECT code, count(*) AS entries, count(DISTINCT PK) AS waybills FROM entries WHERE code IS NOT NULL GROUP BY code"""
+APPROX_TOP_CODES_SQL = ENTRIES_SQL + """
+SELECT code, CAST(count(*) AS DOUBLE) AS approx_entries FROM entries WHERE code IS NOT NULL
+GROUP BY code ORDER BY count(*) DESC, code LIMIT 10"""
+DAILY_ENTRY_VOLUME_SQL = ENTRIES_SQL + """
+SELECT CAST(entry_time AS DATE) AS day, code, count(*) AS entries, count(DISTINCT PK) AS waybills
+FROM entries WHERE entry_time IS NOT NULL AND code IS NOT NULL GROUP BY 1, 2"""
+LATE_ENTRIES_SQL = ENTRIES_SQL + """
+, ranked AS (
+  SELECT PK, position, entry_time,
+    max(entry_time) OVER (PARTITION BY PK ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM entries)
+SELECT PK, position, entry_time, CAST(date_diff('second', entry_time, prior_max) AS BIGINT) AS lateness_seconds
+FROM ranked WHERE entry_time < prior_max"""
+ENTRY_GAP_STATS_SQL = ENTRIES_SQL + """
+, pairs AS (
+  SELECT code, entry_time AS t0,
+    lead(entry_time) OVER (PARTITION BY PK ORDER BY position) AS t1
+  FROM entries)
+SELECT code, count(*) AS gaps,
+  avg(date_diff('second', t0, t1) / 3600.0) AS mean_hours,
+  min(date_diff('second', t0, t1) / 3600.0) AS min_hours,
+  max(date_diff('second', t0, t1) / 3600.0) AS max_hours
+FROM pairs WHERE t0 IS NOT NULL AND t1 IS NOT NULL AND code IS NOT NULL GROUP BY code"""
+JOURNAL_QUALITY_REPORT_SQL = ENTRIES_SQL + """
+, ordered AS (
+  SELECT PK, entry, entry_time, code,
+    max(entry_time) OVER (PARTITION BY PK ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM entries),
+per_journal AS (
+  SELECT PK,
+    bool_or(entry <> '' AND entry_time IS NULL) AS bad_time,
+    bool_or(entry <> '' AND length(entry) - length(replace(entry, '~', '')) < 2) AS short_entry,
+    bool_or(coalesce(regexp_matches(code, '[a-z]'), false)) AS lower_case_code,
+    bool_or(coalesce(entry_time < prior_max, false)) AS out_of_order
+  FROM ordered GROUP BY PK),
+issues AS (
+  SELECT 'empty' AS issue, PK FROM waybills WHERE PDJ = ''
+  UNION ALL SELECT 'trailing_bar', PK FROM waybills WHERE PDJ <> 'NA!@#' AND ends_with(PDJ, '|')
+  UNION ALL SELECT 'bad_time', PK FROM per_journal WHERE bad_time
+  UNION ALL SELECT 'short_entry', PK FROM per_journal WHERE short_entry
+  UNION ALL SELECT 'lower_case_code', PK FROM per_journal WHERE lower_case_code
+  UNION ALL SELECT 'out_of_order', PK FROM per_journal WHERE out_of_order)
+SELECT issue, count(DISTINCT PK) AS waybills FROM issues GROUP BY issue"""
+
+# Delimited closure codes held by each journal, with first and last positions.
+HELD_CODES_SQL = """
+WITH closure AS (SELECT code, priority FROM status_codes WHERE kind = 'closure'),
+held AS (
+  SELECT w.PK, w.PDJ, c.code, c.priority, instr(w.PDJ, '~' || c.code || '~') AS first_pos,
+    length(w.PDJ) - instr(reverse(w.PDJ), reverse('~' || c.code || '~')) - length(c.code) AS last_pos
+  FROM waybills w JOIN closure c ON instr(w.PDJ, '~' || c.code || '~') > 0)
+"""
+PRIORITY_CLOSURE_CODE_SQL = HELD_CODES_SQL + """
+SELECT w.PK, h.code FROM waybills w
+LEFT JOIN (SELECT PK, arg_min(code, priority) AS code FROM held GROUP BY PK) h ON h.PK = w.PK"""
+CLOSURE_CODE_TIMES_SQL = HELD_CODES_SQL + """
+, starts AS (SELECT PK, PDJ, code, priority, first_pos - 19 AS s, length(PDJ) AS n FROM held),
+pos AS (SELECT *, CASE WHEN s > 0 THEN s WHEN s = 0 THEN 1 ELSE n + s + 1 END AS p FROM starts)
+SELECT PK, code, CAST(priority AS INTEGER) AS priority,
+  substring(PDJ, greatest(p, 1), greatest(p + 16 - greatest(p, 1), 0)) AS code_time FROM pos"""
+CLOSURE_CONFLICTS_SQL = HELD_CODES_SQL + """
+SELECT PK, CAST(count(*) AS INTEGER) AS distinct_codes, arg_min(code, priority) AS by_priority,
+  arg_min(code, first_pos) AS first_by_position, arg_max(code, last_pos) AS last_by_position
+FROM held GROUP BY PK HAVING count(*) >= 2"""
+LAST_ENTRY_TIME_SQL = """
+SELECT PK, substring(string_split(PDJ, '|')[-1], 1, 16) AS last_time FROM waybills WHERE PDJ IS NOT NULL"""
+MARKER_MENTIONS_SQL = """
+SELECT m.code AS marker,
+  count(*) FILTER (WHERE contains(w.PDJ, m.code)) AS loose,
+  count(*) FILTER (WHERE contains(w.PDJ, '~' || m.code || '~')) AS delimited,
+  count(*) FILTER (WHERE contains(w.PDJ, m.code) AND NOT contains(w.PDJ, '~' || m.code || '~')) AS loose_only
+FROM waybills w, (SELECT code FROM status_codes WHERE kind = 'marker') m
+WHERE w.PDJ IS NOT NULL GROUP BY m.code"""
+
+# The marker date slices of the ageing test, with the report clock.
+MARKER_SLICES_SQL = """
+WITH clock AS (SELECT DATE '{as_of_date}' AS as_of),
+starts AS (
+  SELECT w.PK, w.PDJ, m.code AS marker, instr(w.PDJ, '~' || m.code || '~') AS i,
+    instr(w.PDJ, '~' || m.code || '~') - 19 AS s, length(w.PDJ) AS n
+  FROM waybills w, (SELECT code FROM status_codes WHERE kind = 'marker') m WHERE w.PDJ IS NOT NULL),
+pos AS (SELECT *, CASE WHEN s > 0 THEN s WHEN s = 0 THEN 1 ELSE n + s + 1 END AS p FROM starts),
+texts AS (
+  SELECT PK, marker, i,
+    substring(PDJ, greatest(p, 1), greatest(p + 16 - greatest(p, 1), 0)) AS t16,
+    substring(PDJ, greatest(p, 1), greatest(p + 10 - greatest(p, 1), 0)) AS t10
+  FROM pos),
+ages AS (
+  SELECT PK, marker, i,
+    date_diff('day', CASE WHEN regexp_full_match(t16, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T].*)?', 's')
+      THEN try_strptime(substring(t16, 1, 10), '%Y-%m-%d')::DATE END, (SELECT as_of FROM clock)) AS age16,
+    date_diff('day', CASE WHEN regexp_full_match(t10, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T].*)?', 's')
+      THEN try_strptime(substring(t10, 1, 10), '%Y-%m-%d')::DATE END, (SELECT as_of FROM clock)) AS age10
+  FROM texts)
+""".format(as_of_date=REPORT_AS_OF[:10])
+STALE_MARKERS_SQL = MARKER_SLICES_SQL + """
+SELECT PK, bool_or(coalesce(age16 > 45, false)) AS stale_status, bool_or(coalesce(age10 > 45, false)) AS stale_time
+FROM ages GROUP BY PK"""
+MARKER_AGE_HISTOGRAM_SQL = MARKER_SLICES_SQL + """
+SELECT marker, CAST(age10 AS INTEGER) AS age_days, count(*) AS waybills FROM ages WHERE i > 0 GROUP BY 1, 2"""

@@ -58,3 +58,14 @@ def audit_key_resolution(
         F.coalesce(F.col("found_trimmed"), F.lit(False)).alias("found_trimmed"),
         F.coalesce(F.col("in_copies"), F.lit(False)).alias("in_copies"),
     )
+
+
+# Reference SQL (DuckDB) for the key lookups.
+LOOKUP_KEYS_SQL = """
+SELECT PK, PDJ, ABM, SLT, DLS, DTS, ALK, SRT, SRJ FROM waybills WHERE PK IN (SELECT PK FROM audit_keys)"""
+AUDIT_KEY_RESOLUTION_SQL = """
+SELECT a.PK, count(*) AS requests, max(a.requested_at) AS last_requested,
+  bool_or(a.PK IN (SELECT PK FROM waybills)) AS found,
+  bool_or(regexp_replace(a.PK, '^[ \\t]+|[ \\t]+$', '', 'g') IN (SELECT PK FROM waybills)) AS found_trimmed,
+  bool_or(a.PK IN (SELECT PK FROM waybill_copies)) AS in_copies
+FROM audit_keys a GROUP BY a.PK"""

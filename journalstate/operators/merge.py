@@ -155,3 +155,40 @@ def copy_from_cells(cells: DataFrame, target: DataFrame, rules: StatusRules, fam
     changes = row_versions(updates, families, rules, source=CHANGE)
     base = row_versions(target.select(rules.key, *families), families, rules, source=BASE)
     return merge_versions(base, changes, families, rules, unique_changes=True)
+
+
+# Reference SQL (DuckDB) for the copy reports.  A cell is populated when it is
+# not NULL and its text before the first '~' is not the sentinel.
+POPULATED_CELLS_SQL = """
+WITH source_cells AS (
+  UNPIVOT (SELECT PK, ALK, SRT, SRJ FROM waybills) ON ALK, SRT, SRJ INTO NAME family VALUE CT_COL),
+populated AS (SELECT PK, family, CT_COL FROM source_cells WHERE split_part(CT_COL, '~', 1) <> 'NA!@#')
+"""
+POPULATED_FAMILY_ROWS_SQL = POPULATED_CELLS_SQL + "SELECT PK, family, CT_COL FROM populated"
+FAMILY_COUNTS_SQL = POPULATED_CELLS_SQL + """
+SELECT f.family, count(p.PK) AS cells
+FROM (VALUES ('ALK'), ('SRT'), ('SRJ')) f(family) LEFT JOIN populated p ON p.family = f.family
+GROUP BY f.family"""
+COPY_RECONCILIATION_SQL = POPULATED_CELLS_SQL + """
+, target_cells AS (
+  SELECT PK, 'ALK' AS family, ALK AS old FROM waybill_copies UNION ALL SELECT PK, 'SRT', SRT FROM waybill_copies
+  UNION ALL SELECT PK, 'SRJ', SRJ FROM waybill_copies)
+SELECT p.family,
+  CASE WHEN p.PK NOT IN (SELECT PK FROM waybill_copies) THEN 'new_key'
+       WHEN t.old IS NOT DISTINCT FROM p.CT_COL THEN 'same' ELSE 'changed' END AS outcome,
+  count(*) AS cells
+FROM populated p LEFT JOIN target_cells t ON t.PK = p.PK AND t.family = p.family
+GROUP BY 1, 2"""
+COPY_TARGET_ORPHANS_SQL = """
+SELECT PK, ALK, SRT, SRJ FROM waybill_copies WHERE PK NOT IN (SELECT PK FROM waybills)"""
+COPY_POPULATED_FAMILIES_SQL = """
+WITH updates AS (
+  SELECT PK,
+    CASE WHEN split_part(ALK, '~', 1) <> 'NA!@#' THEN ALK END AS ALK,
+    CASE WHEN split_part(SRT, '~', 1) <> 'NA!@#' THEN SRT END AS SRT,
+    CASE WHEN split_part(SRJ, '~', 1) <> 'NA!@#' THEN SRJ END AS SRJ
+  FROM waybills),
+populated AS (SELECT * FROM updates WHERE ALK IS NOT NULL OR SRT IS NOT NULL OR SRJ IS NOT NULL)
+SELECT coalesce(u.PK, t.PK) AS PK, coalesce(u.ALK, t.ALK) AS ALK, coalesce(u.SRT, t.SRT) AS SRT,
+  coalesce(u.SRJ, t.SRJ) AS SRJ
+FROM populated u FULL OUTER JOIN waybill_copies t ON t.PK = u.PK"""

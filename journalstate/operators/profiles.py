@@ -119,3 +119,42 @@ def key_range_bounds(keys: DataFrame, key: str, ranges: int = 5, sample_rows: in
     return picked.select(index[F.col("__rank")].cast("int").alias("range_index"), F.col("k").alias("split_key")).orderBy(
         "range_index"
     )
+
+
+# Reference SQL (DuckDB) for the profiles and key checks.
+MISSING_VALUE_PROFILE_SQL = """
+WITH cells AS (
+  SELECT 'PDJ' AS family, PDJ AS v FROM waybills UNION ALL SELECT 'ABM', ABM FROM waybills
+  UNION ALL SELECT 'SLT', SLT FROM waybills UNION ALL SELECT 'DLS', DLS FROM waybills
+  UNION ALL SELECT 'DTS', DTS FROM waybills UNION ALL SELECT 'ALK', ALK FROM waybills
+  UNION ALL SELECT 'SRT', SRT FROM waybills UNION ALL SELECT 'SRJ', SRJ FROM waybills)
+SELECT family,
+  count(*) FILTER (WHERE v IS NULL) AS nulls,
+  count(*) FILTER (WHERE v = 'NA!@#') AS sentinels,
+  count(*) FILTER (WHERE v = '') AS empties,
+  count(*) FILTER (WHERE starts_with(v, 'NA!@#~')) AS sentinel_led,
+  count(*) FILTER (WHERE v IS NOT NULL AND v <> 'NA!@#' AND v <> '' AND NOT starts_with(v, 'NA!@#~')) AS "values"
+FROM cells GROUP BY family"""
+ANCHOR_PROFILE_SQL = """
+SELECT ((ABM IS NOT NULL AND ABM <> 'NA!@#') OR (SLT IS NOT NULL AND SLT <> 'NA!@#')) AS anchored,
+  CASE WHEN PDJ IS NULL THEN 'null' WHEN PDJ = 'NA!@#' THEN 'sentinel' WHEN PDJ = '' THEN 'empty' ELSE 'present' END AS journal,
+  count(*) AS waybills
+FROM waybills GROUP BY 1, 2"""
+DTS_FORMAT_PROFILE_SQL = """
+SELECT CASE
+    WHEN DTS IS NULL THEN 'null'
+    WHEN DTS = 'NA!@#' THEN 'sentinel'
+    WHEN DTS = '' THEN 'empty'
+    WHEN regexp_full_match(DTS, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}')
+      AND try_strptime(DTS, '%Y-%m-%d %H:%M') IS NOT NULL THEN 'minute'
+    WHEN regexp_full_match(DTS, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+      AND try_strptime(DTS, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'second'
+    ELSE 'other' END AS format,
+  count(*) AS waybills
+FROM waybills GROUP BY 1"""
+VALIDATE_WAYBILL_KEYS_SQL = """
+WITH malformed AS (
+  SELECT PK, regexp_replace(PK, '^[ \\t]+|[ \\t]+$', '', 'g') AS trimmed FROM waybills
+  WHERE NOT regexp_full_match(PK, '[0-9]{11}'))
+SELECT m.PK, m.trimmed, EXISTS (SELECT 1 FROM waybills w WHERE w.PK = m.trimmed AND w.PK <> m.PK) AS clash
+FROM malformed m"""

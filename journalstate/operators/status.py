@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from journalstate.functions.clock import Clock
 from journalstate.functions.journal import text_date
-from journalstate.functions.status import with_status
+from journalstate.functions.status import STATUS_RULES_SQL, with_status
 from journalstate.functions.values import has_retained_prefix
 from journalstate.operators.common import broadcast_bounded, unpivot_columns
 from journalstate.rules import StatusRules
@@ -188,3 +188,58 @@ def status_cells(waybills: DataFrame, rules: StatusRules, clock: Clock) -> DataF
         F.lit(rules.qualifier).alias("qualifier"),
         F.encode("__text", "UTF-8").alias("value"),
     )
+
+
+# Reference SQL (DuckDB) for the status reports, over the pinned report clock.
+DERIVE_STATUS_SQL = STATUS_RULES_SQL + "SELECT PK, new_DLS AS DLS FROM derived"
+DERIVE_STATUS_TIME_SQL = STATUS_RULES_SQL + "SELECT PK, new_DTS AS DTS FROM derived"
+STATUS_COUNTS_SQL = STATUS_RULES_SQL + "SELECT new_DLS AS DLS, count(*) AS waybills FROM derived GROUP BY new_DLS"
+STATUS_COUNTS_BY_LABEL_SQL = STATUS_RULES_SQL + """
+SELECT d.new_DLS AS DLS, c.kind, c.label, count(*) AS waybills
+FROM derived d LEFT JOIN status_codes c ON c.code = d.new_DLS
+GROUP BY d.new_DLS, c.kind, c.label"""
+STATUS_DAY_COUNTS_SQL = STATUS_RULES_SQL + """
+SELECT new_DLS AS DLS, substring(new_DTS, 1, 10) AS day, count(*) AS waybills
+FROM derived GROUP BY 1, 2"""
+STATUS_RULE_BREAKDOWN_SQL = STATUS_RULES_SQL + "SELECT rule, count(*) AS waybills FROM derived GROUP BY rule"
+STATUS_TRANSITIONS_SQL = STATUS_RULES_SQL + """
+SELECT DLS AS old_DLS, new_DLS, count(*) AS waybills FROM derived GROUP BY 1, 2"""
+CHANGED_STATUS_ROWS_SQL = STATUS_RULES_SQL + """
+SELECT PK, DLS AS old_DLS, new_DLS, DTS AS old_DTS, new_DTS FROM derived
+WHERE DLS IS DISTINCT FROM new_DLS OR DTS IS DISTINCT FROM new_DTS"""
+REFRESH_RUN_REPORT_SQL = STATUS_RULES_SQL + """
+SELECT count(*) AS rows,
+  count(*) FILTER (WHERE DLS IS DISTINCT FROM new_DLS) AS dls_changed,
+  count(*) FILTER (WHERE DTS IS DISTINCT FROM new_DTS) AS dts_changed,
+  count(*) FILTER (WHERE DLS IS DISTINCT FROM new_DLS OR DTS IS DISTINCT FROM new_DTS) AS any_changed
+FROM derived"""
+UNDELIVERED_AGING_SQL = STATUS_RULES_SQL + """
+, aged AS (
+  SELECT date_diff('day',
+    CASE WHEN regexp_full_match(substring(new_DTS, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      THEN try_strptime(substring(new_DTS, 1, 10), '%Y-%m-%d')::DATE END,
+    (SELECT as_of FROM clock)::DATE) AS age
+  FROM derived WHERE new_DLS = 'UD')
+SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age <= 2 THEN '0-2' WHEN age <= 7 THEN '3-7'
+  WHEN age <= 30 THEN '8-30' ELSE '31+' END AS bucket, count(*) AS waybills
+FROM aged GROUP BY 1"""
+PREVIEW_STATUS_SQL = STATUS_RULES_SQL + "SELECT PK, new_DLS AS DLS FROM derived ORDER BY PK LIMIT 20"
+REFRESH_DELIVERY_STATUS_SQL = STATUS_RULES_SQL + """
+SELECT PK, PDJ, ABM, SLT, new_DLS AS DLS, new_DTS AS DTS, ALK, SRT, SRJ FROM derived"""
+RETAINED_STATUS_ROWS_SQL = """
+SELECT PK, DLS FROM waybills
+WHERE DLS IS NOT NULL
+  AND substring(DLS, 1, 3) IN (SELECT substring(code, 2) FROM status_codes WHERE kind = 'closure')"""
+VALIDATE_STORED_STATUS_SQL = """
+SELECT PK, DLS FROM waybills
+WHERE DLS IS NOT NULL
+  AND DLS NOT IN ('I', 'UD', 'NA!@#')
+  AND DLS NOT IN (SELECT code FROM status_codes WHERE kind = 'closure')
+  AND substring(DLS, 1, 3) NOT IN (SELECT substring(code, 2) FROM status_codes WHERE kind = 'closure')"""
+AUDIT_STATUS_REFRESH_SQL = STATUS_RULES_SQL + """
+SELECT PK, PDJ, ABM, SLT, DLS, DTS, new_DLS, new_DTS FROM derived
+WHERE PK IN (SELECT PK FROM audit_keys)"""
+EXPORT_STATUS_CELLS_SQL = STATUS_RULES_SQL + """
+SELECT encode(PK) AS row_key, 'DLS' AS family, 'CT_COL' AS qualifier, encode(new_DLS) AS value FROM derived
+UNION ALL
+SELECT encode(PK), 'DTS', 'CT_COL', encode(new_DTS) FROM derived"""
