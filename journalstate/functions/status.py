@@ -30,10 +30,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 from journalstate.functions.clock import REPORT_AS_OF, Clock
 from journalstate.functions.journal import (
     code_time_at,
-    is_stale,
     last_entry_time,
     mentions_marker,
-    winning_code,
+    slice_text,
+    text_date,
 )
 from journalstate.functions.values import has_retained_prefix, is_anchored, is_missing
 from journalstate.rules import StatusRules
@@ -53,19 +53,45 @@ RULES = (
 _P = "__status_"
 
 
-def _features(rules: StatusRules, clock: Clock) -> list[Column]:
+def _positions(rules: StatusRules) -> list[Column]:
+    """First projection: every journal search, each computed once."""
     j = F.col(rules.journal)
-    return [
+    cols = [F.instr(j, rules.token(c)).alias(f"{_P}code{i}") for i, c in enumerate(rules.closure_codes)]
+    cols += [F.instr(j, rules.token(m)).alias(f"{_P}marker{i}") for i, m in enumerate(rules.marker_codes)]
+    return cols + [
         is_missing(j, rules).alias(_P + "missing"),
         is_anchored([F.col(a) for a in rules.anchors], rules).alias(_P + "anchored"),
         mentions_marker(j, rules).alias(_P + "mention"),
-        is_stale(j, clock.date, rules.status_age_width, rules).alias(_P + "stale_status"),
-        is_stale(j, clock.date, rules.time_age_width, rules).alias(_P + "stale_time"),
-        winning_code(j, rules).alias(_P + "win"),
         last_entry_time(j, rules).alias(_P + "last"),
     ]
 
 
+def _stale(rules: StatusRules, clock: Clock, width: int) -> Column:
+    j = F.col(rules.journal)
+    result = F.lit(False)
+    for i, _ in enumerate(rules.marker_codes):
+        start = F.col(f"{_P}marker{i}") - F.lit(rules.time_offset)
+        age = F.datediff(clock.date, text_date(slice_text(j, start, width)))
+        result = result | F.coalesce(age > F.lit(rules.max_marker_age_days), F.lit(False))
+    return result
+
+
+def _features(rules: StatusRules, clock: Clock) -> list[Column]:
+    """Second projection: the winning code and the two ageing tests."""
+    options = [
+        F.when(
+            F.col(f"{_P}code{i}") > 0,
+            F.struct(F.lit(code).alias("code"), F.lit(i + 1).alias("priority"), F.col(f"{_P}code{i}").alias("pos")),
+        )
+        for i, code in enumerate(rules.closure_codes)
+    ]
+    return [
+        F.coalesce(*options).alias(_P + "win"),
+        _stale(rules, clock, rules.status_age_width).alias(_P + "stale_status"),
+        _stale(rules, clock, rules.time_age_width).alias(_P + "stale_time"),
+    ]
+
+
 def _f(name: str) -> Column:
     return F.col(_P + name)
 
@@ -133,7 +159,11 @@ def with_status(
         outputs[time_out] = _status_time(rules, clock)
     if rule_out:
         outputs[rule_out] = F.col(_P + "rule")
-    staged = df.select("*", *_features(rules, clock)).select("*", _rule(rules).alias(_P + "rule"))
+    staged = (
+        df.select("*", *_positions(rules))
+        .select("*", *_features(rules, clock))
+        .select("*", _rule(rules).alias(_P + "rule"))
+    )
     cols = [outputs.pop(c).alias(c) if c in outputs else F.col(c) for c in df.columns]
     cols += [expr.alias(name) for name, expr in outputs.items()]
     return staged.select(*cols)

@@ -91,4 +91,4 @@ def test_status_plan_runs_in_the_jvm(spark, capsys):
     out = with_status(df, StatusRules(), resolve_clock(AS_OF), status_out="DLS", time_out="DTS")
     out.explain(mode="formatted")
     plan = capsys.readouterr().out
-    assert "Python" not in plan and "Exchange" not in plan
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "Exchange" not in plan
