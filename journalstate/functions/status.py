@@ -21,21 +21,18 @@ staleness with a 10-character read, so the two can split on a malformed
 eleventh character.  Journal searches are computed once in a first
 projection and the rule chain reads them, which keeps each ``instr`` single
 and the generated code flat.
+
+The projections are written as Spark SQL expression text and handed to
+``selectExpr``: Catalyst sees the same expressions as the column-function
+form, but building them costs a few calls into the JVM instead of thousands.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from journalstate.functions.clock import REPORT_AS_OF, Clock
-from journalstate.functions.journal import (
-    code_time_at,
-    last_entry_time,
-    mentions_marker,
-    slice_text,
-    text_date,
-)
-from journalstate.functions.values import has_retained_prefix, is_anchored, is_missing
+from journalstate.functions.journal import DATE_TEXT
 from journalstate.rules import StatusRules
 
 RULES = (
@@ -53,88 +50,116 @@ RULES = (
 _P = "__status_"
 
 
-def _positions(rules: StatusRules) -> list[Column]:
+def lit(value) -> str:
+    """A Spark SQL literal for a Python string or int."""
+    if isinstance(value, bool) or value is None:
+        raise TypeError(value)
+    if isinstance(value, int):
+        return str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def col(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _in(expr: str, values) -> str:
+    return f"{expr} IN ({', '.join(lit(v) for v in values)})"
+
+
+def _slice(j: str, start: str, width: int) -> str:
+    return f"substring({j}, {start}, {width})"
+
+
+def _text_date(text: str) -> str:
+    return f"CASE WHEN {text} RLIKE {lit(DATE_TEXT)} THEN try_to_date(substring({text}, 1, 10), 'yyyy-MM-dd') END"
+
+
+def _positions(rules: StatusRules) -> list[str]:
     """First projection: every journal search, each computed once."""
-    j = F.col(rules.journal)
-    cols = [F.instr(j, rules.token(c)).alias(f"{_P}code{i}") for i, c in enumerate(rules.closure_codes)]
-    cols += [F.instr(j, rules.token(m)).alias(f"{_P}marker{i}") for i, m in enumerate(rules.marker_codes)]
-    return cols + [
-        is_missing(j, rules).alias(_P + "missing"),
-        is_anchored([F.col(a) for a in rules.anchors], rules).alias(_P + "anchored"),
-        mentions_marker(j, rules).alias(_P + "mention"),
-        last_entry_time(j, rules).alias(_P + "last"),
+    j = col(rules.journal)
+    na = lit(rules.sentinel)
+    out = [f"instr({j}, {lit(rules.token(c))}) AS {_P}code{i}" for i, c in enumerate(rules.closure_codes)]
+    out += [f"instr({j}, {lit(rules.token(m))}) AS {_P}marker{i}" for i, m in enumerate(rules.marker_codes)]
+    anchored = " OR ".join(f"coalesce({col(a)}, {na}) <> {na}" for a in rules.anchors) or "false"
+    mention = " OR ".join(f"contains({j}, {lit(m)})" for m in rules.marker_codes) or "false"
+    out += [
+        f"coalesce({j}, {na}) = {na} AS {_P}missing",
+        f"({anchored}) AS {_P}anchored",
+        f"({mention}) AS {_P}mention",
+        f"substring(substring_index({j}, {lit(rules.entry_delimiter)}, -1), 1, {rules.time_width}) AS {_P}last",
     ]
+    return out
 
 
-def _stale(rules: StatusRules, clock: Clock, width: int) -> Column:
-    j = F.col(rules.journal)
-    result = F.lit(False)
+def _stale(rules: StatusRules, clock: Clock, width: int) -> str:
+    j = col(rules.journal)
+    tests = []
     for i, _ in enumerate(rules.marker_codes):
-        start = F.col(f"{_P}marker{i}") - F.lit(rules.time_offset)
-        age = F.datediff(clock.date, text_date(slice_text(j, start, width)))
-        result = result | F.coalesce(age > F.lit(rules.max_marker_age_days), F.lit(False))
-    return result
+        text = _slice(j, f"{_P}marker{i} - {rules.time_offset}", width)
+        age = f"datediff(DATE'{clock.as_of.date().isoformat()}', {_text_date(text)})"
+        tests.append(f"coalesce({age} > {rules.max_marker_age_days}, false)")
+    return "(" + (" OR ".join(tests) or "false") + ")"
 
 
-def _features(rules: StatusRules, clock: Clock) -> list[Column]:
+def _features(rules: StatusRules, clock: Clock) -> list[str]:
     """Second projection: the winning code and the two ageing tests."""
-    options = [
-        F.when(
-            F.col(f"{_P}code{i}") > 0,
-            F.struct(F.lit(code).alias("code"), F.lit(i + 1).alias("priority"), F.col(f"{_P}code{i}").alias("pos")),
-        )
-        for i, code in enumerate(rules.closure_codes)
-    ]
+    options = ", ".join(
+        f"CASE WHEN {_P}code{i} > 0 THEN named_struct('code', {lit(c)}, 'priority', {i + 1}, 'pos', {_P}code{i}) END"
+        for i, c in enumerate(rules.closure_codes)
+    )
+    win = f"coalesce({options})" if len(rules.closure_codes) > 1 else options
     return [
-        F.coalesce(*options).alias(_P + "win"),
-        _stale(rules, clock, rules.status_age_width).alias(_P + "stale_status"),
-        _stale(rules, clock, rules.time_age_width).alias(_P + "stale_time"),
+        f"{win} AS {_P}win",
+        f"{_stale(rules, clock, rules.status_age_width)} AS {_P}stale_status",
+        f"{_stale(rules, clock, rules.time_age_width)} AS {_P}stale_time",
     ]
 
 
-def _f(name: str) -> Column:
-    return F.col(_P + name)
-
-
-def _rule(rules: StatusRules) -> Column:
-    f = _f
-    j = F.col(rules.journal)
-    unanchored = ~f("anchored")
+def _rule(rules: StatusRules) -> str:
+    j = col(rules.journal)
+    prefix = f"substring({col(rules.status)}, 1, {rules.retained_prefix_length})"
+    retained = f"coalesce({_in(prefix, rules.retained_prefixes)}, false)"
+    u = f"NOT {_P}anchored"
     return (
-        F.when(unanchored & f("missing"), F.lit(RULES[0]))
-        .when(unanchored & ~F.coalesce(f("mention"), F.lit(False)), F.lit(RULES[1]))
-        .when(unanchored & f("stale_status"), F.lit(RULES[2]))
-        .when(unanchored, F.lit(RULES[3]))
-        .when(j.isNull(), F.lit(RULES[4]))
-        .when(j == F.lit(rules.sentinel), F.lit(RULES[5]))
-        .when(f("win").isNotNull(), F.lit(RULES[6]))
-        .when(has_retained_prefix(F.col(rules.status), rules), F.lit(RULES[7]))
-        .otherwise(F.lit(RULES[8]))
+        "CASE"
+        f" WHEN {u} AND {_P}missing THEN {lit(RULES[0])}"
+        f" WHEN {u} AND NOT coalesce({_P}mention, false) THEN {lit(RULES[1])}"
+        f" WHEN {u} AND {_P}stale_status THEN {lit(RULES[2])}"
+        f" WHEN {u} THEN {lit(RULES[3])}"
+        f" WHEN {j} IS NULL THEN {lit(RULES[4])}"
+        f" WHEN {j} = {lit(rules.sentinel)} THEN {lit(RULES[5])}"
+        f" WHEN {_P}win IS NOT NULL THEN {lit(RULES[6])}"
+        f" WHEN {retained} THEN {lit(RULES[7])}"
+        f" ELSE {lit(RULES[8])} END"
     )
 
 
-def _status(rules: StatusRules) -> Column:
-    r = F.col(_P + "rule")
+def _status(rules: StatusRules) -> str:
+    r = f"{_P}rule"
     return (
-        F.when(r.isin(*RULES[0:3]), F.lit(rules.inactive_status))
-        .when(r.isin(RULES[4], RULES[5]), F.lit(rules.sentinel))
-        .when(r == F.lit(RULES[6]), F.col(_P + "win.code"))
-        .when(r == F.lit(RULES[7]), F.col(rules.status))
-        .otherwise(F.lit(rules.open_status))
+        "CASE"
+        f" WHEN {_in(r, RULES[0:3])} THEN {lit(rules.inactive_status)}"
+        f" WHEN {_in(r, RULES[4:6])} THEN {lit(rules.sentinel)}"
+        f" WHEN {r} = {lit(RULES[6])} THEN {_P}win.code"
+        f" WHEN {r} = {lit(RULES[7])} THEN {col(rules.status)}"
+        f" ELSE {lit(rules.open_status)} END"
     )
 
 
-def _status_time(rules: StatusRules, clock: Clock) -> Column:
-    r = F.col(_P + "rule")
-    unanchored = ~F.col(_P + "anchored")
-    aged_for_time = F.col(_P + "missing") | ~F.coalesce(F.col(_P + "mention"), F.lit(False)) | F.col(_P + "stale_time")
+def _status_time(rules: StatusRules, clock: Clock) -> str:
+    r = f"{_P}rule"
+    j = col(rules.journal)
+    u = f"NOT {_P}anchored"
+    aged = f"({_P}missing OR NOT coalesce({_P}mention, false) OR {_P}stale_time)"
     return (
-        F.when(unanchored & aged_for_time, F.lit(clock.minute_text))
-        .when(unanchored, F.col(_P + "last"))
-        .when(r == F.lit(RULES[4]), F.coalesce(F.col(rules.status_time), F.lit(rules.sentinel)))
-        .when(r == F.lit(RULES[5]), F.lit(rules.sentinel))
-        .when(r == F.lit(RULES[6]), code_time_at(F.col(rules.journal), F.col(_P + "win.pos"), rules))
-        .otherwise(F.col(_P + "last"))
+        "CASE"
+        f" WHEN {u} AND {aged} THEN {lit(clock.minute_text)}"
+        f" WHEN {u} THEN {_P}last"
+        f" WHEN {r} = {lit(RULES[4])} THEN coalesce({col(rules.status_time)}, {lit(rules.sentinel)})"
+        f" WHEN {r} = {lit(RULES[5])} THEN {lit(rules.sentinel)}"
+        f" WHEN {r} = {lit(RULES[6])} THEN {_slice(j, f'{_P}win.pos - {rules.time_offset}', rules.time_width)}"
+        f" ELSE {_P}last END"
     )
 
 
@@ -158,15 +183,15 @@ def with_status(
     if time_out:
         outputs[time_out] = _status_time(rules, clock)
     if rule_out:
-        outputs[rule_out] = F.col(_P + "rule")
+        outputs[rule_out] = f"{_P}rule"
     staged = (
-        df.select("*", *_positions(rules))
-        .select("*", *_features(rules, clock))
-        .select("*", _rule(rules).alias(_P + "rule"))
+        df.selectExpr("*", *_positions(rules))
+        .selectExpr("*", *_features(rules, clock))
+        .selectExpr("*", f"{_rule(rules)} AS {_P}rule")
     )
-    cols = [outputs.pop(c).alias(c) if c in outputs else F.col(c) for c in df.columns]
-    cols += [expr.alias(name) for name, expr in outputs.items()]
-    return staged.select(*cols)
+    cols = [f"{outputs.pop(c)} AS {col(c)}" if c in outputs else col(c) for c in df.columns]
+    cols += [f"{expr} AS {col(name)}" for name, expr in outputs.items()]
+    return staged.selectExpr(*cols)
 
 
 # The rules restated relationally in SQL (DuckDB dialect) over the tables

@@ -23,6 +23,7 @@ from journalstate.operators import keys as ks
 from journalstate.operators import merge as mg
 from journalstate.operators import profiles as pf
 from journalstate.operators import status as st
+from journalstate.operators.common import spread
 from journalstate.rules import WAYBILL_FAMILIES, StatusRules, rules_from_status_codes
 from journalstate.sources.storage import new_location
 from journalstate.sources.tables import WAYBILL_SCHEMA, load, table_location
@@ -40,8 +41,10 @@ def rules_for(spark: SparkSession, tables_dir: str) -> StatusRules:
     return rules_from_status_codes(load(spark, tables_dir, "status_codes"))
 
 
-def _waybills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load(spark, tables_dir, "waybills")
+def _waybills(spark: SparkSession, tables_dir: str, cpu_heavy: bool = True) -> DataFrame:
+    """The waybill table; spread over the cores first when its rows feed journal searches."""
+    table = load(spark, tables_dir, "waybills")
+    return spread(table) if cpu_heavy else table
 
 
 # Status derivation and its reports -------------------------------------------
@@ -118,7 +121,7 @@ def preview_status(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
 
 def retained_status_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Waybills whose stored status the rules would keep."""
-    return st.retained_status_rows(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return st.retained_status_rows(_waybills(spark, tables_dir, cpu_heavy=False), rules_for(spark, tables_dir))
 
 
 def status_cells_export(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -152,7 +155,7 @@ def stored_status_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     from journalstate.plans.exports import quarantine_stored_status
 
     return quarantine_stored_status(
-        spark, _waybills(spark, tables_dir), new_location(spark, "status-quarantine"), rules_for(spark, tables_dir)
+        spark, _waybills(spark, tables_dir, cpu_heavy=False), new_location(spark, "status-quarantine"), rules_for(spark, tables_dir)
     )
 
 
@@ -249,25 +252,25 @@ def backfill_daily_refresh(
 
 def populated_family_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The populated copy cells in long form."""
-    return mg.populated_family_rows(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return mg.populated_family_rows(_waybills(spark, tables_dir, cpu_heavy=False), rules_for(spark, tables_dir))
 
 
 def family_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Populated cells per copied family."""
-    return mg.family_counts(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return mg.family_counts(_waybills(spark, tables_dir, cpu_heavy=False), rules_for(spark, tables_dir))
 
 
 def copy_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a copy would do per family and outcome."""
     return mg.copy_reconciliation(
-        _waybills(spark, tables_dir), load(spark, tables_dir, "waybill_copies"), rules_for(spark, tables_dir)
+        _waybills(spark, tables_dir, cpu_heavy=False), load(spark, tables_dir, "waybill_copies"), rules_for(spark, tables_dir)
     )
 
 
 def copy_target_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy rows whose key the source no longer has."""
     return mg.copy_target_orphans(
-        _waybills(spark, tables_dir), load(spark, tables_dir, "waybill_copies"), rules_for(spark, tables_dir)
+        _waybills(spark, tables_dir, cpu_heavy=False), load(spark, tables_dir, "waybill_copies"), rules_for(spark, tables_dir)
     )
 
 
@@ -292,7 +295,7 @@ def apply_cell_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = load(spark, tables_dir, "waybill_cells")
     aside = cells.where(~cl.is_counted(WAYBILL_FAMILIES, rules) | F.col("qualifier").isNull() | F.col("family").isNull())
     aside.write.mode("errorifexists").parquet(new_location(spark, "cells-set-aside"))
-    merged = mg.apply_cell_changes(_waybills(spark, tables_dir), cells, rules)
+    merged = mg.apply_cell_changes(_waybills(spark, tables_dir, cpu_heavy=False), cells, rules)
     out = new_location(spark, "apply-cells")
     write_keyed_table(merged, out, rules.key, check_keys=False)
     return read_keyed_table(spark, out, list(WAYBILL_SCHEMA.fieldNames()))
@@ -371,15 +374,15 @@ def journal_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pf.missing_value_profile(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return pf.missing_value_profile(_waybills(spark, tables_dir, cpu_heavy=False), rules_for(spark, tables_dir))
 
 
 def anchor_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pf.anchor_profile(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return pf.anchor_profile(_waybills(spark, tables_dir, cpu_heavy=False), rules_for(spark, tables_dir))
 
 
 def dts_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pf.dts_format_profile(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return pf.dts_format_profile(_waybills(spark, tables_dir, cpu_heavy=False), rules_for(spark, tables_dir))
 
 
 def key_range_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,19 +394,19 @@ def validate_waybill_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     from journalstate.plans.exports import split_waybill_keys
 
     _, quarantined = split_waybill_keys(
-        spark, _waybills(spark, tables_dir), new_location(spark, "key-lanes"), rules_for(spark, tables_dir)
+        spark, _waybills(spark, tables_dir, cpu_heavy=False), new_location(spark, "key-lanes"), rules_for(spark, tables_dir)
     )
     return quarantined.select("PK", "trimmed", "clash")
 
 
 def lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ks.lookup_keys(_waybills(spark, tables_dir), load(spark, tables_dir, "audit_keys"), rules_for(spark, tables_dir))
+    return ks.lookup_keys(_waybills(spark, tables_dir, cpu_heavy=False), load(spark, tables_dir, "audit_keys"), rules_for(spark, tables_dir))
 
 
 def audit_key_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ks.audit_key_resolution(
         load(spark, tables_dir, "audit_keys"),
-        _waybills(spark, tables_dir),
+        _waybills(spark, tables_dir, cpu_heavy=False),
         load(spark, tables_dir, "waybill_copies"),
         rules_for(spark, tables_dir),
     )
@@ -425,7 +428,7 @@ def cells_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wide_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cl.wide_to_cells(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return cl.wide_to_cells(_waybills(spark, tables_dir, cpu_heavy=False), rules_for(spark, tables_dir))
 
 
 def dedupe_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -452,7 +455,7 @@ def hot_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = rules_for(spark, tables_dir)
     latest = cl.cells_to_wide(_cells(spark, tables_dir), rules)
-    return cl.snapshot_diff(_waybills(spark, tables_dir), latest, rules)
+    return cl.snapshot_diff(_waybills(spark, tables_dir, cpu_heavy=False), latest, rules)
 
 
 def conflicting_cell_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # Largest side that is ever broadcast: a configuration-sized table or a
 # list of requested keys.  Anything larger joins by shuffle.
@@ -48,3 +48,32 @@ def ordered_lag(
     return joined.withColumn(out, F.when(F.col("__first"), F.col("__prev_last")).otherwise(F.col(out))).drop(
         "__slice", "__first", "__prev_last"
     )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the scan yields fewer partitions.
+
+    A small table stored as one row group is read by a single task; for
+    CPU-heavy per-row work (journal searches) a round-robin repartition lets
+    every core take part.  Large inputs already come in many partitions and
+    pass through untouched, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def keep_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, tested on ``df``'s computed columns.
+
+    A plain filter on derived columns is pushed below the projections that
+    derive them, and Catalyst then inlines those expressions into the filter,
+    so every journal search runs twice.  Here the condition becomes a column
+    and kept rows are emitted by a generator, which predicate pushdown does
+    not cross, so each expression is evaluated once per row.
+    """
+    fields = [F.col(c) for c in df.columns]
+    flagged = df.select(*fields, condition.alias("__keep"))
+    kept = F.filter(F.array(F.struct(*fields, F.col("__keep"))), lambda r: r["__keep"])
+    return flagged.select(F.inline(kept)).drop("__keep")

@@ -23,6 +23,7 @@ from journalstate.functions.journal import (
     marker_age_days,
     winning_code,
 )
+from journalstate.operators.common import keep_computed
 from journalstate.rules import StatusRules
 
 
@@ -142,7 +143,7 @@ def closure_conflicts(waybills: DataFrame, rules: StatusRules) -> DataFrame:
         by_first["c"].alias("first_by_position"),
         by_last["c"].alias("last_by_position"),
     )
-    return staged.where(F.col("distinct_codes") >= 2)
+    return keep_computed(staged, F.col("distinct_codes") >= 2)
 
 
 def journal_entries(waybills: DataFrame, rules: StatusRules) -> DataFrame:
@@ -214,23 +215,43 @@ def daily_entry_volume(waybills: DataFrame, rules: StatusRules) -> DataFrame:
     )
 
 
+def _entry_arrays(waybills: DataFrame, rules: StatusRules, *keep: str) -> DataFrame:
+    """Each journal's entries, entry times and codes as array columns.
+
+    The arrays are materialised in their own projection so that lambdas
+    reading them by index do not re-split and re-parse the journal.
+    """
+    with_entries = waybills.select(*keep, en.entries(F.col(rules.journal), rules).alias("es"))
+    return with_entries.select(
+        *keep,
+        "es",
+        F.transform("es", en.entry_time).alias("ts"),
+        F.transform("es", lambda e: en.entry_code(e, rules)).alias("cs"),
+    )
+
+
 def late_entries(waybills: DataFrame, rules: StatusRules) -> DataFrame:
-    """Entries whose time is earlier than the latest time written before them."""
-    times = en.entry_times(F.col(rules.journal), rules)
-    flagged = F.transform(
-        times,
-        lambda t, i: F.struct(
-            (i + 1).alias("position"),
-            t.alias("entry_time"),
-            F.array_max(F.slice(times, 1, i)).alias("prior_max"),
+    """Entries whose time is earlier than the latest time written before them.
+
+    The running maximum is built in one left-to-right pass over the time
+    array inside the row.
+    """
+    arrays = _entry_arrays(waybills, rules, rules.key).select(rules.key, "ts")
+    running = F.aggregate(
+        "ts",
+        F.struct(F.array().cast("array<timestamp_ntz>").alias("prior"), F.lit(None).cast("timestamp_ntz").alias("mx")),
+        lambda acc, t: F.struct(
+            F.concat(acc["prior"], F.array(acc["mx"])).alias("prior"),
+            F.greatest(acc["mx"], t).alias("mx"),
         ),
-    )
+    )["prior"]
+    flagged = F.arrays_zip(F.col("ts").alias("entry_time"), running.alias("prior_max"))
     return (
-        waybills.select(rules.key, F.explode(flagged).alias("e"))
+        arrays.select(rules.key, F.posexplode(flagged).alias("pos", "e"))
         .where(F.col("e.entry_time") < F.col("e.prior_max"))
         .select(
             rules.key,
-            F.col("e.position").alias("position"),
+            (F.col("pos") + 1).alias("position"),
             F.col("e.entry_time").alias("entry_time"),
             F.timestamp_diff("SECOND", F.col("e.entry_time"), F.col("e.prior_max")).alias("lateness_seconds"),
         )
@@ -239,21 +260,17 @@ def late_entries(waybills: DataFrame, rules: StatusRules) -> DataFrame:
 
 def entry_gap_stats(waybills: DataFrame, rules: StatusRules) -> DataFrame:
     """Hours from each entry to the next one, summarised per code of the earlier entry."""
-    items = F.transform(
-        en.entries(F.col(rules.journal), rules),
-        lambda e: F.struct(en.entry_time(e).alias("t"), en.entry_code(e, rules).alias("code")),
-    )
-    gaps = F.transform(
-        F.slice(items, 2, F.greatest(F.size(items) - 1, F.lit(0))),
-        lambda nxt, i: F.struct(
-            F.element_at(items, i + 1)["code"].alias("code"),
-            F.element_at(items, i + 1)["t"].alias("t0"),
-            nxt["t"].alias("t1"),
-        ),
+    arrays = _entry_arrays(waybills, rules).select("ts", "cs")
+    n = F.size("ts") - 1
+    pairs = F.arrays_zip(
+        F.slice("cs", 1, F.greatest(n, F.lit(0))).alias("code"),
+        F.slice("ts", 1, F.greatest(n, F.lit(0))).alias("t0"),
+        F.slice("ts", 2, F.greatest(n, F.lit(0))).alias("t1"),
     )
     seconds = F.timestamp_diff("SECOND", F.col("g.t0"), F.col("g.t1"))
     return (
-        waybills.select(F.explode(gaps).alias("g"))
+        arrays.where(n > 0)
+        .select(F.explode(pairs).alias("g"))
         .where(F.col("g.t0").isNotNull() & F.col("g.t1").isNotNull() & F.col("g.code").isNotNull())
         .select(F.col("g.code").alias("code"), (seconds / F.lit(3600.0)).alias("hours"))
         .groupBy("code")
@@ -270,33 +287,43 @@ JOURNAL_ISSUES = ("empty", "trailing_bar", "bad_time", "short_entry", "lower_cas
 
 
 def journal_issues(waybills: DataFrame, rules: StatusRules) -> DataFrame:
-    """Each defective journal with its list of issues (in a fixed order)."""
+    """Each defective journal with its list of issues (in a fixed order).
+
+    Out of order means some time is earlier than an earlier non-NULL time,
+    which holds exactly when two neighbouring non-NULL times descend.
+    """
     j = F.col(rules.journal)
-    es = en.entries(j, rules)
-    non_empty = F.filter(es, lambda e: F.length(e) > 0)
-    times = en.entry_times(j, rules)
-    codes = F.filter(en.entry_codes(j, rules), lambda c: c.isNotNull())
+    present = waybills.where(j.isNotNull() & (j != F.lit(rules.sentinel)))
+    arrays = _entry_arrays(present, rules, rules.key, rules.journal).select(
+        rules.key,
+        rules.journal,
+        F.zip_with("es", "ts", lambda e, t: F.struct(e.alias("e"), t.alias("t"))).alias("et"),
+        F.filter("cs", lambda c: c.isNotNull()).alias("cs"),
+        F.filter("ts", lambda t: t.isNotNull()).alias("known"),
+    )
     delim = rules.field_delimiter
+    non_empty = F.filter("et", lambda x: F.length(x["e"]) > 0)
+    k = F.size("known") - 1
     checks = {
         "empty": j == F.lit(""),
         "trailing_bar": j.endswith(rules.entry_delimiter),
-        "bad_time": F.exists(non_empty, lambda e: en.entry_time(e).isNull()),
+        "bad_time": F.exists(non_empty, lambda x: x["t"].isNull()),
         "short_entry": F.exists(
-            non_empty, lambda e: (F.length(e) - F.length(F.replace(e, F.lit(delim), F.lit("")))) < 2 * len(delim)
+            non_empty,
+            lambda x: (F.length(x["e"]) - F.length(F.replace(x["e"], F.lit(delim), F.lit("")))) < 2 * len(delim),
         ),
-        "lower_case_code": F.exists(codes, lambda c: c.rlike("[a-z]")),
+        "lower_case_code": F.exists("cs", lambda c: c.rlike("[a-z]")),
         "out_of_order": F.exists(
-            F.transform(times, lambda t, i: t < F.array_max(F.slice(times, 1, i))), lambda x: F.coalesce(x, F.lit(False))
+            F.zip_with(
+                F.slice("known", 1, F.greatest(k, F.lit(0))), F.slice("known", 2, F.greatest(k, F.lit(0))), lambda a, b: b < a
+            ),
+            lambda x: x,
         ),
     }
     issues = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]), lambda x: x.isNotNull()
     )
-    return (
-        waybills.where(j.isNotNull() & (j != F.lit(rules.sentinel)))
-        .select(rules.key, rules.journal, issues.alias("issues"))
-        .where(F.size("issues") > 0)
-    )
+    return keep_computed(arrays.select(rules.key, rules.journal, issues.alias("issues")), F.size("issues") > 0)
 
 
 def journal_quality_report(issues: DataFrame) -> DataFrame:

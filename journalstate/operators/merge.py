@@ -36,21 +36,25 @@ def tag_sides(base: DataFrame | None, changes: DataFrame) -> DataFrame:
     return base.withColumn("__side", F.lit(BASE)).unionByName(tagged)
 
 
-def merge_tagged(tagged: DataFrame, families, rules: StatusRules, unique_changes: bool) -> DataFrame:
+def merge_tagged(
+    tagged: DataFrame, families, rules: StatusRules, unique_changes: bool, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Keep the greatest (source, version, value) per key and family.
 
     With ``unique_changes`` each change key may occur once (a wide update);
     otherwise many change rows per key are expected (raw cells).  The base
-    must hold each key at most once either way.
+    must hold each key at most once either way.  ``carry`` columns are
+    functions of the key (such as its key range) kept as leading grouping
+    columns, so that an existing ordering on them serves the aggregation.
     """
-    merged = tagged.groupBy(rules.key).agg(
+    merged = tagged.groupBy(*carry, rules.key).agg(
         *[F.max(f)["value"].alias(f) for f in families],
         F.count_if(F.col("__side") == BASE).alias("__base_rows"),
         F.count_if(F.col("__side") == CHANGE).alias("__change_rows"),
     )
     if not unique_changes:
         merged = merged.withColumn("__change_rows", F.lit(0))
-    return merged.select(_checked_key(rules.key).alias(rules.key), *families)
+    return merged.select(*carry, _checked_key(rules.key).alias(rules.key), *families)
 
 
 def merge_versions(

@@ -13,7 +13,7 @@ from journalstate.functions.clock import Clock
 from journalstate.functions.journal import text_date
 from journalstate.functions.status import STATUS_RULES_SQL, with_status
 from journalstate.functions.values import has_retained_prefix
-from journalstate.operators.common import broadcast_bounded, unpivot_columns
+from journalstate.operators.common import broadcast_bounded, keep_computed, unpivot_columns
 from journalstate.rules import StatusRules
 
 
@@ -92,17 +92,15 @@ def status_transitions(waybills: DataFrame, rules: StatusRules, clock: Clock) ->
 
 def changed_status_rows(waybills: DataFrame, rules: StatusRules, clock: Clock) -> DataFrame:
     """Waybills whose refresh would change the stored status or time (exact, NULL-safe)."""
-    derived = derive_both(waybills, rules, clock)
-    changed = ~F.col(rules.status).eqNullSafe(F.col("new_DLS")) | ~F.col(rules.status_time).eqNullSafe(
-        F.col("new_DTS")
-    )
-    return derived.where(changed).select(
+    derived = derive_both(waybills, rules, clock).select(
         rules.key,
         F.col(rules.status).alias("old_DLS"),
         "new_DLS",
         F.col(rules.status_time).alias("old_DTS"),
         "new_DTS",
     )
+    changed = ~F.col("old_DLS").eqNullSafe(F.col("new_DLS")) | ~F.col("old_DTS").eqNullSafe(F.col("new_DTS"))
+    return keep_computed(derived, changed)
 
 
 def refresh_run_report(waybills: DataFrame, rules: StatusRules, clock: Clock) -> DataFrame:
@@ -120,7 +118,9 @@ def refresh_run_report(waybills: DataFrame, rules: StatusRules, clock: Clock) ->
 
 def undelivered_aging(waybills: DataFrame, rules: StatusRules, clock: Clock) -> DataFrame:
     """Open ('UD') waybills by days since their new status time."""
-    derived = derive_both(waybills, rules, clock).where(F.col("new_DLS") == F.lit(rules.open_status))
+    derived = keep_computed(
+        derive_both(waybills, rules, clock).select("new_DLS", "new_DTS"), F.col("new_DLS") == F.lit(rules.open_status)
+    )
     age = F.datediff(clock.date, text_date(F.substring("new_DTS", 1, 10)))
     bucket = (
         F.when(age.isNull(), F.lit("unknown"))

@@ -44,12 +44,12 @@ def backfill_daily_refresh(
     max_days: int | None = None,
 ) -> DataFrame | None:
     """Replay ``first_day`` .. ``last_day``; returns the final state once complete."""
+    done = read_progress(spark, run)
     manifest = read_or_record_manifest(
-        spark, run, {"waybills": waybills, "cells": cells, "first_day": str(first_day), "last_day": str(last_day)}
+        spark, run, {"waybills": waybills, "cells": cells, "first_day": str(first_day), "last_day": str(last_day)}, done
     )
     first = dt.date.fromisoformat(manifest["first_day"])
     last = dt.date.fromisoformat(manifest["last_day"])
-    done = read_progress(spark, run)
     all_cells = read_table(spark, cells, CELL_SCHEMA)
     state = read_table(spark, waybills, WAYBILL_SCHEMA)
     columns = state.columns
@@ -74,6 +74,6 @@ def backfill_daily_refresh(
             state = read_table(spark, path, WAYBILL_SCHEMA)
             processed += 1
         day += dt.timedelta(days=1)
-    if "published" not in read_progress(spark, run):
+    if "published" not in done:
         record_progress(spark, run, "published")
     return state.select(*columns)

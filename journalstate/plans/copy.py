@@ -63,14 +63,18 @@ def copy_table(
 
 
 def copy_merge(source: DataFrame, target: DataFrame | None, rules: StatusRules, families=COPY_FAMILIES, ranges: int = 5) -> DataFrame:
-    """The merged copy, range-partitioned on the key, with its ``key_range`` column."""
+    """The merged copy, range-partitioned on the key, with its ``key_range`` column.
+
+    The key range is numbered before the merge and grouped on with the key,
+    so the range shuffle serves the aggregation and one sort serves both the
+    aggregation and the writer.
+    """
     sides = tagged_sides(source, target, rules, families)
     per_range = partitions_per_range(sides, ranges)
-    ranged = sides.repartitionByRange(ranges * per_range, rules.key)
-    merged = merge_tagged(ranged, families, rules, unique_changes=True)
-    return merged.withColumn(
+    ranged = sides.repartitionByRange(ranges * per_range, rules.key).withColumn(
         RANGE_COLUMN, (F.floor(F.spark_partition_id() / F.lit(per_range)) + F.lit(1)).cast("int")
     )
+    return merge_tagged(ranged, families, rules, unique_changes=True, carry=(RANGE_COLUMN,))
 
 
 def copy_table_resumable(
@@ -91,8 +95,10 @@ def copy_table_resumable(
     every family is in, otherwise None.
     """
     assert_new_location(run, [source] + ([target] if target else []))
-    manifest = read_or_record_manifest(spark, run, {"source": source, "target": target, "families": list(families)})
     done = read_progress(spark, run)
+    manifest = read_or_record_manifest(
+        spark, run, {"source": source, "target": target, "families": list(families)}, done
+    )
     current = read_target(spark, target, families)
     written = 0
     src = read_table(spark, source, string_schema(("PK", *families)))
@@ -110,6 +116,6 @@ def copy_table_resumable(
         record_progress(spark, run, unit, {"path": path})
         current = read_table(spark, path, string_schema(("PK", *families)))
         written += 1
-    if "published" not in read_progress(spark, run):
+    if "published" not in done:
         record_progress(spark, run, "published")
     return current.select("PK", *families)

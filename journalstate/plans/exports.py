@@ -42,16 +42,26 @@ def write_changed_status(
 ) -> DataFrame:
     """Write only the changed values as family updates (PK, CT_COL) per family.
 
-    Returns the changed rows with old and new values.
+    The changed rows (old and new values) are derived once and written under
+    ``rows``; the family updates under ``updates/family=...`` are read from
+    that small table.  Returns the changed rows.
     """
     changed = changed_status_rows(waybills, rules, clock)
+    changed.write.mode("errorifexists").parquet(f"{location}/rows")
+    written = spark.read.schema(changed.schema).parquet(f"{location}/rows")
     updates = F.array(
-        F.when(~F.col("old_DLS").eqNullSafe(F.col("new_DLS")), F.struct(F.lit(rules.status).alias("family"), F.col("new_DLS").alias(rules.qualifier))),
-        F.when(~F.col("old_DTS").eqNullSafe(F.col("new_DTS")), F.struct(F.lit(rules.status_time).alias("family"), F.col("new_DTS").alias(rules.qualifier))),
+        F.when(
+            ~F.col("old_DLS").eqNullSafe(F.col("new_DLS")),
+            F.struct(F.lit(rules.status).alias("family"), F.col("new_DLS").alias(rules.qualifier)),
+        ),
+        F.when(
+            ~F.col("old_DTS").eqNullSafe(F.col("new_DTS")),
+            F.struct(F.lit(rules.status_time).alias("family"), F.col("new_DTS").alias(rules.qualifier)),
+        ),
     )
-    long = changed.select(rules.key, F.inline(F.filter(updates, lambda u: u.isNotNull())))
-    long.write.mode("errorifexists").partitionBy("family").parquet(location)
-    return changed
+    long = written.select(rules.key, F.inline(F.filter(updates, lambda u: u.isNotNull())))
+    long.write.mode("errorifexists").partitionBy("family").parquet(f"{location}/updates")
+    return written
 
 
 def split_waybill_keys(spark: SparkSession, waybills: DataFrame, location: str, rules: StatusRules):

@@ -61,14 +61,10 @@ def write_keyed_table(
 ) -> None:
     """Write ``df`` as key ranges of key-sorted Parquet files at a new location."""
     laid = df if already_ranged else with_key_ranges(df, key, ranges, per_range)
+    laid = laid.sortWithinPartitions(RANGE_COLUMN, key)
     if check_keys:
         laid = reject_bad_keys(laid, key, within=[RANGE_COLUMN])
-    (
-        laid.sortWithinPartitions(RANGE_COLUMN, key)
-        .write.mode("errorifexists")
-        .partitionBy(RANGE_COLUMN)
-        .parquet(location)
-    )
+    laid.write.mode("errorifexists").partitionBy(RANGE_COLUMN).parquet(location)
 
 
 def read_keyed_table(spark, location: str, columns: list[str]) -> DataFrame:

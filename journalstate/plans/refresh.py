@@ -83,7 +83,7 @@ def refresh_table_resumable(
         manifest = {"source": source, "as_of": clock.as_of.isoformat(sep=" "), "bounds": bounds, "ranges": ranges}
     else:
         manifest = json.loads(done["manifest"])
-    manifest = read_or_record_manifest(spark, run, manifest)
+    manifest = read_or_record_manifest(spark, run, manifest, done)
     if as_of is not None and resolve_clock(as_of).as_of.isoformat(sep=" ") != manifest["as_of"]:
         raise ValueError("a restarted refresh must keep the clock of its first start")
     clock = Clock(resolve_clock(manifest["as_of"]).as_of)
@@ -103,8 +103,8 @@ def refresh_table_resumable(
         path = attempt_location(run, unit)
         laid.write.mode("errorifexists").parquet(path)
         record_progress(spark, run, unit, {"path": path})
+        done[unit] = json.dumps({"path": path})
         written += 1
-    done = read_progress(spark, run)
     if "published" not in done:
         record_progress(spark, run, "published", {"ranges": len(edges) - 1})
     paths = [json.loads(done[f"range-{i}"])["path"] for i in range(1, len(edges))]

@@ -60,16 +60,20 @@ def record_progress(spark: SparkSession, run: str, unit: str, detail: dict | Non
     spark.createDataFrame(row, _PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(f"{run}/_progress")
 
 
-def read_or_record_manifest(spark: SparkSession, run: str, manifest: dict) -> dict:
+def read_or_record_manifest(spark: SparkSession, run: str, manifest: dict, done: dict[str, str] | None = None) -> dict:
     """The run's manifest: recorded on the first start, read back on a restart.
 
-    A restart with other arguments than the recorded ones is refused.
+    ``done`` is the run's progress if the caller has already read it.  A
+    restart with other arguments than the recorded ones is refused.
     """
-    done = read_progress(spark, run)
+    done = read_progress(spark, run) if done is None else done
     if "manifest" in done:
         recorded = json.loads(done["manifest"])
-        fixed = {k: v for k, v in manifest.items() if k != "as_of" or v is not None}
-        clash = {k: (recorded.get(k), v) for k, v in fixed.items() if k in recorded and recorded[k] != v and k != "as_of"}
+        clash = {
+            k: (recorded.get(k), v)
+            for k, v in manifest.items()
+            if k in recorded and recorded[k] != v and k != "as_of"
+        }
         if clash:
             raise ValueError(f"restart arguments differ from the recorded run: {clash}")
         return recorded

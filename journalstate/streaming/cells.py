@@ -60,14 +60,19 @@ def newest_cells(stream: DataFrame, families, rules: StatusRules, counted_only:
 
 
 class ChangeLog:
-    """Committed micro-batch outputs of one streaming run, recorded by batch id."""
+    """Committed micro-batch outputs of one streaming run, recorded by batch id.
+
+    One stream writes a log; its records are read once when the log is
+    opened and kept current as batches are appended.
+    """
 
     def __init__(self, spark: SparkSession, run: str):
         self.spark = spark
         self.run = run
+        self._done = read_progress(spark, run)
 
     def is_recorded(self, batch_id: int) -> bool:
-        return f"batch-{batch_id}" in read_progress(self.spark, self.run)
+        return f"batch-{batch_id}" in self._done
 
     def append(self, batch_id: int, df: DataFrame) -> None:
         """Write a batch's rows unless that batch is already recorded."""
@@ -76,10 +81,10 @@ class ChangeLog:
         path = attempt_location(self.run, f"batch-{batch_id}")
         df.write.mode("errorifexists").parquet(path)
         record_progress(self.spark, self.run, f"batch-{batch_id}", {"path": path})
+        self._done[f"batch-{batch_id}"] = json.dumps({"path": path})
 
     def read(self, schema) -> DataFrame:
-        done = read_progress(self.spark, self.run)
-        paths = [json.loads(v)["path"] for k, v in sorted(done.items()) if k.startswith("batch-")]
+        paths = [json.loads(v)["path"] for k, v in sorted(self._done.items()) if k.startswith("batch-")]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
