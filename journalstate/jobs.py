@@ -107,6 +107,13 @@ def undelivered_aging(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
     return st.undelivered_aging(_waybills(spark, tables_dir), rules_for(spark, tables_dir), clock_for(spark, as_of))
 
 
+def open_waybills_by_station(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Open waybills per station of their last journal entry and age bucket."""
+    return st.open_waybills_by_station(
+        _waybills(spark, tables_dir), rules_for(spark, tables_dir), clock_for(spark, as_of)
+    )
+
+
 def sample_per_status(spark: SparkSession, tables_dir: str, as_of=None, seed: int = 0) -> DataFrame:
     """Up to 20 randomly drawn waybills per new status."""
     return st.sample_per_status(

@@ -7,9 +7,10 @@ even a status that holds a third of all rows costs one small exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from journalstate.functions.clock import Clock
+from journalstate.functions.entries import entry_station
 from journalstate.functions.journal import text_date
 from journalstate.functions.status import STATUS_RULES_SQL, with_status
 from journalstate.functions.values import has_retained_prefix
@@ -116,20 +117,51 @@ def refresh_run_report(waybills: DataFrame, rules: StatusRules, clock: Clock) ->
     )
 
 
-def undelivered_aging(waybills: DataFrame, rules: StatusRules, clock: Clock) -> DataFrame:
-    """Open ('UD') waybills by days since their new status time."""
-    derived = keep_computed(
-        derive_both(waybills, rules, clock).select("new_DLS", "new_DTS"), F.col("new_DLS") == F.lit(rules.open_status)
-    )
-    age = F.datediff(clock.date, text_date(F.substring("new_DTS", 1, 10)))
-    bucket = (
+def _age_bucket(status_time: Column, clock: Clock) -> Column:
+    """Days from a status time's date to the clock's date, as a reporting bucket.
+
+    Negative ages fall in '0-2'; a time whose first 10 characters are no date
+    gives 'unknown'.
+    """
+    age = F.datediff(clock.date, text_date(F.substring(status_time, 1, 10)))
+    return (
         F.when(age.isNull(), F.lit("unknown"))
         .when(age <= 2, F.lit("0-2"))
         .when(age <= 7, F.lit("3-7"))
         .when(age <= 30, F.lit("8-30"))
         .otherwise(F.lit("31+"))
     )
-    return derived.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("waybills"))
+
+
+def undelivered_aging(waybills: DataFrame, rules: StatusRules, clock: Clock) -> DataFrame:
+    """Open ('UD') waybills by days since their new status time."""
+    derived = keep_computed(
+        derive_both(waybills, rules, clock).select("new_DLS", "new_DTS"), F.col("new_DLS") == F.lit(rules.open_status)
+    )
+    return derived.groupBy(_age_bucket(F.col("new_DTS"), clock).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("waybills")
+    )
+
+
+def open_waybills_by_station(waybills: DataFrame, rules: StatusRules, clock: Clock) -> DataFrame:
+    """Open ('UD') waybills per station of their last journal entry and age bucket.
+
+    The last entry by position is the one an open waybill's new status time
+    is read from, so its station is where the shipment was last scanned;
+    grouped with the buckets of ``undelivered_aging`` this shows where open
+    shipments wait and for how long.  A last entry without a station field
+    gives a NULL station.  The grouping keys are few (stations times five
+    buckets), so partial aggregation collapses each task's rows before the
+    shuffle however the waybills are spread over stations.
+    """
+    derived = keep_computed(
+        derive_both(waybills, rules, clock).select(rules.journal, "new_DLS", "new_DTS"),
+        F.col("new_DLS") == F.lit(rules.open_status),
+    )
+    last_entry = F.substring_index(F.col(rules.journal), rules.entry_delimiter, -1)
+    return derived.groupBy(
+        entry_station(last_entry, rules).alias("station"), _age_bucket(F.col("new_DTS"), clock).alias("bucket")
+    ).agg(F.count(F.lit(1)).alias("waybills"))
 
 
 def sample_per_status(
@@ -223,6 +255,18 @@ UNDELIVERED_AGING_SQL = STATUS_RULES_SQL + """
 SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age <= 2 THEN '0-2' WHEN age <= 7 THEN '3-7'
   WHEN age <= 30 THEN '8-30' ELSE '31+' END AS bucket, count(*) AS waybills
 FROM aged GROUP BY 1"""
+OPEN_WAYBILLS_BY_STATION_SQL = STATUS_RULES_SQL + """
+, open_rows AS (
+  SELECT string_split(string_split(PDJ, '|')[-1], '~') AS fields,
+    date_diff('day',
+      CASE WHEN regexp_full_match(substring(new_DTS, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+        THEN try_strptime(substring(new_DTS, 1, 10), '%Y-%m-%d')::DATE END,
+      (SELECT as_of FROM clock)::DATE) AS age
+  FROM derived WHERE new_DLS = 'UD')
+SELECT CASE WHEN len(fields) >= 3 THEN fields[3] END AS station,
+  CASE WHEN age IS NULL THEN 'unknown' WHEN age <= 2 THEN '0-2' WHEN age <= 7 THEN '3-7'
+    WHEN age <= 30 THEN '8-30' ELSE '31+' END AS bucket, count(*) AS waybills
+FROM open_rows GROUP BY 1, 2"""
 PREVIEW_STATUS_SQL = STATUS_RULES_SQL + "SELECT PK, new_DLS AS DLS FROM derived ORDER BY PK LIMIT 20"
 REFRESH_DELIVERY_STATUS_SQL = STATUS_RULES_SQL + """
 SELECT PK, PDJ, ABM, SLT, new_DLS AS DLS, new_DTS AS DTS, ALK, SRT, SRJ FROM derived"""

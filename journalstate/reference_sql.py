@@ -24,6 +24,7 @@ REFERENCE_SQL = {
     "changed_status_rows": status.CHANGED_STATUS_ROWS_SQL,
     "refresh_run_report": status.REFRESH_RUN_REPORT_SQL,
     "undelivered_aging": status.UNDELIVERED_AGING_SQL,
+    "open_waybills_by_station": status.OPEN_WAYBILLS_BY_STATION_SQL,
     "preview_status": status.PREVIEW_STATUS_SQL,
     "refresh_delivery_status": status.REFRESH_DELIVERY_STATUS_SQL,
     "restart_refresh_after_stop": status.REFRESH_DELIVERY_STATUS_SQL,

@@ -24,6 +24,7 @@ JOBS = {
     "changed_status_rows": jobs.changed_status_updates,
     "refresh_run_report": jobs.refresh_run_report,
     "undelivered_aging": jobs.undelivered_aging,
+    "open_waybills_by_station": jobs.open_waybills_by_station,
     "preview_status": jobs.preview_status,
     "refresh_delivery_status": jobs.refresh_delivery_status,
     "restart_refresh_after_stop": jobs.refresh_resumable,
