@@ -1,19 +1,23 @@
 """Keep views of the keyed table current from a stream of raw cells.
 
-The cell export is read as a file stream.  A streaming aggregation keeps,
-per row key and family, the greatest (source, version, value) seen so far
-in Spark's state store, so a late older cell never replaces a newer one and
-exact repeats change nothing.  The aggregation runs in update mode: each
-micro-batch emits the current cells of the keys it touched.
-
-Parquet tables cannot be updated in place, so each micro-batch is written
-as one more file set of a change log, recorded under its batch id once
-committed.  The current view is the base table merged with every recorded
-change by the same greatest-version rule, which makes the view independent
-of batch splits and arrival order.  Progress lives in the stream's
-checkpoint and in the log's records: a restarted stream resumes from its
-last committed offsets, and a replayed batch that is already recorded is
-skipped, so no cell's effect is lost or applied twice.
+The cell export is read as a file stream and every micro-batch is reduced
+on its own: per row key and family, the greatest (source, version, value)
+of the batch's cells.  Parquet tables cannot be updated in place, so each
+reduced batch is written as one more file set of a change log, recorded
+under its batch id once committed.  The current view is the base table
+merged with every recorded change by the same greatest-version rule, which
+makes it independent of batch splits and arrival order: a late older cell
+never replaces a newer one and exact repeats change nothing.
+
+The stream itself keeps no state store.  Per-key state would hold the
+newest value of every family of every key the stream has touched, which
+for a large table is the table itself; the change log already holds that
+information on shared storage.  Handlers that need a key's current row
+merge the base row, the log's earlier batches and the batch at hand.
+Progress lives in the stream's checkpoint (offsets only) and in the log's
+records: a restarted stream resumes from its last committed offsets, and a
+replayed batch that is already recorded is skipped, so no cell's effect is
+lost or applied twice.
 """
 
 from __future__ import annotations
@@ -48,10 +52,14 @@ def cell_stream(spark: SparkSession, location: str, files_per_trigger: int = 1)
     return reader.parquet(location)
 
 
-def newest_cells(stream: DataFrame, families, rules: StatusRules, counted_only: bool, populated_only: bool = False) -> DataFrame:
-    """Streaming aggregation: per key, the greatest (source, version, value) per family."""
-    cells = stream.where(is_counted(families, rules)) if counted_only else stream
-    sparse = cell_versions(cells, families, rules, source=CHANGE)
+def newest_cells(cells: DataFrame, families, rules: StatusRules, counted_only: bool, populated_only: bool = False) -> DataFrame:
+    """Per key, the greatest (source, version, value) of the given cells per family.
+
+    Applied to each micro-batch; partial aggregation collapses a hot key's
+    cells in every task before the shuffle.
+    """
+    kept = cells.where(is_counted(families, rules)) if counted_only else cells
+    sparse = cell_versions(kept, families, rules, source=CHANGE)
     if populated_only:
         sparse = sparse.select(
             rules.key, *[F.when(is_populated(F.col(f)["value"], rules), F.col(f)).alias(f) for f in families]
@@ -83,17 +91,25 @@ class ChangeLog:
         record_progress(self.spark, self.run, f"batch-{batch_id}", {"path": path})
         self._done[f"batch-{batch_id}"] = json.dumps({"path": path})
 
-    def read(self, schema) -> DataFrame:
-        paths = [json.loads(v)["path"] for k, v in sorted(self._done.items()) if k.startswith("batch-")]
+    def read(self, schema, before: int | None = None) -> DataFrame:
+        """The recorded batches, or only those with an id below ``before``."""
+        paths = [
+            json.loads(v)["path"]
+            for k, v in sorted(self._done.items())
+            if k.startswith("batch-") and (before is None or int(k[len("batch-"):]) < before)
+        ]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-def run_to_end(aggregated: DataFrame, run: str, handler) -> None:
-    """Run the stream over everything available now, then stop."""
+def run_to_end(cells: DataFrame, run: str, handler) -> None:
+    """Run the stream over everything available now, then stop.
+
+    ``handler(batch, batch_id)`` receives each micro-batch of raw cells.
+    """
     query = (
-        aggregated.writeStream.outputMode("update")
+        cells.writeStream.outputMode("append")
         .option("checkpointLocation", f"{run}/_stream_checkpoint")
         .foreachBatch(handler)
         .trigger(availableNow=True)
@@ -102,21 +118,22 @@ def run_to_end(aggregated: DataFrame, run: str, handler) -> None:
     query.awaitTermination()
 
 
-def _versions_schema(stream_agg: DataFrame):
-    return stream_agg.schema
-
-
 def stream_cells_to_wide(spark: SparkSession, cells_location: str, run: str, rules: StatusRules, files_per_trigger: int = 1) -> DataFrame:
     """Run the stream and return the wide view of the newest live cell per family.
 
     Every decoded key gets a row, NULL for families without a live cell.
     """
     families = WAYBILL_FAMILIES
-    agg = newest_cells(cell_stream(spark, cells_location, files_per_trigger), families, rules, counted_only=False)
+    stream = cell_stream(spark, cells_location, files_per_trigger)
+    schema = newest_cells(stream, families, rules, counted_only=False).schema
     log = ChangeLog(spark, run)
-    run_to_end(agg, run, lambda df, batch_id: log.append(batch_id, df))
-    changes = log.read(agg.schema)
-    return merge_versions(None, changes, families, rules, unique_changes=False)
+    run_to_end(stream, run, lambda df, batch_id: log.append(batch_id, newest_cells(df, families, rules, counted_only=False)))
+    return merge_versions(None, log.read(schema), families, rules, unique_changes=False)
+
+
+def _newest_populated(cells: DataFrame, families, rules: StatusRules) -> DataFrame:
+    newest = newest_cells(cells, families, rules, counted_only=True, populated_only=True)
+    return newest.where(F.greatest(*[F.col(f).isNotNull() for f in families]))
 
 
 def stream_copy_families(
@@ -128,14 +145,12 @@ def stream_copy_families(
     the target's starting value.
     """
     families = COPY_FAMILIES
-    agg = newest_cells(
-        cell_stream(spark, cells_location, files_per_trigger), families, rules, counted_only=True, populated_only=True
-    )
-    agg = agg.where(F.greatest(*[F.col(f).isNotNull() for f in families]))
+    stream = cell_stream(spark, cells_location, files_per_trigger)
+    schema = _newest_populated(stream, families, rules).schema
     log = ChangeLog(spark, run)
-    run_to_end(agg, run, lambda df, batch_id: log.append(batch_id, df))
+    run_to_end(stream, run, lambda df, batch_id: log.append(batch_id, _newest_populated(df, families, rules)))
     base = row_versions(target.select(rules.key, *families), families, rules, source=BASE)
-    return merge_versions(base, log.read(agg.schema), families, rules, unique_changes=False)
+    return merge_versions(base, log.read(schema), families, rules, unique_changes=False)
 
 
 def _current_rows(base: DataFrame, changes: DataFrame, keys: DataFrame, rules: StatusRules) -> DataFrame:
@@ -159,33 +174,31 @@ def stream_status_counts(
     """Run the stream and return per-status counts of the merged table.
 
     Counts are kept by deltas: each batch subtracts the touched keys' status
-    before the batch and adds their status after it, so a batch costs work
-    in proportion to the keys it touches, not to the table.
+    before the batch and adds their status after it, so a batch's status
+    work is in proportion to the keys it touches, not to the table.  The
+    state before a batch is read from the log's earlier batches only, so a
+    batch replayed after a stop computes the same delta.
     """
     families = WAYBILL_FAMILIES
-    agg = newest_cells(cell_stream(spark, cells_location, files_per_trigger), families, rules, counted_only=True)
+    stream = cell_stream(spark, cells_location, files_per_trigger)
+    schema = newest_cells(stream, families, rules, counted_only=True).schema
     changes_log = ChangeLog(spark, f"{run}/changes")
     deltas_log = ChangeLog(spark, f"{run}/deltas")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(cells: DataFrame, batch_id: int) -> None:
         if deltas_log.is_recorded(batch_id):
             return
-        earlier = changes_log.read(agg.schema)
+        batch = newest_cells(cells, families, rules, counted_only=True)
+        earlier = changes_log.read(schema, before=batch_id)
         before = _current_rows(waybills, earlier, batch, rules)
-        after = merge_versions(
-            row_versions(waybills.join(broadcast_bounded(batch.select(rules.key)), rules.key, "left_semi"), families, rules, source=BASE),
-            batch,
-            families,
-            rules,
-            unique_changes=False,
-        )
+        after = _current_rows(waybills, earlier.unionByName(batch), batch, rules)
         minus = derive_both(before, rules, clock).select(F.col("new_DLS").alias(rules.status), F.lit(-1).alias("d"))
         plus = derive_both(after, rules, clock).select(F.col("new_DLS").alias(rules.status), F.lit(1).alias("d"))
         delta = minus.unionByName(plus).groupBy(rules.status).agg(F.sum("d").cast("bigint").alias("waybills"))
         changes_log.append(batch_id, batch)
         deltas_log.append(batch_id, delta)
 
-    run_to_end(agg, run, handle)
+    run_to_end(stream, run, handle)
     start = status_counts(waybills, rules, clock)
     deltas = deltas_log.read(start.schema)
     return (
@@ -207,27 +220,32 @@ def stream_refresh_touched_keys(
 ) -> DataFrame:
     """Run the stream; each batch refreshes the keys it touched against their merged row.
 
-    Returns the latest refreshed (PK, DLS, DTS) of every touched key, the
-    family updates that the batches wrote.
+    The merged row is the base row with the log's earlier batches and the
+    batch's own cells applied.  Returns the latest refreshed (PK, DLS, DTS)
+    of every touched key, the family updates that the batches wrote.
     """
     families = WAYBILL_FAMILIES
-    agg = newest_cells(cell_stream(spark, cells_location, files_per_trigger), families, rules, counted_only=True)
+    stream = cell_stream(spark, cells_location, files_per_trigger)
+    schema = newest_cells(stream, families, rules, counted_only=True).schema
+    changes_log = ChangeLog(spark, f"{run}/changes")
     updates_log = ChangeLog(spark, f"{run}/updates")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        base = row_versions(
-            waybills.join(broadcast_bounded(batch.select(rules.key)), rules.key, "left_semi"), families, rules, source=BASE
-        )
-        merged = merge_versions(base, batch, families, rules, unique_changes=False)
+    def handle(cells: DataFrame, batch_id: int) -> None:
+        if updates_log.is_recorded(batch_id):
+            return
+        batch = newest_cells(cells, families, rules, counted_only=True)
+        earlier = changes_log.read(schema, before=batch_id)
+        merged = _current_rows(waybills, earlier.unionByName(batch), batch, rules)
         refreshed = derive_both(merged, rules, clock).select(
             rules.key,
             F.col("new_DLS").alias(rules.status),
             F.col("new_DTS").alias(rules.status_time),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
+        changes_log.append(batch_id, batch)
         updates_log.append(batch_id, refreshed)
 
-    run_to_end(agg, run, handle)
+    run_to_end(stream, run, handle)
     schema = "PK string, DLS string, DTS string, batch_id bigint"
     updates = updates_log.read(schema)
     latest = updates.groupBy(rules.key).agg(F.max_by(F.struct(rules.status, rules.status_time), "batch_id").alias("u"))

@@ -243,3 +243,16 @@ def test_backfill_resumes_and_matches_a_straight_replay(spark, tables):
     resumed = backfill_daily_refresh(spark, w, c, run, rules, first, last)
     straight = backfill_daily_refresh(spark, w, c, new_location(spark, "test-backfill-2"), rules, first, last)
     assert rows(resumed.collect()) == rows(straight.collect())
+
+
+def test_change_log_reads_earlier_batches_and_skips_replays(spark):
+    run = new_location(spark, "test-change-log")
+    schema = "PK string, n bigint"
+    log = stream.ChangeLog(spark, run)
+    for batch_id in (0, 1, 2, 10):
+        log.append(batch_id, spark.createDataFrame([(f"k{batch_id}", batch_id)], schema))
+    log.append(1, spark.createDataFrame([("replayed", 99)], schema))
+    reopened = stream.ChangeLog(spark, run)
+    assert sorted(r["n"] for r in reopened.read(schema).collect()) == [0, 1, 2, 10]
+    assert sorted(r["n"] for r in reopened.read(schema, before=10).collect()) == [0, 1, 2]
+    assert reopened.read(schema, before=0).count() == 0
