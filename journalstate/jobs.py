@@ -503,6 +503,16 @@ def stream_cell_upsert(spark: SparkSession, tables_dir: str, run: str | None = N
     )
 
 
+def stream_cell_compaction(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """The streamed wide view folded into one keyed table; returns the wide rows of the fold."""
+    from journalstate.streaming.cells import fold_cells_to_wide, stream_cells_to_wide
+
+    run = run or new_location(spark, "stream-fold")
+    rules = rules_for(spark, tables_dir)
+    stream_cells_to_wide(spark, table_location(tables_dir, "waybill_cells"), run, rules)
+    return fold_cells_to_wide(spark, run, rules)
+
+
 def stream_copy_families(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """The copy table kept current from streamed ALK, SRT and SRJ cells."""
     from journalstate.streaming.cells import stream_copy_families as run_copy

@@ -37,7 +37,12 @@ def tag_sides(base: DataFrame | None, changes: DataFrame) -> DataFrame:
 
 
 def merge_tagged(
-    tagged: DataFrame, families, rules: StatusRules, unique_changes: bool, carry: tuple[str, ...] = ()
+    tagged: DataFrame,
+    families,
+    rules: StatusRules,
+    unique_changes: bool,
+    carry: tuple[str, ...] = (),
+    keep_versions: bool = False,
 ) -> DataFrame:
     """Keep the greatest (source, version, value) per key and family.
 
@@ -46,9 +51,11 @@ def merge_tagged(
     must hold each key at most once either way.  ``carry`` columns are
     functions of the key (such as its key range) kept as leading grouping
     columns, so that an existing ordering on them serves the aggregation.
+    With ``keep_versions`` each family keeps the whole winning struct
+    instead of its value, so the result can be merged again later.
     """
     merged = tagged.groupBy(*carry, rules.key).agg(
-        *[F.max(f)["value"].alias(f) for f in families],
+        *[(F.max(f) if keep_versions else F.max(f)["value"]).alias(f) for f in families],
         F.count_if(F.col("__side") == BASE).alias("__base_rows"),
         F.count_if(F.col("__side") == CHANGE).alias("__change_rows"),
     )
@@ -58,10 +65,15 @@ def merge_tagged(
 
 
 def merge_versions(
-    base: DataFrame | None, changes: DataFrame, families, rules: StatusRules, unique_changes: bool
+    base: DataFrame | None,
+    changes: DataFrame,
+    families,
+    rules: StatusRules,
+    unique_changes: bool,
+    keep_versions: bool = False,
 ) -> DataFrame:
     """Upsert ``changes`` into ``base`` (both in the sparse shape of ``cell_versions``)."""
-    return merge_tagged(tag_sides(base, changes), families, rules, unique_changes)
+    return merge_tagged(tag_sides(base, changes), families, rules, unique_changes, keep_versions=keep_versions)
 
 
 def tagged_sides(source: DataFrame, target: DataFrame | None, rules: StatusRules, families=COPY_FAMILIES) -> DataFrame:

@@ -33,6 +33,7 @@ from journalstate.operators.cells import cell_versions, is_counted, row_versions
 from journalstate.operators.common import broadcast_bounded
 from journalstate.operators.merge import BASE, CHANGE, merge_versions
 from journalstate.operators.status import derive_both, status_counts
+from journalstate.plans.layout import write_keyed_table
 from journalstate.rules import COPY_FAMILIES, WAYBILL_FAMILIES, StatusRules
 from journalstate.sources.storage import attempt_location, read_progress, record_progress
 from journalstate.sources.tables import CELL_SCHEMA
@@ -71,7 +72,10 @@ class ChangeLog:
     """Committed micro-batch outputs of one streaming run, recorded by batch id.
 
     One stream writes a log; its records are read once when the log is
-    opened and kept current as batches are appended.
+    opened and kept current as batches are appended.  A fold writes the
+    log's start and every recorded batch as one keyed table of versions;
+    later reads start from the newest fold and take only the batches after
+    it, so a long-running stream's merge reads one table and recent batches.
     """
 
     def __init__(self, spark: SparkSession, run: str):
@@ -82,6 +86,17 @@ class ChangeLog:
     def is_recorded(self, batch_id: int) -> bool:
         return f"batch-{batch_id}" in self._done
 
+    def _batch_ids(self) -> list[int]:
+        return [int(k[len("batch-"):]) for k in self._done if k.startswith("batch-")]
+
+    def folded(self) -> tuple[int, str] | None:
+        """The newest fold: (id of the last batch it holds, its location), or None."""
+        folds = [json.loads(v) for k, v in self._done.items() if k.startswith("fold-")]
+        if not folds:
+            return None
+        newest = max(folds, key=lambda d: d["through"])
+        return newest["through"], newest["path"]
+
     def append(self, batch_id: int, df: DataFrame) -> None:
         """Write a batch's rows unless that batch is already recorded."""
         if self.is_recorded(batch_id):
@@ -92,16 +107,52 @@ class ChangeLog:
         self._done[f"batch-{batch_id}"] = json.dumps({"path": path})
 
     def read(self, schema, before: int | None = None) -> DataFrame:
-        """The recorded batches, or only those with an id below ``before``."""
+        """The recorded batches after the newest fold, or only those with an id below ``before``."""
+        fold = self.folded()
+        after = fold[0] if fold else -1
         paths = [
-            json.loads(v)["path"]
-            for k, v in sorted(self._done.items())
-            if k.startswith("batch-") and (before is None or int(k[len("batch-"):]) < before)
+            json.loads(self._done[f"batch-{i}"])["path"]
+            for i in sorted(self._batch_ids())
+            if i > after and (before is None or i < before)
         ]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def base_versions(self, schema, start: DataFrame | None) -> DataFrame | None:
+        """What the recorded batches after the newest fold apply to: that fold, else ``start``.
+
+        ``start`` is in the version shape of ``cell_versions`` (or None for a
+        log that starts from nothing).
+        """
+        fold = self.folded()
+        if fold is None:
+            return start
+        return self.spark.read.schema(schema).parquet(fold[1]).select(*schema.fieldNames())
+
+    def fold(self, start: DataFrame | None, schema, families, rules: StatusRules) -> DataFrame | None:
+        """Fold ``start`` and every recorded batch into one keyed table of versions.
+
+        Each family keeps its greatest (source, version, value), so a cell
+        that arrives after the fold still loses to a newer folded one.  The
+        fold is recorded with the last batch it holds; folding again with no
+        new batch returns the existing fold.  Run it while no stream writes
+        to the log.
+        """
+        through = max(self._batch_ids(), default=-1)
+        fold = self.folded()
+        if through < 0 or (fold is not None and fold[0] >= through):
+            return self.base_versions(schema, start)
+        merged = merge_versions(
+            self.base_versions(schema, start), self.read(schema), families, rules, unique_changes=False, keep_versions=True
+        )
+        path = attempt_location(self.run, f"fold-{through}")
+        write_keyed_table(merged, path, rules.key, check_keys=False)
+        detail = {"path": path, "through": through}
+        record_progress(self.spark, self.run, f"fold-{through}", detail)
+        self._done[f"fold-{through}"] = json.dumps(detail)
+        return self.base_versions(schema, start)
+
 
 def run_to_end(cells: DataFrame, run: str, handler) -> None:
     """Run the stream over everything available now, then stop.
@@ -128,7 +179,22 @@ def stream_cells_to_wide(spark: SparkSession, cells_location: str, run: str, rul
     schema = newest_cells(stream, families, rules, counted_only=False).schema
     log = ChangeLog(spark, run)
     run_to_end(stream, run, lambda df, batch_id: log.append(batch_id, newest_cells(df, families, rules, counted_only=False)))
-    return merge_versions(None, log.read(schema), families, rules, unique_changes=False)
+    return merge_versions(log.base_versions(schema, None), log.read(schema), families, rules, unique_changes=False)
+
+
+def fold_cells_to_wide(spark: SparkSession, run: str, rules: StatusRules) -> DataFrame:
+    """Fold the change log of ``stream_cells_to_wide`` under ``run``; return the wide rows of the fold.
+
+    The fold is a keyed table of versions written under the run folder;
+    later runs of the stream under the same folder merge only newer batches
+    into it.
+    """
+    families = WAYBILL_FAMILIES
+    schema = newest_cells(spark.createDataFrame([], CELL_SCHEMA), families, rules, counted_only=False).schema
+    folded = ChangeLog(spark, run).fold(None, schema, families, rules)
+    if folded is None:
+        folded = spark.createDataFrame([], schema)
+    return folded.select(rules.key, *[F.col(f)["value"].alias(f) for f in families])
 
 
 def _newest_populated(cells: DataFrame, families, rules: StatusRules) -> DataFrame:
@@ -149,19 +215,30 @@ def stream_copy_families(
     schema = _newest_populated(stream, families, rules).schema
     log = ChangeLog(spark, run)
     run_to_end(stream, run, lambda df, batch_id: log.append(batch_id, _newest_populated(df, families, rules)))
-    base = row_versions(target.select(rules.key, *families), families, rules, source=BASE)
+    base = log.base_versions(schema, row_versions(target.select(rules.key, *families), families, rules, source=BASE))
     return merge_versions(base, log.read(schema), families, rules, unique_changes=False)
 
 
 def _current_rows(base: DataFrame, changes: DataFrame, keys: DataFrame, rules: StatusRules) -> DataFrame:
-    """Merged current rows of the given keys: base rows overlaid with changes."""
+    """Merged current rows of the given keys: base versions overlaid with changes."""
     families = WAYBILL_FAMILIES
     probe = broadcast_bounded(keys.select(rules.key).distinct())
-    b = row_versions(base.join(probe, rules.key, "left_semi"), families, rules, source=BASE)
+    b = base.join(probe, rules.key, "left_semi")
     c = changes.join(probe, rules.key, "left_semi")
     return merge_versions(b, c, families, rules, unique_changes=False)
 
 
+def _refuse_folded(log: ChangeLog, batch_id: int) -> None:
+    """A batch being handled again must not already sit inside a fold.
+
+    Its state before the batch could not be read back from such a fold, so
+    the run stops instead of computing a wrong result.
+    """
+    fold = log.folded()
+    if fold is not None and batch_id <= fold[0]:
+        raise RuntimeError(f"batch {batch_id} is inside the fold through batch {fold[0]} but was not completed")
+
+
 def stream_status_counts(
     spark: SparkSession,
     cells_location: str,
@@ -184,14 +261,17 @@ def stream_status_counts(
     schema = newest_cells(stream, families, rules, counted_only=True).schema
     changes_log = ChangeLog(spark, f"{run}/changes")
     deltas_log = ChangeLog(spark, f"{run}/deltas")
+    start_versions = row_versions(waybills, families, rules, source=BASE)
 
     def handle(cells: DataFrame, batch_id: int) -> None:
         if deltas_log.is_recorded(batch_id):
             return
+        _refuse_folded(changes_log, batch_id)
         batch = newest_cells(cells, families, rules, counted_only=True)
+        base = changes_log.base_versions(schema, start_versions)
         earlier = changes_log.read(schema, before=batch_id)
-        before = _current_rows(waybills, earlier, batch, rules)
-        after = _current_rows(waybills, earlier.unionByName(batch), batch, rules)
+        before = _current_rows(base, earlier, batch, rules)
+        after = _current_rows(base, earlier.unionByName(batch), batch, rules)
         minus = derive_both(before, rules, clock).select(F.col("new_DLS").alias(rules.status), F.lit(-1).alias("d"))
         plus = derive_both(after, rules, clock).select(F.col("new_DLS").alias(rules.status), F.lit(1).alias("d"))
         delta = minus.unionByName(plus).groupBy(rules.status).agg(F.sum("d").cast("bigint").alias("waybills"))
@@ -229,13 +309,16 @@ def stream_refresh_touched_keys(
     schema = newest_cells(stream, families, rules, counted_only=True).schema
     changes_log = ChangeLog(spark, f"{run}/changes")
     updates_log = ChangeLog(spark, f"{run}/updates")
+    start_versions = row_versions(waybills, families, rules, source=BASE)
 
     def handle(cells: DataFrame, batch_id: int) -> None:
         if updates_log.is_recorded(batch_id):
             return
+        _refuse_folded(changes_log, batch_id)
         batch = newest_cells(cells, families, rules, counted_only=True)
+        base = changes_log.base_versions(schema, start_versions)
         earlier = changes_log.read(schema, before=batch_id)
-        merged = _current_rows(waybills, earlier.unionByName(batch), batch, rules)
+        merged = _current_rows(base, earlier.unionByName(batch), batch, rules)
         refreshed = derive_both(merged, rules, clock).select(
             rules.key,
             F.col("new_DLS").alias(rules.status),

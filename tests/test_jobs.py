@@ -256,3 +256,51 @@ def test_change_log_reads_earlier_batches_and_skips_replays(spark):
     assert sorted(r["n"] for r in reopened.read(schema).collect()) == [0, 1, 2, 10]
     assert sorted(r["n"] for r in reopened.read(schema, before=10).collect()) == [0, 1, 2]
     assert reopened.read(schema, before=0).count() == 0
+
+
+def _cell_parts(tables, parts, seed):
+    """The cell export split into shuffled pieces, to be dropped into a stream folder over time."""
+    table = pq.read_table(os.path.join(tables, "waybill_cells.parquet"))
+    order = list(range(table.num_rows))
+    random.Random(seed).shuffle(order)
+    size = (len(order) + parts - 1) // parts
+    return [table.take(order[i * size : (i + 1) * size]) for i in range(parts)]
+
+
+def test_folded_stream_equals_batch(spark, tables, rules):
+    pieces = _cell_parts(tables, parts=4, seed=5)
+    folder = tempfile.mkdtemp(prefix="cells-fold-")
+    run = new_location(spark, "test-stream-fold")
+    for i in (0, 1):
+        pq.write_table(pieces[i], os.path.join(folder, f"part-{i}.parquet"))
+    stream.stream_cells_to_wide(spark, folder, run, rules)
+    first = stream.fold_cells_to_wide(spark, run, rules)
+    half = cl.cells_to_wide(spark.read.parquet(*[os.path.join(folder, f"part-{i}.parquet") for i in (0, 1)]), rules)
+    assert rows(first.collect()) == rows(half.collect())
+    for i in (2, 3):
+        pq.write_table(pieces[i], os.path.join(folder, f"part-{i}.parquet"))
+    resumed = stream.stream_cells_to_wide(spark, folder, run, rules)
+    batch = cl.cells_to_wide(load(spark, tables, "waybill_cells"), rules)
+    assert rows(resumed.collect()) == rows(batch.collect())
+    assert rows(stream.fold_cells_to_wide(spark, run, rules).collect()) == rows(batch.collect())
+
+
+def test_status_counts_continue_from_a_fold(spark, tables, rules):
+    pieces = _cell_parts(tables, parts=4, seed=6)
+    folder = tempfile.mkdtemp(prefix="cells-fold-counts-")
+    run = new_location(spark, "test-stream-fold-counts")
+    clock = resolve_clock(AS_OF)
+    waybills = load(spark, tables, "waybills")
+    for i in (0, 1):
+        pq.write_table(pieces[i], os.path.join(folder, f"part-{i}.parquet"))
+    stream.stream_status_counts(spark, folder, waybills, run, rules, clock)
+    families = cl.WAYBILL_FAMILIES
+    empty = spark.createDataFrame([], load(spark, tables, "waybill_cells").schema)
+    schema = stream.newest_cells(empty, families, rules, counted_only=True).schema
+    start = cl.row_versions(waybills, families, rules, source=mg.BASE)
+    assert stream.ChangeLog(spark, f"{run}/changes").fold(start, schema, families, rules) is not None
+    for i in (2, 3):
+        pq.write_table(pieces[i], os.path.join(folder, f"part-{i}.parquet"))
+    streamed = stream.stream_status_counts(spark, folder, waybills, run, rules, clock)
+    merged = mg.apply_cell_changes(waybills, load(spark, tables, "waybill_cells"), rules)
+    assert rows(streamed.collect()) == rows(st.status_counts(merged, rules, clock).collect())
