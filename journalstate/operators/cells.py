@@ -185,8 +185,8 @@ def status_change_history(cells: DataFrame, rules: StatusRules, partitions: int)
         decode_text(F.col("row_key")).alias(rules.key),
         F.col("version").alias("changed_at"),
         decode_text(F.col("value")).alias("status"),
-    ).dropDuplicates([rules.key, "changed_at", "status"])
-    with_prev = ordered_lag(live, rules.key, ["changed_at", "status"], "status", "previous", partitions)
+    )
+    with_prev = ordered_lag(live, rules.key, ["changed_at", "status"], "status", "previous", partitions, dedupe=True)
     return with_prev.where(~F.col("status").eqNullSafe(F.col("previous"))).select(
         rules.key, "changed_at", "status", "previous"
     )

@@ -23,30 +23,44 @@ def unpivot_columns(df: DataFrame, key: str | list[str], columns: list[str], nam
 
 
 def ordered_lag(
-    df: DataFrame, key: str, order: list[str], value: str, out: str, partitions: int
+    df: DataFrame, key: str, order: list[str], value: str, out: str, partitions: int, dedupe: bool = False
 ) -> DataFrame:
     """``lag(value)`` over rows of the same ``key`` in ``order``, safe for hot keys.
 
     A plain window partitioned by key puts every row of a key in one task.
     Here rows are range-partitioned on (key, order...), which splits a hot
-    key over several partitions; the lag runs inside each (key, partition)
-    slice, and the first row of a slice takes the last value of the key's
-    previous slice, found from one summary row per slice.
+    key over several partitions (slices); the lag runs inside each
+    (key, slice).  The first row of a key in a slice takes the value of the
+    last row of the nearest earlier non-empty slice when that row has the
+    same key: range partitioning keeps a key's slices contiguous, so that is
+    the key's previous row.  Those last rows are one per slice, so the
+    table carrying them has at most ``partitions`` rows and is broadcast on
+    that bound; the rows themselves are shuffled twice (the range exchange
+    and the window's), never joined back.
+
+    With ``dedupe``, rows repeating (key, order...) are dropped inside the
+    range partitions, which the aggregation reuses without another shuffle;
+    which row of a repeat survives is arbitrary unless ``value`` is in
+    ``order``.
     """
     from pyspark.sql import Window
 
-    sliced = df.repartitionByRange(partitions, key, *order).withColumn("__slice", F.spark_partition_id())
+    ranged = df.repartitionByRange(partitions, key, *order)
+    if dedupe:
+        ranged = ranged.dropDuplicates([key, *order])
+    sliced = ranged.withColumn("__slice", F.spark_partition_id())
     inside = Window.partitionBy(key, "__slice").orderBy(*order)
     lagged = sliced.withColumn(out, F.lag(value).over(inside)).withColumn(
         "__first", F.row_number().over(inside) == 1
     )
-    ends = sliced.groupBy(key, "__slice").agg(F.max(F.struct(*order, F.col(value).alias("__v"))).alias("__last"))
-    prev = ends.withColumn(
-        "__prev_last", F.lag(F.col("__last.__v")).over(Window.partitionBy(key).orderBy("__slice"))
-    ).select(key, "__slice", "__prev_last")
-    joined = lagged.join(prev, [key, "__slice"], "left")
-    return joined.withColumn(out, F.when(F.col("__first"), F.col("__prev_last")).otherwise(F.col(out))).drop(
-        "__slice", "__first", "__prev_last"
+    last = sliced.groupBy("__slice").agg(
+        F.max(F.struct(F.col(key).alias("__k"), *[F.col(c) for c in order], F.col(value).alias("__v"))).alias("__last")
+    )
+    carried = last.select("__slice", F.lag("__last").over(Window.orderBy("__slice")).alias("__prev"))
+    joined = lagged.join(F.broadcast(carried), "__slice", "left")
+    from_previous_slice = F.when(F.col("__prev.__k").eqNullSafe(F.col(key)), F.col("__prev.__v"))
+    return joined.withColumn(out, F.when(F.col("__first"), from_previous_slice).otherwise(F.col(out))).drop(
+        "__slice", "__first", "__prev"
     )
 
 

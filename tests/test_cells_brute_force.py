@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from journalstate import jobs
+from journalstate.operators.common import ordered_lag
 from journalstate.rules import COPY_FAMILIES, WAYBILL_FAMILIES
 from tests.compare import rows
 
@@ -159,3 +160,21 @@ def test_hot_key_share_matches_counts(spark, tables):
     for r in got:
         assert r["cells"] == counts[bytes(r["row_key"])]
         assert abs(r["share"] - r["cells"] / total) < 1e-12
+
+
+def test_ordered_lag_over_a_hot_key(spark):
+    # Made-up rows: one key holds most of them and spans many range
+    # partitions; a NULL key, exact repeats and more partitions than
+    # distinct ranges (so some partitions stay empty) are included.
+    data = [("hot", t, f"s{t % 7}") for t in range(400)]
+    data += [(k, t, f"v{t}") for k in ("a", "b", "zz") for t in (3, 1, 2)]
+    data += [(None, t, "n") for t in (5, 4)] + [("b", 1, "v1"), ("hot", 10, "s3")]
+    df = spark.createDataFrame(data, "k string, t bigint, s string")
+    got = ordered_lag(df, "k", ["t", "s"], "s", "prev", partitions=64, dedupe=True)
+    expected = []
+    for k in {r[0] for r in data}:
+        seq = sorted({(t, s) for kk, t, s in data if kk == k})
+        expected += [(k, t, s, seq[i - 1][1] if i else None) for i, (t, s) in enumerate(seq)]
+    assert rows(got.select("k", "t", "s", "prev").collect()) == rows(expected)
+    kept = ordered_lag(df, "k", ["t", "s"], "s", "prev", partitions=5)
+    assert kept.count() == len(data)
