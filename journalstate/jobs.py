@@ -114,6 +114,13 @@ def open_waybills_by_station(spark: SparkSession, tables_dir: str, as_of=None) -
     )
 
 
+def stale_marker_followups(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Waybills closed because a hold marker aged out, with their last scan."""
+    return st.stale_marker_followups(
+        _waybills(spark, tables_dir), rules_for(spark, tables_dir), clock_for(spark, as_of)
+    )
+
+
 def sample_per_status(spark: SparkSession, tables_dir: str, as_of=None, seed: int = 0) -> DataFrame:
     """Up to 20 randomly drawn waybills per new status."""
     return st.sample_per_status(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from journalstate.functions.clock import Clock
-from journalstate.functions.entries import entry_station
+from journalstate.functions.entries import entry_code, entry_station
 from journalstate.functions.journal import text_date
 from journalstate.functions.status import STATUS_RULES_SQL, with_status
 from journalstate.functions.values import has_retained_prefix
@@ -164,6 +164,35 @@ def open_waybills_by_station(waybills: DataFrame, rules: StatusRules, clock: Clo
     ).agg(F.count(F.lit(1)).alias("waybills"))
 
 
+def stale_marker_followups(waybills: DataFrame, rules: StatusRules, clock: Clock) -> DataFrame:
+    """Waybills the refresh closes as 'I' because a hold marker aged out, with their last entry.
+
+    These are the unanchored rows decided by the ageing rule.  For each, the
+    last journal entry by position gives the code, station and time text
+    (16 characters) of the last scan, and ``idle_days`` counts the days from
+    that entry's date to the clock's date (NULL when its first 10 characters
+    are no date): a follow-up list of shipments whose hold lapsed.  One
+    projection and no shuffle.
+    """
+    decided = keep_computed(
+        with_status(
+            waybills.select(rules.key, rules.journal, *rules.anchors, rules.status, rules.status_time),
+            rules,
+            clock,
+            rule_out="rule",
+        ).select(rules.key, rules.journal, "rule"),
+        F.col("rule") == F.lit("unanchored_stale"),
+    )
+    last_entry = F.substring_index(F.col(rules.journal), rules.entry_delimiter, -1)
+    return decided.select(
+        rules.key,
+        entry_code(last_entry, rules).alias("last_code"),
+        entry_station(last_entry, rules).alias("last_station"),
+        F.substring(last_entry, 1, 16).alias("last_time"),
+        F.datediff(clock.date, text_date(F.substring(last_entry, 1, 10))).alias("idle_days"),
+    )
+
+
 def sample_per_status(
     waybills: DataFrame, rules: StatusRules, clock: Clock, seed: int = 0, per_status: int = 20
 ) -> DataFrame:
@@ -267,6 +296,18 @@ SELECT CASE WHEN len(fields) >= 3 THEN fields[3] END AS station,
   CASE WHEN age IS NULL THEN 'unknown' WHEN age <= 2 THEN '0-2' WHEN age <= 7 THEN '3-7'
     WHEN age <= 30 THEN '8-30' ELSE '31+' END AS bucket, count(*) AS waybills
 FROM open_rows GROUP BY 1, 2"""
+STALE_MARKER_FOLLOWUPS_SQL = STATUS_RULES_SQL + """
+, lapsed AS (
+  SELECT PK, string_split(PDJ, '|')[-1] AS last_entry FROM derived WHERE rule = 'unanchored_stale')
+SELECT PK,
+  CASE WHEN len(string_split(last_entry, '~')) >= 2 THEN string_split(last_entry, '~')[2] END AS last_code,
+  CASE WHEN len(string_split(last_entry, '~')) >= 3 THEN string_split(last_entry, '~')[3] END AS last_station,
+  substring(last_entry, 1, 16) AS last_time,
+  date_diff('day',
+    CASE WHEN regexp_full_match(substring(last_entry, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      THEN try_strptime(substring(last_entry, 1, 10), '%Y-%m-%d')::DATE END,
+    (SELECT as_of FROM clock)::DATE) AS idle_days
+FROM lapsed"""
 PREVIEW_STATUS_SQL = STATUS_RULES_SQL + "SELECT PK, new_DLS AS DLS FROM derived ORDER BY PK LIMIT 20"
 REFRESH_DELIVERY_STATUS_SQL = STATUS_RULES_SQL + """
 SELECT PK, PDJ, ABM, SLT, new_DLS AS DLS, new_DTS AS DTS, ALK, SRT, SRJ FROM derived"""
