@@ -283,6 +283,45 @@ def entry_gap_stats(waybills: DataFrame, rules: StatusRules) -> DataFrame:
     )
 
 
+def station_dwell_times(waybills: DataFrame, rules: StatusRules) -> DataFrame:
+    """Hours shipments stay at each station, from consecutive visits in their journals.
+
+    A visit is a run of consecutive entries (by position) at one station,
+    counting only entries with a readable time and a station.  A visit's
+    dwell runs from its first entry's time to the first entry's time of the
+    next visit; each journal's last visit has no end yet and is not counted.
+    Dwell is negative where journal times run backwards.  The visits are
+    found inside each row with array functions; the only shuffle is the
+    final aggregation by station, after partial aggregation, so a busy
+    station moves one row per task.
+    """
+    scans = F.transform(en.entries(F.col(rules.journal), rules), lambda e: F.struct(
+        en.entry_time(e).alias("t"), en.entry_station(e, rules).alias("s")
+    ))
+    valid = waybills.select(F.filter(scans, lambda e: e["t"].isNotNull() & e["s"].isNotNull()).alias("v"))
+    arrivals = valid.select(
+        F.filter("v", lambda e, i: (i == 0) | (e["s"] != F.get(F.col("v"), i - 1)["s"])).alias("a")
+    )
+    n = F.size("a") - 1
+    stays = F.arrays_zip(
+        F.slice("a", 1, F.greatest(n, F.lit(0))).alias("here"),
+        F.slice("a", 2, F.greatest(n, F.lit(0))).alias("next"),
+    )
+    hours = F.timestamp_diff("SECOND", F.col("d.here.t"), F.col("d.next.t")) / F.lit(3600.0)
+    return (
+        arrivals.where(n > 0)
+        .select(F.explode(stays).alias("d"))
+        .select(F.col("d.here.s").alias("station"), hours.alias("hours"))
+        .groupBy("station")
+        .agg(
+            F.count(F.lit(1)).alias("visits"),
+            F.avg("hours").alias("mean_hours"),
+            F.min("hours").alias("min_hours"),
+            F.max("hours").alias("max_hours"),
+        )
+    )
+
+
 JOURNAL_ISSUES = ("empty", "trailing_bar", "bad_time", "short_entry", "lower_case_code", "out_of_order")
 
 
@@ -384,6 +423,27 @@ SELECT code, count(*) AS gaps,
   min(date_diff('second', t0, t1) / 3600.0) AS min_hours,
   max(date_diff('second', t0, t1) / 3600.0) AS max_hours
 FROM pairs WHERE t0 IS NOT NULL AND t1 IS NOT NULL AND code IS NOT NULL GROUP BY code"""
+STATION_DWELL_TIMES_SQL = """
+WITH numbered AS (
+  SELECT row_number() OVER () AS rid, PDJ FROM waybills WHERE PDJ IS NOT NULL AND PDJ <> 'NA!@#'),
+pieces AS (
+  SELECT rid, unnest(string_split(PDJ, '|')) AS entry, generate_subscripts(string_split(PDJ, '|'), 1) AS position
+  FROM numbered),
+scans AS (
+  SELECT rid, position,
+    CASE WHEN regexp_full_match(substring(entry, 1, 19), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+      THEN try_strptime(substring(entry, 1, 19), '%Y-%m-%d %H:%M:%S') END AS t,
+    CASE WHEN len(string_split(entry, '~')) >= 3 THEN string_split(entry, '~')[3] END AS station
+  FROM pieces),
+valid AS (SELECT * FROM scans WHERE t IS NOT NULL AND station IS NOT NULL),
+marked AS (SELECT *, lag(station) OVER (PARTITION BY rid ORDER BY position) AS prev_station FROM valid),
+arrivals AS (SELECT * FROM marked WHERE prev_station IS NULL OR prev_station <> station),
+stays AS (SELECT station, t AS t0, lead(t) OVER (PARTITION BY rid ORDER BY position) AS t1 FROM arrivals)
+SELECT station, count(*) AS visits,
+  avg(date_diff('second', t0, t1) / 3600.0) AS mean_hours,
+  min(date_diff('second', t0, t1) / 3600.0) AS min_hours,
+  max(date_diff('second', t0, t1) / 3600.0) AS max_hours
+FROM stays WHERE t1 IS NOT NULL GROUP BY station"""
 JOURNAL_QUALITY_REPORT_SQL = ENTRIES_SQL + """
 , ordered AS (
   SELECT PK, entry, entry_time, code,

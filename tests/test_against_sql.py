@@ -39,6 +39,7 @@ JOBS = {
     "daily_entry_volume": jobs.daily_entry_volume,
     "late_entries": jobs.late_entries,
     "entry_gap_stats": jobs.entry_gap_stats,
+    "station_dwell_times": jobs.station_dwell_times,
     "journal_quality_report": jobs.journal_quality_report,
     "priority_closure_code": jobs.priority_closure_code,
     "closure_code_times": jobs.closure_code_times,
