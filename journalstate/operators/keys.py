@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, functions as F
 
 from journalstate.functions.values import trim_blanks
@@ -13,17 +15,29 @@ from journalstate.rules import StatusRules
 INLINE_KEY_LIMIT = 1_000
 
 
-def lookup_keys(table: DataFrame, requested: DataFrame, rules: StatusRules, inline_limit: int = INLINE_KEY_LIMIT) -> DataFrame:
-    """Rows of ``table`` whose key equals a requested key exactly; one row per key.
+def key_filter(
+    requested: DataFrame, rules: StatusRules, inline_limit: int = INLINE_KEY_LIMIT
+) -> Callable[[DataFrame], DataFrame]:
+    """A function keeping the rows of a table whose key is one of ``requested``'s keys.
 
-    A short list of keys is pushed to the scan as ``PK IN (...)``; a longer
-    one becomes a semi join, broadcast only when its size is checked.
+    The keys are looked at once: a short list becomes ``PK IN (...)``, which
+    reaches the Parquet reader as a pushed filter (row groups of a
+    key-sorted table are skipped); a longer one becomes a semi join,
+    broadcast only when its size is checked.  The same function can be
+    applied to several tables.
     """
     keys = requested.select(F.col(rules.key)).where(F.col(rules.key).isNotNull()).distinct()
     few = keys.limit(inline_limit + 1).collect()
     if len(few) <= inline_limit:
-        return table.where(F.col(rules.key).isin(*[r[0] for r in few]))
-    return table.join(broadcast_bounded(keys), rules.key, "left_semi")
+        listed = [r[0] for r in few]
+        return lambda table: table.where(F.col(rules.key).isin(*listed))
+    probe = broadcast_bounded(keys)
+    return lambda table: table.join(probe, rules.key, "left_semi")
+
+
+def lookup_keys(table: DataFrame, requested: DataFrame, rules: StatusRules, inline_limit: int = INLINE_KEY_LIMIT) -> DataFrame:
+    """Rows of ``table`` whose key equals a requested key exactly; one row per key."""
+    return key_filter(requested, rules, inline_limit)(table)
 
 
 def audit_key_resolution(

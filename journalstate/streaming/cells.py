@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from journalstate.functions.clock import Clock
 from journalstate.functions.values import is_populated
 from journalstate.operators.cells import cell_versions, is_counted, row_versions
-from journalstate.operators.common import broadcast_bounded
+from journalstate.operators.keys import key_filter
 from journalstate.operators.merge import BASE, CHANGE, merge_versions
 from journalstate.operators.status import derive_both, status_counts
 from journalstate.plans.layout import write_keyed_table
@@ -219,13 +219,14 @@ def stream_copy_families(
     return merge_versions(base, log.read(schema), families, rules, unique_changes=False)
 
 
-def _current_rows(base: DataFrame, changes: DataFrame, keys: DataFrame, rules: StatusRules) -> DataFrame:
-    """Merged current rows of the given keys: base versions overlaid with changes."""
-    families = WAYBILL_FAMILIES
-    probe = broadcast_bounded(keys.select(rules.key).distinct())
-    b = base.join(probe, rules.key, "left_semi")
-    c = changes.join(probe, rules.key, "left_semi")
-    return merge_versions(b, c, families, rules, unique_changes=False)
+def _current_rows(base: DataFrame, changes: DataFrame, touched, rules: StatusRules) -> DataFrame:
+    """Merged current rows of the touched keys: base versions overlaid with changes.
+
+    ``touched`` is a ``key_filter`` of the batch's keys: a batch touching few
+    keys reads the base through a pushed key list, so a key-sorted base is
+    read only where those keys lie.
+    """
+    return merge_versions(touched(base), touched(changes), WAYBILL_FAMILIES, rules, unique_changes=False)
 
 
 def _refuse_folded(log: ChangeLog, batch_id: int) -> None:
@@ -270,8 +271,9 @@ def stream_status_counts(
         batch = newest_cells(cells, families, rules, counted_only=True)
         base = changes_log.base_versions(schema, start_versions)
         earlier = changes_log.read(schema, before=batch_id)
-        before = _current_rows(base, earlier, batch, rules)
-        after = _current_rows(base, earlier.unionByName(batch), batch, rules)
+        touched = key_filter(batch, rules)
+        before = _current_rows(base, earlier, touched, rules)
+        after = _current_rows(base, earlier.unionByName(batch), touched, rules)
         minus = derive_both(before, rules, clock).select(F.col("new_DLS").alias(rules.status), F.lit(-1).alias("d"))
         plus = derive_both(after, rules, clock).select(F.col("new_DLS").alias(rules.status), F.lit(1).alias("d"))
         delta = minus.unionByName(plus).groupBy(rules.status).agg(F.sum("d").cast("bigint").alias("waybills"))
@@ -318,7 +320,7 @@ def stream_refresh_touched_keys(
         batch = newest_cells(cells, families, rules, counted_only=True)
         base = changes_log.base_versions(schema, start_versions)
         earlier = changes_log.read(schema, before=batch_id)
-        merged = _current_rows(base, earlier.unionByName(batch), batch, rules)
+        merged = _current_rows(base, earlier.unionByName(batch), key_filter(batch, rules), rules)
         refreshed = derive_both(merged, rules, clock).select(
             rules.key,
             F.col("new_DLS").alias(rules.status),

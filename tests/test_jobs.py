@@ -304,3 +304,14 @@ def test_status_counts_continue_from_a_fold(spark, tables, rules):
     streamed = stream.stream_status_counts(spark, folder, waybills, run, rules, clock)
     merged = mg.apply_cell_changes(waybills, load(spark, tables, "waybill_cells"), rules)
     assert rows(streamed.collect()) == rows(st.status_counts(merged, rules, clock).collect())
+
+
+def test_key_filter_lists_and_joins_alike(spark, tables, rules):
+    from journalstate.operators.keys import key_filter
+
+    table = load(spark, tables, "waybills")
+    requested = table.select("PK").orderBy("PK").limit(50).unionByName(spark.createDataFrame([("no-such-key",), (None,)], "PK string"))
+    listed = key_filter(requested, rules)(table)
+    joined = key_filter(requested, rules, inline_limit=2)(table)
+    assert listed.count() == 50
+    assert rows(listed.collect()) == rows(joined.collect())
