@@ -366,6 +366,11 @@ def late_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jn.late_entries(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
 
 
+def lane_transit_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours between stations per (from, to) pair, from consecutive journal scans."""
+    return jn.lane_transit_times(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+
+
 def station_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours shipments stay at each station, from consecutive visits in their journals."""
     return jn.station_dwell_times(_waybills(spark, tables_dir), rules_for(spark, tables_dir))

@@ -283,6 +283,29 @@ def entry_gap_stats(waybills: DataFrame, rules: StatusRules) -> DataFrame:
     )
 
 
+def _hour_stats(seconds: str) -> list:
+    """Mean, min and max of whole seconds, in hours.
+
+    Seconds are aggregated as integers and converted afterwards, so the
+    mean does not depend on the order in which partial sums are combined.
+    """
+    hour = F.lit(3600.0)
+    return [
+        (F.avg(seconds) / hour).alias("mean_hours"),
+        (F.min(seconds) / hour).alias("min_hours"),
+        (F.max(seconds) / hour).alias("max_hours"),
+    ]
+
+
+def _station_scans(waybills: DataFrame, rules: StatusRules) -> DataFrame:
+    """Per journal, the array ``v`` of its entries with a readable time and a station, by position."""
+    scans = F.transform(
+        en.entries(F.col(rules.journal), rules),
+        lambda e: F.struct(en.entry_time(e).alias("t"), en.entry_station(e, rules).alias("s")),
+    )
+    return waybills.select(F.filter(scans, lambda e: e["t"].isNotNull() & e["s"].isNotNull()).alias("v"))
+
+
 def station_dwell_times(waybills: DataFrame, rules: StatusRules) -> DataFrame:
     """Hours shipments stay at each station, from consecutive visits in their journals.
 
@@ -295,11 +318,7 @@ def station_dwell_times(waybills: DataFrame, rules: StatusRules) -> DataFrame:
     final aggregation by station, after partial aggregation, so a busy
     station moves one row per task.
     """
-    scans = F.transform(en.entries(F.col(rules.journal), rules), lambda e: F.struct(
-        en.entry_time(e).alias("t"), en.entry_station(e, rules).alias("s")
-    ))
-    valid = waybills.select(F.filter(scans, lambda e: e["t"].isNotNull() & e["s"].isNotNull()).alias("v"))
-    arrivals = valid.select(
+    arrivals = _station_scans(waybills, rules).select(
         F.filter("v", lambda e, i: (i == 0) | (e["s"] != F.get(F.col("v"), i - 1)["s"])).alias("a")
     )
     n = F.size("a") - 1
@@ -307,18 +326,40 @@ def station_dwell_times(waybills: DataFrame, rules: StatusRules) -> DataFrame:
         F.slice("a", 1, F.greatest(n, F.lit(0))).alias("here"),
         F.slice("a", 2, F.greatest(n, F.lit(0))).alias("next"),
     )
-    hours = F.timestamp_diff("SECOND", F.col("d.here.t"), F.col("d.next.t")) / F.lit(3600.0)
+    seconds = F.timestamp_diff("SECOND", F.col("d.here.t"), F.col("d.next.t"))
     return (
         arrivals.where(n > 0)
         .select(F.explode(stays).alias("d"))
-        .select(F.col("d.here.s").alias("station"), hours.alias("hours"))
+        .select(F.col("d.here.s").alias("station"), seconds.alias("sec"))
         .groupBy("station")
-        .agg(
-            F.count(F.lit(1)).alias("visits"),
-            F.avg("hours").alias("mean_hours"),
-            F.min("hours").alias("min_hours"),
-            F.max("hours").alias("max_hours"),
-        )
+        .agg(F.count(F.lit(1)).alias("visits"), *_hour_stats("sec"))
+    )
+
+
+def lane_transit_times(waybills: DataFrame, rules: StatusRules) -> DataFrame:
+    """Hours between stations per (from, to) pair, from consecutive scans in journals.
+
+    Counting only entries with a readable time and a station, a move is a
+    pair of consecutive entries (by position) at different stations; its
+    transit runs from the last scan at the first station to the first scan
+    at the next, negative where journal times run backwards.  Pairs are
+    formed inside each row; the only shuffle is the aggregation by lane,
+    after partial aggregation.
+    """
+    n = F.size("v") - 1
+    steps = F.arrays_zip(
+        F.slice("v", 1, F.greatest(n, F.lit(0))).alias("here"),
+        F.slice("v", 2, F.greatest(n, F.lit(0))).alias("next"),
+    )
+    seconds = F.timestamp_diff("SECOND", F.col("m.here.t"), F.col("m.next.t"))
+    return (
+        _station_scans(waybills, rules)
+        .where(n > 0)
+        .select(F.explode(steps).alias("m"))
+        .where(F.col("m.here.s") != F.col("m.next.s"))
+        .select(F.col("m.here.s").alias("from_station"), F.col("m.next.s").alias("to_station"), seconds.alias("sec"))
+        .groupBy("from_station", "to_station")
+        .agg(F.count(F.lit(1)).alias("moves"), *_hour_stats("sec"))
     )
 
 
@@ -440,10 +481,32 @@ marked AS (SELECT *, lag(station) OVER (PARTITION BY rid ORDER BY position) AS p
 arrivals AS (SELECT * FROM marked WHERE prev_station IS NULL OR prev_station <> station),
 stays AS (SELECT station, t AS t0, lead(t) OVER (PARTITION BY rid ORDER BY position) AS t1 FROM arrivals)
 SELECT station, count(*) AS visits,
-  avg(date_diff('second', t0, t1) / 3600.0) AS mean_hours,
-  min(date_diff('second', t0, t1) / 3600.0) AS min_hours,
-  max(date_diff('second', t0, t1) / 3600.0) AS max_hours
+  avg(date_diff('second', t0, t1)) / 3600.0 AS mean_hours,
+  min(date_diff('second', t0, t1)) / 3600.0 AS min_hours,
+  max(date_diff('second', t0, t1)) / 3600.0 AS max_hours
 FROM stays WHERE t1 IS NOT NULL GROUP BY station"""
+LANE_TRANSIT_TIMES_SQL = """
+WITH numbered AS (
+  SELECT row_number() OVER () AS rid, PDJ FROM waybills WHERE PDJ IS NOT NULL AND PDJ <> 'NA!@#'),
+pieces AS (
+  SELECT rid, unnest(string_split(PDJ, '|')) AS entry, generate_subscripts(string_split(PDJ, '|'), 1) AS position
+  FROM numbered),
+scans AS (
+  SELECT rid, position,
+    CASE WHEN regexp_full_match(substring(entry, 1, 19), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+      THEN try_strptime(substring(entry, 1, 19), '%Y-%m-%d %H:%M:%S') END AS t,
+    CASE WHEN len(string_split(entry, '~')) >= 3 THEN string_split(entry, '~')[3] END AS station
+  FROM pieces),
+steps AS (
+  SELECT station, t,
+    lag(station) OVER (PARTITION BY rid ORDER BY position) AS from_station,
+    lag(t) OVER (PARTITION BY rid ORDER BY position) AS t0
+  FROM scans WHERE t IS NOT NULL AND station IS NOT NULL)
+SELECT from_station, station AS to_station, count(*) AS moves,
+  avg(date_diff('second', t0, t)) / 3600.0 AS mean_hours,
+  min(date_diff('second', t0, t)) / 3600.0 AS min_hours,
+  max(date_diff('second', t0, t)) / 3600.0 AS max_hours
+FROM steps WHERE from_station IS NOT NULL AND from_station <> station GROUP BY 1, 2"""
 JOURNAL_QUALITY_REPORT_SQL = ENTRIES_SQL + """
 , ordered AS (
   SELECT PK, entry, entry_time, code,

@@ -40,6 +40,7 @@ REFERENCE_SQL = {
     "late_entries": journal.LATE_ENTRIES_SQL,
     "entry_gap_stats": journal.ENTRY_GAP_STATS_SQL,
     "station_dwell_times": journal.STATION_DWELL_TIMES_SQL,
+    "lane_transit_times": journal.LANE_TRANSIT_TIMES_SQL,
     "journal_quality_report": journal.JOURNAL_QUALITY_REPORT_SQL,
     "priority_closure_code": journal.PRIORITY_CLOSURE_CODE_SQL,
     "closure_code_times": journal.CLOSURE_CODE_TIMES_SQL,

@@ -40,6 +40,7 @@ JOBS = {
     "late_entries": jobs.late_entries,
     "entry_gap_stats": jobs.entry_gap_stats,
     "station_dwell_times": jobs.station_dwell_times,
+    "lane_transit_times": jobs.lane_transit_times,
     "journal_quality_report": jobs.journal_quality_report,
     "priority_closure_code": jobs.priority_closure_code,
     "closure_code_times": jobs.closure_code_times,
