@@ -114,6 +114,13 @@ def open_waybills_by_station(spark: SparkSession, tables_dir: str, as_of=None) -
     )
 
 
+def station_backlog_by_day(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Open waybills per station of their last journal entry and day of that entry."""
+    return st.station_backlog_by_day(
+        _waybills(spark, tables_dir), rules_for(spark, tables_dir), clock_for(spark, as_of)
+    )
+
+
 def stale_marker_followups(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Waybills closed because a hold marker aged out, with their last scan."""
     return st.stale_marker_followups(

@@ -164,6 +164,27 @@ def open_waybills_by_station(waybills: DataFrame, rules: StatusRules, clock: Clo
     ).agg(F.count(F.lit(1)).alias("waybills"))
 
 
+def station_backlog_by_day(waybills: DataFrame, rules: StatusRules, clock: Clock) -> DataFrame:
+    """Open ('UD') waybills per station of their last journal entry and day of that entry.
+
+    ``day`` is the first 10 characters of the new status time, which for an
+    open waybill is read from its last entry by position; so each row counts
+    the shipments still waiting at a station since a given day, and a run of
+    days per station shows where open shipments pile up over time.  A last
+    entry without a station field gives a NULL station.  Stations times days
+    is small next to the waybills, and partial aggregation collapses each
+    task's rows before the one shuffle.
+    """
+    derived = keep_computed(
+        derive_both(waybills, rules, clock).select(rules.journal, "new_DLS", "new_DTS"),
+        F.col("new_DLS") == F.lit(rules.open_status),
+    )
+    last_entry = F.substring_index(F.col(rules.journal), rules.entry_delimiter, -1)
+    return derived.groupBy(
+        entry_station(last_entry, rules).alias("station"), F.substring("new_DTS", 1, 10).alias("day")
+    ).agg(F.count(F.lit(1)).alias("waybills"))
+
+
 def stale_marker_followups(waybills: DataFrame, rules: StatusRules, clock: Clock) -> DataFrame:
     """Waybills the refresh closes as 'I' because a hold marker aged out, with their last entry.
 
@@ -296,6 +317,12 @@ SELECT CASE WHEN len(fields) >= 3 THEN fields[3] END AS station,
   CASE WHEN age IS NULL THEN 'unknown' WHEN age <= 2 THEN '0-2' WHEN age <= 7 THEN '3-7'
     WHEN age <= 30 THEN '8-30' ELSE '31+' END AS bucket, count(*) AS waybills
 FROM open_rows GROUP BY 1, 2"""
+STATION_BACKLOG_BY_DAY_SQL = STATUS_RULES_SQL + """
+, open_rows AS (
+  SELECT string_split(string_split(PDJ, '|')[-1], '~') AS fields, substring(new_DTS, 1, 10) AS day
+  FROM derived WHERE new_DLS = 'UD')
+SELECT CASE WHEN len(fields) >= 3 THEN fields[3] END AS station, day, count(*) AS waybills
+FROM open_rows GROUP BY 1, 2"""
 STALE_MARKER_FOLLOWUPS_SQL = STATUS_RULES_SQL + """
 , lapsed AS (
   SELECT PK, string_split(PDJ, '|')[-1] AS last_entry FROM derived WHERE rule = 'unanchored_stale')

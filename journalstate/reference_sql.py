@@ -25,6 +25,7 @@ REFERENCE_SQL = {
     "refresh_run_report": status.REFRESH_RUN_REPORT_SQL,
     "undelivered_aging": status.UNDELIVERED_AGING_SQL,
     "open_waybills_by_station": status.OPEN_WAYBILLS_BY_STATION_SQL,
+    "station_backlog_by_day": status.STATION_BACKLOG_BY_DAY_SQL,
     "stale_marker_followups": status.STALE_MARKER_FOLLOWUPS_SQL,
     "preview_status": status.PREVIEW_STATUS_SQL,
     "refresh_delivery_status": status.REFRESH_DELIVERY_STATUS_SQL,

@@ -25,6 +25,7 @@ JOBS = {
     "refresh_run_report": jobs.refresh_run_report,
     "undelivered_aging": jobs.undelivered_aging,
     "open_waybills_by_station": jobs.open_waybills_by_station,
+    "station_backlog_by_day": jobs.station_backlog_by_day,
     "stale_marker_followups": jobs.stale_marker_followups,
     "preview_status": jobs.preview_status,
     "refresh_delivery_status": jobs.refresh_delivery_status,
