@@ -2,7 +2,7 @@
 
 Boilerplate often differs in a field or two: a date, a name, a number.  Lines
 are parsed like log messages: a tree of fixed depth files them by their number
-of words and their first words, with words that hold a digit as variables.
+of words and their first words, with numbers as variables.
 Within a leaf, words that most lines don't share at their place become
 variables too, and what remains is the line's template.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from journalstate.llm.components import staged
+from journalstate.operators.common import broadcast_bounded
 
 # Leading words that choose a branch, after the number of words.
 DEPTH = 4
@@ -22,14 +23,25 @@ LEAST_WORDS = 3
 LEAST_SHARE = 0.25
 LEAST_CONSTANT = 0.6
 
-_VARIABLE = r"(?<![^\s])(?=[^\s0-9]*+[0-9])[^\s]++"
 
+def _lines(docs: DataFrame, *fields: str) -> DataFrame:
+    """doc_id, place and ``fields`` of each line of ``docs``.
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, words) of each line of ``docs``, variables masked."""
-    masked = F.regexp_replace("text", _VARIABLE, "<*>")
-    words = F.transform(F.split(masked, "\n"), lambda line: F.split(F.trim(line), r"\s+"))
-    return docs.select("doc_id", F.posexplode_outer(words).alias("place", "words"))
+    Fields: mark (hash of the line), line (hash with numbers as variables),
+    leaf (hash of its number of words and first words), n_words, words.
+    """
+    masked = F.transform(F.split("text", "\n"), lambda line: F.struct(F.xxhash64(line).alias("mark"), F.trim(F.regexp_replace(line, "[0-9]+", "#")).alias("masked")))
+    parsed = F.transform(masked, lambda x: F.struct(x["mark"].alias("mark"), F.xxhash64(x["masked"]).alias("line"), F.split(x["masked"], " ").alias("words")))
+    of = {
+        "mark": lambda x: x["mark"],
+        "line": lambda x: x["line"],
+        "words": lambda x: x["words"],
+        "n_words": lambda x: F.size(x["words"]),
+        "leaf": lambda x: F.xxhash64(F.size(x["words"]), F.slice(x["words"], 1, DEPTH)),
+    }
+    rows = F.transform(parsed, lambda x: F.struct(*[of[f](x).alias(f) for f in fields]))
+    # An outer generator, since for a plain one Catalyst adds a filter that parses every text again.
+    return docs.select("doc_id", F.posexplode_outer(rows).alias("place", "row")).select("doc_id", "place", "row.*")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -44,9 +56,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     share don't count as recurring.  Lines under three words stay.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
-    branch = F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH))
-    lines = _lines(texts).where(F.size("words") >= LEAST_WORDS)
-    lines = staged(lines.select("doc_id", "place", branch.alias("leaf"), F.xxhash64("words").alias("line")), "lines")
+    lines = staged(_lines(texts, "mark", "line", "leaf", "n_words"), "lines")
+    lines = lines.where(F.col("n_words") >= LEAST_WORDS).drop("n_words")
     first = F.min(F.struct("doc_id", "place"))
     kinds = lines.groupBy("leaf", "line").agg(first.alias("first"), F.max("doc_id").alias("last"))
     kinds = staged(kinds, "line-kinds")
@@ -54,15 +65,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     leaves = kinds.groupBy("leaf").agg(F.count("*").alias("kinds")).where("kinds > 1")
     varied = staged(kinds.join(leaves, "leaf").select("leaf", "line", "kinds", "first.*"), "varied-lines")
     words = (
-        _lines(texts.join(varied.select("doc_id").distinct(), "doc_id", "left_semi"))
-        .join(varied, ["doc_id", "place"])
-        .where(F.xxhash64("words") == F.col("line"))
+        _lines(texts.join(broadcast_bounded(varied.select("doc_id").distinct()), "doc_id", "left_semi"), "line", "words")
+        .join(broadcast_bounded(varied), ["doc_id", "place", "line"])
         .dropDuplicates(["leaf", "line"])
         .select("leaf", "line", "kinds", F.posexplode_outer("words").alias("at", "word"))
     )
     words = staged(words, "line-words")
     shared = words.groupBy("leaf", "at", "word").agg(F.count("*").alias("n"), F.max("kinds").alias("kinds"))
-    shared = shared.where((F.col("n") > 1) & (F.col("n") >= LEAST_SHARE * F.col("kinds")) & (F.col("word") != "<*>"))
+    shared = shared.where((F.col("n") > 1) & (F.col("n") >= LEAST_SHARE * F.col("kinds")) & (F.col("word") != "#"))
     constant = words.join(shared.select("leaf", "at", "word", F.lit(True).alias("constant")), ["leaf", "at", "word"], "left")
     templates = (
         constant.groupBy("leaf", "line")
@@ -82,15 +92,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         lines.join(named.join(recurring, ["leaf", "template"]).select("leaf", "line", F.col("kept.doc_id").alias("kept")), ["leaf", "line"])
         .where("doc_id <> kept")
         .groupBy(F.col("doc_id").alias("__id"))
-        .agg(F.collect_set(F.xxhash64("place", "line")).alias("__dropped"))
+        .agg(F.collect_set(F.xxhash64("place", "mark")).alias("__dropped"))
     )
     other = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    words_of = F.split(F.regexp_replace("text", _VARIABLE, "<*>"), "\n")
-    masked = F.transform(words_of, lambda line: F.xxhash64(F.split(F.trim(line), r"\s+")))
+    # With a bounded number of changed documents no text leaves the task that reads it.
+    dropped = broadcast_bounded(staged(dropped, "dropped-lines"))
     joined = docs.withColumn("text", F.col("text").cast("string")).join(dropped, F.col("doc_id").cast("long") == F.col("__id"), "left")
     joined = joined.withColumn("__lines", F.when(F.col("__dropped").isNotNull(), F.split("text", "\n")))
-    joined = joined.withColumn("__marks", F.when(F.col("__dropped").isNotNull(), masked))
-    kept = F.expr("filter(__lines, (line, i) -> NOT array_contains(__dropped, xxhash64(i, __marks[i])))")
+    kept = F.expr("filter(__lines, (line, i) -> NOT array_contains(__dropped, xxhash64(i, xxhash64(line))))")
     return (
         joined.withColumn("__kept", kept)
         .withColumn("n_lines", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)))
