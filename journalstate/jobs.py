@@ -236,15 +236,17 @@ def copy_resumable(spark: SparkSession, tables_dir: str, run: str | None = None)
 
 
 def audit_status_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Stored and new values of the requested waybills (the audit's key lookups)."""
+    """Stored and new values of the requested waybills; shows the status counts of the whole table."""
     from journalstate.plans.audit import audit_status_refresh as audit
 
-    return audit(
+    result = audit(
         _waybills(spark, tables_dir),
         load(spark, tables_dir, "audit_keys"),
         rules_for(spark, tables_dir),
         clock_for(spark, as_of),
-    ).rows
+    )
+    result.counts.show(100, truncate=False)
+    return result.rows
 
 
 def backfill_daily_refresh(

@@ -10,7 +10,7 @@ half runs before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from journalstate.functions import entries as en
 from journalstate.functions.clock import REPORT_AS_OF, Clock
@@ -230,6 +230,11 @@ def _entry_arrays(waybills: DataFrame, rules: StatusRules, *keep: str) -> DataFr
     )
 
 
+def _seconds_between(start: Column, end: Column) -> Column:
+    """Seconds between two zoneless times, whatever the session's time zone."""
+    return F.unix_timestamp(end) - F.unix_timestamp(start)
+
+
 def late_entries(waybills: DataFrame, rules: StatusRules) -> DataFrame:
     """Entries whose time is earlier than the latest time written before them.
 
@@ -253,7 +258,7 @@ def late_entries(waybills: DataFrame, rules: StatusRules) -> DataFrame:
             rules.key,
             (F.col("pos") + 1).alias("position"),
             F.col("e.entry_time").alias("entry_time"),
-            F.timestamp_diff("SECOND", F.col("e.entry_time"), F.col("e.prior_max")).alias("lateness_seconds"),
+            _seconds_between(F.col("e.entry_time"), F.col("e.prior_max")).alias("lateness_seconds"),
         )
     )
 
@@ -267,10 +272,9 @@ def entry_gap_stats(waybills: DataFrame, rules: StatusRules) -> DataFrame:
         F.slice("ts", 1, F.greatest(n, F.lit(0))).alias("t0"),
         F.slice("ts", 2, F.greatest(n, F.lit(0))).alias("t1"),
     )
-    seconds = F.timestamp_diff("SECOND", F.col("g.t0"), F.col("g.t1"))
+    seconds = _seconds_between(F.col("g.t0"), F.col("g.t1"))
     return (
-        arrays.where(n > 0)
-        .select(F.explode(pairs).alias("g"))
+        arrays.select(F.explode_outer(pairs).alias("g"))
         .where(F.col("g.t0").isNotNull() & F.col("g.t1").isNotNull() & F.col("g.code").isNotNull())
         .select(F.col("g.code").alias("code"), (seconds / F.lit(3600.0)).alias("hours"))
         .groupBy("code")
@@ -326,10 +330,10 @@ def station_dwell_times(waybills: DataFrame, rules: StatusRules) -> DataFrame:
         F.slice("a", 1, F.greatest(n, F.lit(0))).alias("here"),
         F.slice("a", 2, F.greatest(n, F.lit(0))).alias("next"),
     )
-    seconds = F.timestamp_diff("SECOND", F.col("d.here.t"), F.col("d.next.t"))
+    seconds = _seconds_between(F.col("d.here.t"), F.col("d.next.t"))
     return (
-        arrivals.where(n > 0)
-        .select(F.explode(stays).alias("d"))
+        arrivals.select(F.explode_outer(stays).alias("d"))
+        .where("d.next IS NOT NULL")
         .select(F.col("d.here.s").alias("station"), seconds.alias("sec"))
         .groupBy("station")
         .agg(F.count(F.lit(1)).alias("visits"), *_hour_stats("sec"))
@@ -351,11 +355,10 @@ def lane_transit_times(waybills: DataFrame, rules: StatusRules) -> DataFrame:
         F.slice("v", 1, F.greatest(n, F.lit(0))).alias("here"),
         F.slice("v", 2, F.greatest(n, F.lit(0))).alias("next"),
     )
-    seconds = F.timestamp_diff("SECOND", F.col("m.here.t"), F.col("m.next.t"))
+    seconds = _seconds_between(F.col("m.here.t"), F.col("m.next.t"))
     return (
         _station_scans(waybills, rules)
-        .where(n > 0)
-        .select(F.explode(steps).alias("m"))
+        .select(F.explode_outer(steps).alias("m"))
         .where(F.col("m.here.s") != F.col("m.next.s"))
         .select(F.col("m.here.s").alias("from_station"), F.col("m.next.s").alias("to_station"), seconds.alias("sec"))
         .groupBy("from_station", "to_station")

@@ -98,26 +98,36 @@ def key_checks(waybills: DataFrame, rules: StatusRules) -> DataFrame:
     )
 
 
-def key_range_bounds(keys: DataFrame, key: str, ranges: int = 5, sample_rows: int = 200_000, seed: int = 7) -> DataFrame:
+def key_range_bounds(keys: DataFrame, key: str, ranges: int = 5, slices: int = 256) -> DataFrame:
     """``ranges - 1`` split keys cutting the keys into ranges of similar size.
 
-    Keys are sampled down to about ``sample_rows`` (all of them when fewer),
-    and the splits are read off the sorted sample; with a uniform sample of
-    that size each range's share is within a fraction of a percent of
-    ``1 / ranges``.  Only the bounded sample is ever ordered in one place.
+    A few keys, picked by their hash, cut the key space into slices.  Counting
+    the keys per slice tells in which slice each split lies and at which
+    place, so only those slices are put in order.  The splits are exact at any
+    size; the picked keys only decide how wide the slices are.
     """
-    total = keys.count()
-    fraction = min(1.0, sample_rows / max(total, 1))
-    sample = keys.select(F.col(key).alias("k")).where(F.col("k").isNotNull())
-    if fraction < 1.0:
-        sample = sample.sample(False, fraction, seed)
-    n = sample.count()
-    ranked = sample.withColumn("__rank", F.row_number().over(Window.orderBy("k")))
-    targets = {round(i * n / ranges) + 1: i for i in range(1, ranges)}
-    picked = ranked.where(F.col("__rank").isin(*targets.keys()))
-    index = F.create_map(*[x for r, i in targets.items() for x in (F.lit(r), F.lit(i))])
-    return picked.select(index[F.col("__rank")].cast("int").alias("range_index"), F.col("k").alias("split_key")).orderBy(
-        "range_index"
+    rows = keys.select(F.col(key).alias("k")).where(F.col("k").isNotNull())
+    picked = rows.orderBy(F.xxhash64("k"), "k").limit(slices).collect()
+    cuts = F.array(*[F.lit(k) for k in sorted({r["k"] for r in picked})]).cast("array<string>")
+    rows = rows.withColumn("__slice", F.size(F.filter(cuts, lambda cut: cut <= F.col("k"))))
+    counts = sorted(tuple(r) for r in rows.groupBy("__slice").count().collect())
+    total = sum(n for _, n in counts)
+    places, before = [], 0
+    for part, n in counts:
+        for i in range(1, ranges):
+            rank = round(i * total / ranges) + 1 - before
+            if 1 <= rank <= n:
+                places.append(F.struct(F.lit(part).alias("part"), F.lit(rank).alias("rank"), F.lit(i).alias("range_index")))
+        before += n
+    if not places:
+        return rows.select(F.lit(0).alias("range_index"), F.col("k").alias("split_key")).limit(0)
+    wanted = keys.sparkSession.range(1).select(F.inline(F.array(*places)))
+    ordered = rows.join(F.broadcast(wanted.select(F.col("part").alias("__slice")).distinct()), "__slice", "left_semi")
+    ordered = ordered.withColumn("__rank", F.row_number().over(Window.partitionBy("__slice").orderBy("k")))
+    return (
+        ordered.join(F.broadcast(wanted), (F.col("__slice") == F.col("part")) & (F.col("__rank") == F.col("rank")))
+        .select("range_index", F.col("k").alias("split_key"))
+        .orderBy("range_index")
     )
 
 

@@ -237,8 +237,10 @@ def sample_per_status(
 
 
 def preview_status(waybills: DataFrame, rules: StatusRules, clock: Clock, n: int = 20) -> DataFrame:
-    """The ``n`` smallest keys with their new status (a top-k, not a full sort)."""
-    return derive_status(waybills, rules, clock).orderBy(rules.key).limit(n)
+    """The ``n`` smallest keys with their new status; only their journals are read and searched."""
+    lowest = waybills.select(rules.key).orderBy(rules.key).limit(n)
+    shown = waybills.join(F.broadcast(lowest), rules.key, "left_semi")
+    return derive_status(shown, rules, clock).orderBy(rules.key).limit(n)
 
 
 def retained_status_rows(waybills: DataFrame, rules: StatusRules) -> DataFrame:

@@ -37,10 +37,19 @@ def read_target(spark: SparkSession, location: str | None, families=COPY_FAMILIE
         return None
     try:
         return read_table(spark, location, string_schema(("PK", *families)))
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def check_source_keys(source: DataFrame, key: str) -> None:
+    """Refuse a source with a NULL or repeated key, also where its cells hold nothing to copy."""
+    bad = source.groupBy(key).agg(F.count("*").alias("n")).where(F.col(key).isNull() | (F.col("n") > 1)).first()
+    if bad is not None:
+        raise ValueError(f"NULL or repeated key in the copy's source: {bad[0]!r}")
+
+
 def copy_table(
     spark: SparkSession,
     source: str,
@@ -56,6 +65,7 @@ def copy_table(
     """
     assert_new_location(output, [source] + ([target] if target else []))
     src = read_table(spark, source, string_schema(("PK", *families)))
+    check_source_keys(src, "PK")
     tgt = read_target(spark, target, families)
     merged = copy_merge(src, tgt, rules, families, ranges)
     write_keyed_table(merged, output, rules.key, ranges, check_keys=False, already_ranged=True)
@@ -102,6 +112,8 @@ def copy_table_resumable(
     current = read_target(spark, target, families)
     written = 0
     src = read_table(spark, source, string_schema(("PK", *families)))
+    if len(done) < len(manifest["families"]) + 1:
+        check_source_keys(src, "PK")
     for f in manifest["families"]:
         unit = f"family-{f}"
         if unit in done:

@@ -76,6 +76,8 @@ def rules_from_status_codes(status_codes: DataFrame, base: StatusRules | None =
 
     The table has columns ``code``, ``kind`` and ``priority``.  It is a small
     configuration table; its size is checked before its rows become literals.
+    A table without closure codes or without markers is refused: no built-in
+    code stands in for one that the table lacks.
     """
     base = base or StatusRules()
     rows = (
@@ -91,8 +93,6 @@ def rules_from_status_codes(status_codes: DataFrame, base: StatusRules | None =
         key=lambda r: (r["priority"] is None, r["priority"], r["code"]),
     )
     markers = sorted(r["code"] for r in rows if r["kind"] == "marker" and r["code"] is not None)
-    return replace(
-        base,
-        closure_codes=tuple(r["code"] for r in closure) or base.closure_codes,
-        marker_codes=tuple(markers) or base.marker_codes,
-    )
+    if not closure or not markers:
+        raise ValueError("the status code table holds no closure codes or no markers")
+    return replace(base, closure_codes=tuple(r["code"] for r in closure), marker_codes=tuple(markers))

@@ -49,7 +49,9 @@ def read_progress(spark: SparkSession, run: str) -> dict[str, str]:
     """Units recorded as done in a run folder, with their details."""
     try:
         rows = spark.read.schema(_PROGRESS_SCHEMA).json(f"{run}/_progress").collect()
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
     return {r["unit"]: r["detail"] for r in rows}
 

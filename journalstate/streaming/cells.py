@@ -39,13 +39,17 @@ from journalstate.sources.storage import attempt_location, read_progress, record
 from journalstate.sources.tables import CELL_SCHEMA
 
 
-def cell_stream(spark: SparkSession, location: str, files_per_trigger: int = 1) -> DataFrame:
+def cell_stream(spark: SparkSession, location: str, files_per_trigger: int | None = None) -> DataFrame:
     """The raw cell export read as a stream of files.
 
+    A batch takes all files that have arrived, or ``files_per_trigger`` of them.
+
     A stream watches a folder; an export that is a single local file is
     watched through its folder with a filter on its name.
     """
-    reader = spark.readStream.schema(CELL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(CELL_SCHEMA)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     local = location[len("file:"):] if location.startswith("file:") else location
     if "://" not in local and os.path.isfile(local):
         folder, name = os.path.split(local)
