@@ -102,7 +102,7 @@ def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(len(hashed)) - np.repeat(np.cumsum(count) - count, count)
     length = np.minimum(count, size)[words.row]
     total = np.zeros(len(hashed), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(hashed))):
         factor = np.uint64(mix(np.array([k + 1], np.uint64))[0] | np.uint64(1))
         total[: len(hashed) - k] += np.where(length[: len(hashed) - k] > k, hashed[k:], np.uint64(0)) * factor
     first = place <= count[words.row] - length
