@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from journalstate.llm.components import connected_components, smallest_labels, staged
 from journalstate.llm.words import Words, mix, shingle_sets, text_slices
+from journalstate.operators.common import broadcast_bounded
 
 SHINGLE_WORDS = 5
 REGISTER_BITS = 7
@@ -213,7 +214,9 @@ def verified_groups(nodes: DataFrame, texts: DataFrame, likely: DataFrame) -> Da
     member, block by block, so no link between different parts is missed.
     """
     sizes = likely.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
-    members = staged(likely.join(sizes, "component").join(texts, "node"), "likely")
+    # With a bounded list of members, only their texts leave the tasks that read them.
+    grouped = staged(likely.join(sizes, "component"), "grouped")
+    members = staged(texts.join(broadcast_bounded(grouped), "node"), "likely")
     blocks = F.ceil(F.col("n") / F.lit(BLOCK)).cast("int")
     dealt = members.withColumn("deal", F.explode(F.when(blocks > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
     block = F.pmod(F.xxhash64("node", "deal"), blocks)
@@ -263,7 +266,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text"))
     groups = verified_groups(nodes, texts, likely)
     component = classes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
-    shared_ids = F.coalesce("component_id", "doc_id")
+    shared_ids = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (
         sketches.select("doc_id", *same)
         .join(component, same, "left")
