@@ -56,7 +56,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        larger = larger.distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         links = (
             larger.join(least, "a")

@@ -144,7 +144,7 @@ def likely_groups(nodes: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"), F.min("node").alias("least")
     )
     shared = shared.where("n > 1").groupBy("n", "members", "least").agg(F.min("bucket").alias("bucket"))
-    shared = staged(shared, "buckets")
+    shared = broadcast_bounded(staged(shared, "buckets"))
     tasks = F.ceil(F.col("n") / F.lit(BLOCK))
     members = (
         banded.join(shared, "bucket")
@@ -262,6 +262,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .dropDuplicates([*same, "doc_id"])
         .select(F.col("doc_id").alias("node"), "bands", "registers")
     )
+    nodes = staged(nodes, "class-sketches")
     likely = likely_groups(nodes)
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text"))
     groups = verified_groups(nodes, texts, likely)
