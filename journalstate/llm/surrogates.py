@@ -26,6 +26,13 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\w)",
     "name": TITLE + r"\p{Lu}\p{L}+(?:[ -]\p{Lu}\p{L}+)*",
 }
+# All of them in one, each tried only where its first character can stand: secrets
+# also inside a word, the others at the start of one.
+_ANY_OF = lambda *kinds: "|".join(f"(?:{PATTERNS[k]})" for k in kinds)
+ENTITY = (
+    rf"(?=[apst]){PATTERNS['secret']}"
+    rf"|(?<![A-Za-z0-9_])(?:{_ANY_OF('email')}|(?=[AFHMS0-9+(])(?:{_ANY_OF('access_key', 'ip', 'card', 'phone', 'name')}))"
+)
 FEMALE_NAMES = ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nina", "Sara", "Sofia")
 MALE_NAMES = ("Adam", "Daniel", "David", "Felix", "Jonas", "Leon", "Martin", "Oscar", "Paul", "Simon")
 _MOST_DRAWS = 50
@@ -45,9 +52,8 @@ def _kind(shown: Column) -> Column:
 
 def _found(docs: DataFrame) -> DataFrame:
     """``docs`` with ``parts`` (the text between entities) and ``hits`` (lead, kind, gender, shown, entity)."""
-    pattern = "|".join(f"(?:{p})" for p in PATTERNS.values())
-    docs = docs.where(F.col("text").rlike(pattern))
-    docs = docs.withColumn("parts", F.split("text", pattern, -1)).withColumn("shown", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
+    docs = docs.where(F.col("text").rlike(ENTITY))
+    docs = docs.withColumn("parts", F.split("text", ENTITY, -1)).withColumn("shown", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
 
     def hit(whole: Column) -> Column:
         lead = F.regexp_extract(whole, f"^(?:{SECRET_NAME}|{TITLE})", 0)
@@ -134,8 +140,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """
     own = [c for c in docs.columns if c != "n_replaced"]
     docs = docs.select(*own).withColumn("text", F.col("text").cast("string"))
-    pattern = "|".join(f"(?:{p})" for p in PATTERNS.values())
-    clean = docs.where(~F.coalesce(F.col("text").rlike(pattern), F.lit(False))).withColumn("n_replaced", F.lit(0))
+    clean = docs.where(~F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))).withColumn("n_replaced", F.lit(0))
     hits = staged(
         _found(docs.select("text")).select(F.xxhash64("text").alias("print"), F.explode_outer("hits").alias("hit")).select("print", "hit.*").drop("lead", "shown").distinct(),
         "entities",
