@@ -2,7 +2,7 @@
 
 The folder holds the waybill tables as ``<name>.parquet``.  Each function
 reads what it needs with fixed schemas, takes the closure codes and markers
-from ``status_codes``, and returns a DataFrame; the jobs that write tables
+from ``status_codes`` where its result depends on them, and returns a DataFrame; the jobs that write tables
 return the published table read back.
 
 Jobs with a clock take ``as_of``.  When it is not given they use the session
@@ -218,7 +218,7 @@ def copy_populated_families(spark: SparkSession, tables_dir: str) -> DataFrame:
         table_location(tables_dir, "waybills"),
         table_location(tables_dir, "waybill_copies"),
         new_location(spark, "copy"),
-        rules_for(spark, tables_dir),
+        StatusRules(),
     )
 
 
@@ -231,7 +231,7 @@ def copy_resumable(spark: SparkSession, tables_dir: str, run: str | None = None)
         table_location(tables_dir, "waybills"),
         table_location(tables_dir, "waybill_copies"),
         run or new_location(spark, "copy-resumable"),
-        rules_for(spark, tables_dir),
+        StatusRules(),
     )
 
 
@@ -275,25 +275,25 @@ def backfill_daily_refresh(
 
 def populated_family_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The populated copy cells in long form."""
-    return mg.populated_family_rows(_waybills(spark, tables_dir, cpu_heavy=False), rules_for(spark, tables_dir))
+    return mg.populated_family_rows(_waybills(spark, tables_dir, cpu_heavy=False), StatusRules())
 
 
 def family_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Populated cells per copied family."""
-    return mg.family_counts(_waybills(spark, tables_dir, cpu_heavy=False), rules_for(spark, tables_dir))
+    return mg.family_counts(_waybills(spark, tables_dir, cpu_heavy=False), StatusRules())
 
 
 def copy_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a copy would do per family and outcome."""
     return mg.copy_reconciliation(
-        _waybills(spark, tables_dir, cpu_heavy=False), load(spark, tables_dir, "waybill_copies"), rules_for(spark, tables_dir)
+        _waybills(spark, tables_dir, cpu_heavy=False), load(spark, tables_dir, "waybill_copies"), StatusRules()
     )
 
 
 def copy_target_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy rows whose key the source no longer has."""
     return mg.copy_target_orphans(
-        _waybills(spark, tables_dir, cpu_heavy=False), load(spark, tables_dir, "waybill_copies"), rules_for(spark, tables_dir)
+        _waybills(spark, tables_dir, cpu_heavy=False), load(spark, tables_dir, "waybill_copies"), StatusRules()
     )
 
 
@@ -301,7 +301,7 @@ def copy_families_from_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The copy fed by the raw cell export; written to a new location and returned."""
     from journalstate.plans.layout import read_keyed_table, write_keyed_table
 
-    rules = rules_for(spark, tables_dir)
+    rules = StatusRules()
     merged = mg.copy_from_cells(
         load(spark, tables_dir, "waybill_cells"), load(spark, tables_dir, "waybill_copies"), rules
     )
@@ -314,7 +314,7 @@ def apply_cell_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the cell change log into the wide table; written to a new location and returned."""
     from journalstate.plans.layout import read_keyed_table, write_keyed_table
 
-    rules = rules_for(spark, tables_dir)
+    rules = StatusRules()
     cells = load(spark, tables_dir, "waybill_cells")
     aside = cells.where(~cl.is_counted(WAYBILL_FAMILIES, rules) | F.col("qualifier").isNull() | F.col("family").isNull())
     aside.write.mode("errorifexists").parquet(new_location(spark, "cells-set-aside"))
@@ -336,7 +336,7 @@ def closure_code_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def last_entry_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jn.last_entry_times(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return jn.last_entry_times(_waybills(spark, tables_dir), StatusRules())
 
 
 def stale_markers(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -356,37 +356,37 @@ def closure_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def journal_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jn.journal_entries(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return jn.journal_entries(_waybills(spark, tables_dir), StatusRules())
 
 
 def code_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jn.code_frequency(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return jn.code_frequency(_waybills(spark, tables_dir), StatusRules())
 
 
 def top_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jn.top_codes(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return jn.top_codes(_waybills(spark, tables_dir), StatusRules())
 
 
 def daily_entry_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jn.daily_entry_volume(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return jn.daily_entry_volume(_waybills(spark, tables_dir), StatusRules())
 
 
 def late_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jn.late_entries(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return jn.late_entries(_waybills(spark, tables_dir), StatusRules())
 
 
 def lane_transit_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours between stations per (from, to) pair, from consecutive journal scans."""
-    return jn.lane_transit_times(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return jn.lane_transit_times(_waybills(spark, tables_dir), StatusRules())
 
 
 def station_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours shipments stay at each station, from consecutive visits in their journals."""
-    return jn.station_dwell_times(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return jn.station_dwell_times(_waybills(spark, tables_dir), StatusRules())
 
 
 def entry_gap_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jn.entry_gap_stats(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return jn.entry_gap_stats(_waybills(spark, tables_dir), StatusRules())
 
 
 def journal_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,28 +394,28 @@ def journal_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from journalstate.plans.exports import quarantine_journals
 
     quarantined = quarantine_journals(
-        spark, _waybills(spark, tables_dir), new_location(spark, "journal-quarantine"), rules_for(spark, tables_dir)
+        spark, _waybills(spark, tables_dir), new_location(spark, "journal-quarantine"), StatusRules()
     )
     return jn.journal_quality_report(quarantined)
 
 
 def journal_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jn.journal_length_quantiles(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return jn.journal_length_quantiles(_waybills(spark, tables_dir), StatusRules())
 
 
 # Table profiles and key checks -----------------------------------------------------
 
 
 def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pf.missing_value_profile(_waybills(spark, tables_dir, cpu_heavy=False), rules_for(spark, tables_dir))
+    return pf.missing_value_profile(_waybills(spark, tables_dir, cpu_heavy=False), StatusRules())
 
 
 def anchor_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pf.anchor_profile(_waybills(spark, tables_dir, cpu_heavy=False), rules_for(spark, tables_dir))
+    return pf.anchor_profile(_waybills(spark, tables_dir, cpu_heavy=False), StatusRules())
 
 
 def dts_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pf.dts_format_profile(_waybills(spark, tables_dir, cpu_heavy=False), rules_for(spark, tables_dir))
+    return pf.dts_format_profile(_waybills(spark, tables_dir, cpu_heavy=False), StatusRules())
 
 
 def key_range_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,13 +427,13 @@ def validate_waybill_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     from journalstate.plans.exports import split_waybill_keys
 
     _, quarantined = split_waybill_keys(
-        spark, _waybills(spark, tables_dir, cpu_heavy=False), new_location(spark, "key-lanes"), rules_for(spark, tables_dir)
+        spark, _waybills(spark, tables_dir, cpu_heavy=False), new_location(spark, "key-lanes"), StatusRules()
     )
     return quarantined.select("PK", "trimmed", "clash")
 
 
 def lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ks.lookup_keys(_waybills(spark, tables_dir, cpu_heavy=False), load(spark, tables_dir, "audit_keys"), rules_for(spark, tables_dir))
+    return ks.lookup_keys(_waybills(spark, tables_dir, cpu_heavy=False), load(spark, tables_dir, "audit_keys"), StatusRules())
 
 
 def audit_key_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -441,7 +441,7 @@ def audit_key_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
         load(spark, tables_dir, "audit_keys"),
         _waybills(spark, tables_dir, cpu_heavy=False),
         load(spark, tables_dir, "waybill_copies"),
-        rules_for(spark, tables_dir),
+        StatusRules(),
     )
 
 
@@ -457,11 +457,11 @@ def decode_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cells_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cl.cells_to_wide(_cells(spark, tables_dir), rules_for(spark, tables_dir))
+    return cl.cells_to_wide(_cells(spark, tables_dir), StatusRules())
 
 
 def wide_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cl.wide_to_cells(_waybills(spark, tables_dir, cpu_heavy=False), rules_for(spark, tables_dir))
+    return cl.wide_to_cells(_waybills(spark, tables_dir, cpu_heavy=False), StatusRules())
 
 
 def dedupe_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -476,7 +476,7 @@ def quarantine_bad_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected cells with their reason, written beside the clean cells; returns the rejected."""
     from journalstate.plans.exports import split_cells
 
-    _, rejected = split_cells(spark, _cells(spark, tables_dir), new_location(spark, "cell-lanes"), rules_for(spark, tables_dir))
+    _, rejected = split_cells(spark, _cells(spark, tables_dir), new_location(spark, "cell-lanes"), StatusRules())
     return rejected
 
 
@@ -486,7 +486,7 @@ def hot_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rules = rules_for(spark, tables_dir)
+    rules = StatusRules()
     latest = cl.cells_to_wide(_cells(spark, tables_dir), rules)
     return cl.snapshot_diff(_waybills(spark, tables_dir, cpu_heavy=False), latest, rules)
 
@@ -497,7 +497,7 @@ def conflicting_cell_versions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def dls_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return cl.status_change_history(_cells(spark, tables_dir), rules_for(spark, tables_dir), partitions)
+    return cl.status_change_history(_cells(spark, tables_dir), StatusRules(), partitions)
 
 
 def cell_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -525,20 +525,10 @@ def stream_cell_upsert(spark: SparkSession, tables_dir: str, run: str | None = N
     from journalstate.streaming.cells import stream_cells_to_wide
 
     return stream_cells_to_wide(
-        spark, table_location(tables_dir, "waybill_cells"), run or new_location(spark, "stream-wide"), rules_for(spark, tables_dir)
+        spark, table_location(tables_dir, "waybill_cells"), run or new_location(spark, "stream-wide"), StatusRules()
     )
 
 
-def stream_cell_compaction(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
-    """The streamed wide view folded into one keyed table; returns the wide rows of the fold."""
-    from journalstate.streaming.cells import fold_cells_to_wide, stream_cells_to_wide
-
-    run = run or new_location(spark, "stream-fold")
-    rules = rules_for(spark, tables_dir)
-    stream_cells_to_wide(spark, table_location(tables_dir, "waybill_cells"), run, rules)
-    return fold_cells_to_wide(spark, run, rules)
-
-
 def stream_copy_families(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """The copy table kept current from streamed ALK, SRT and SRJ cells."""
     from journalstate.streaming.cells import stream_copy_families as run_copy
@@ -548,7 +538,7 @@ def stream_copy_families(spark: SparkSession, tables_dir: str, run: str | None =
         table_location(tables_dir, "waybill_cells"),
         load(spark, tables_dir, "waybill_copies"),
         run or new_location(spark, "stream-copy"),
-        rules_for(spark, tables_dir),
+        StatusRules(),
     )
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from journalstate.sources.storage import new_location
+
 # Largest side that is ever broadcast: a configuration-sized table or a
 # list of requested keys.  Anything larger joins by shuffle.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -38,6 +40,10 @@ def ordered_lag(
     that bound; the rows themselves are shuffled twice (the range exchange
     and the window's), never joined back.
 
+    A slice is the partition a row landed in, so the sliced rows are written
+    to the work folder once and both branches read the same slices back,
+    however Spark plans or repeats the shuffle.
+
     With ``dedupe``, rows repeating (key, order...) are dropped inside the
     range partitions, which the aggregation reuses without another shuffle;
     which row of a repeat survives is arbitrary unless ``value`` is in
@@ -49,6 +55,9 @@ def ordered_lag(
     if dedupe:
         ranged = ranged.dropDuplicates([key, *order])
     sliced = ranged.withColumn("__slice", F.spark_partition_id())
+    location = new_location(df.sparkSession, "key-slices")
+    sliced.write.parquet(location)
+    sliced = df.sparkSession.read.schema(sliced.schema).parquet(location)
     inside = Window.partitionBy(key, "__slice").orderBy(*order)
     lagged = sliced.withColumn(out, F.lag(value).over(inside)).withColumn(
         "__first", F.row_number().over(inside) == 1

@@ -202,16 +202,17 @@ def daily_entry_volume(waybills: DataFrame, rules: StatusRules) -> DataFrame:
         lambda e: F.struct(F.to_date(en.entry_time(e)).alias("day"), en.entry_code(e, rules).alias("code")),
     )
     kept = F.filter(items, lambda x: x["day"].isNotNull() & x["code"].isNotNull())
-    per_row = waybills.select(kept.alias("items")).select(
-        F.explode(
-            F.transform(
-                F.array_distinct("items"),
-                lambda i: F.struct(i.alias("k"), F.size(F.filter("items", lambda x: x == i)).alias("n")),
-            )
-        ).alias("c")
+    # In order, equal entries of a journal stand together; the first of each run counts the waybill.
+    marked = F.transform(
+        "items",
+        lambda x, i: F.struct(x["day"].alias("day"), x["code"].alias("code"), (~x.eqNullSafe(F.get("items", i - 1))).alias("first")),
     )
-    return per_row.groupBy(F.col("c.k.day").alias("day"), F.col("c.k.code").alias("code")).agg(
-        F.sum("c.n").cast("bigint").alias("entries"), F.count(F.lit(1)).alias("waybills")
+    return (
+        waybills.select(F.array_sort(kept).alias("items"))
+        .select(F.explode_outer(marked).alias("e"))
+        .where("e IS NOT NULL")
+        .groupBy(F.col("e.day").alias("day"), F.col("e.code").alias("code"))
+        .agg(F.count(F.lit(1)).alias("entries"), F.count_if("e.first").alias("waybills"))
     )
 
 
@@ -238,21 +239,20 @@ def _seconds_between(start: Column, end: Column) -> Column:
 def late_entries(waybills: DataFrame, rules: StatusRules) -> DataFrame:
     """Entries whose time is earlier than the latest time written before them.
 
-    The running maximum is built in one left-to-right pass over the time
-    array inside the row.
+    The running maximum is built inside the row by doubling: after k passes
+    every place holds the latest of the 2**k times up to it.
     """
     arrays = _entry_arrays(waybills, rules, rules.key).select(rules.key, "ts")
-    running = F.aggregate(
-        "ts",
-        F.struct(F.array().cast("array<timestamp_ntz>").alias("prior"), F.lit(None).cast("timestamp_ntz").alias("mx")),
-        lambda acc, t: F.struct(
-            F.concat(acc["prior"], F.array(acc["mx"])).alias("prior"),
-            F.greatest(acc["mx"], t).alias("mx"),
-        ),
-    )["prior"]
-    flagged = F.arrays_zip(F.col("ts").alias("entry_time"), running.alias("prior_max"))
+    passes = F.sequence(F.lit(0), F.length(F.bin(F.size("ts"))))
+    latest = F.aggregate(
+        passes,
+        F.col("ts"),
+        lambda m, k: F.transform(m, lambda t, i: F.greatest(t, F.get(m, i - F.pow(F.lit(2), k).cast("int")))),
+    )
+    running = arrays.select(rules.key, "ts", latest.alias("latest"))
+    flagged = F.transform("ts", lambda t, i: F.struct(t.alias("entry_time"), F.get("latest", i - 1).alias("prior_max")))
     return (
-        arrays.select(rules.key, F.posexplode(flagged).alias("pos", "e"))
+        running.select(rules.key, F.posexplode_outer(flagged).alias("pos", "e"))
         .where(F.col("e.entry_time") < F.col("e.prior_max"))
         .select(
             rules.key,

@@ -76,26 +76,19 @@ def dts_format_profile(waybills: DataFrame, rules: StatusRules) -> DataFrame:
     )
 
 
-def key_checks(waybills: DataFrame, rules: StatusRules) -> DataFrame:
-    """Every row with ``malformed``, ``trimmed`` and ``clash`` flags.
+def malformed_keys(waybills: DataFrame, rules: StatusRules) -> DataFrame:
+    """Rows whose key isn't eleven digits, with ``trimmed`` and ``clash``.
 
     A malformed key clashes when its trimmed form equals another row's key.
-    Only the malformed keys' trimmed forms are looked up, with a semi join
-    against all keys.
+    Only the malformed rows take part in the joins; of the others, only keys
+    are read.
     """
     key = F.col(rules.key)
-    flagged = waybills.withColumn("__malformed", ~is_eleven_digit_key(key)).withColumn("__trimmed", trim_blanks(key))
-    wanted = flagged.where("__malformed").select(F.col("__trimmed").alias("__probe"), F.col(rules.key).alias("__self"))
-    keys = waybills.select(F.col(rules.key).alias("__probe"))
-    clashing = wanted.join(keys, "__probe", "left_semi").where(F.col("__probe") != F.col("__self")).select(
-        F.col("__self").alias(rules.key), F.lit(True).alias("__clash")
-    )
-    return flagged.join(clashing, rules.key, "left").select(
-        *waybills.columns,
-        F.col("__malformed").alias("malformed"),
-        F.col("__trimmed").alias("trimmed"),
-        F.when(F.col("__malformed"), F.coalesce(F.col("__clash"), F.lit(False))).alias("clash"),
-    )
+    bad = waybills.where(~is_eleven_digit_key(key)).withColumn("trimmed", trim_blanks(key))
+    wanted = bad.where(F.col("trimmed") != key).select("trimmed").distinct()
+    held = wanted.join(waybills.select(key.alias("trimmed")), "trimmed", "left_semi").withColumn("__held", F.lit(True))
+    clash = F.coalesce(F.col("__held") & (F.col("trimmed") != key), F.lit(False))
+    return bad.join(held, "trimmed", "left").select(*waybills.columns, "trimmed", clash.alias("clash"))
 
 
 def key_range_bounds(keys: DataFrame, key: str, ranges: int = 5, slices: int = 256) -> DataFrame:

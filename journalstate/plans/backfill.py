@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from journalstate.functions.clock import resolve_clock
 from journalstate.operators.merge import apply_cell_changes
 from journalstate.operators.status import refresh_rows
-from journalstate.plans.layout import write_keyed_table
+from journalstate.plans.layout import with_key_ranges, write_keyed_table
 from journalstate.rules import StatusRules
 from journalstate.sources.storage import attempt_location, read_or_record_manifest, read_progress, record_progress
 from journalstate.sources.tables import CELL_SCHEMA, WAYBILL_SCHEMA, read_table
@@ -69,7 +69,8 @@ def backfill_daily_refresh(
             merged = apply_cell_changes(state, all_cells.where(in_day), rules)
             clock = resolve_clock(dt.datetime.combine(day, REFRESH_TIME))
             path = attempt_location(run, unit)
-            write_keyed_table(refresh_rows(merged.select(*columns), rules, clock), path, rules.key, ranges)
+            laid = with_key_ranges(merged.select(*columns), rules.key, ranges)
+            write_keyed_table(refresh_rows(laid, rules, clock), path, rules.key, already_ranged=True)
             record_progress(spark, run, unit, {"path": path})
             state = read_table(spark, path, WAYBILL_SCHEMA)
             processed += 1

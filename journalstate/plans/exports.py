@@ -11,9 +11,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from journalstate.functions.clock import Clock
+from journalstate.functions.values import is_eleven_digit_key
 from journalstate.operators.cells import classify_cells
 from journalstate.operators.journal import journal_issues
-from journalstate.operators.profiles import key_checks
+from journalstate.operators.profiles import malformed_keys
 from journalstate.operators.status import changed_status_rows, invalid_stored_status, status_cells
 from journalstate.rules import StatusRules
 
@@ -65,16 +66,12 @@ def write_changed_status(
 
 
 def split_waybill_keys(spark: SparkSession, waybills: DataFrame, location: str, rules: StatusRules):
-    """Write well-formed rows to the clean lane and malformed ones (with trimmed
-    key and clash flag) to the quarantine lane.  Returns (clean, quarantined)."""
-    checked = key_checks(waybills, rules).withColumn(
-        LANE, F.when(F.col("malformed"), F.lit(QUARANTINE)).otherwise(F.lit(CLEAN))
-    )
-    checked.drop("malformed").write.mode("errorifexists").partitionBy(LANE).parquet(location)
-    schema = checked.drop("malformed", LANE).schema
-    clean = _read_lane(spark, location, CLEAN, schema).select(*waybills.columns)
-    quarantined = _read_lane(spark, location, QUARANTINE, schema)
-    return clean, quarantined
+    """Write well-formed rows unchanged to the clean lane and malformed ones (with
+    trimmed key and clash flag) to the quarantine lane.  Returns (clean, quarantined)."""
+    lanes = {CLEAN: waybills.where(is_eleven_digit_key(F.col(rules.key))), QUARANTINE: malformed_keys(waybills, rules)}
+    for lane, rows in lanes.items():
+        rows.write.mode("errorifexists").parquet(f"{location}/{LANE}={lane}")
+    return tuple(_read_lane(spark, location, lane, rows.schema) for lane, rows in lanes.items())
 
 
 def split_cells(spark: SparkSession, cells: DataFrame, location: str, rules: StatusRules):

@@ -1,8 +1,8 @@
 """The refresh job: rewrite status and status time on every row.
 
 ``refresh_table`` is one plan: a scan with an explicit all-string schema,
-one projection that computes both values from the same snapshot and clock,
-one range shuffle for the key-range layout, and one write to a new folder.
+one range shuffle for the key-range layout, one projection that computes both
+values from the same snapshot and clock, and one write to a new folder.
 
 ``refresh_table_resumable`` splits the same work into key ranges that are
 written and recorded one by one, so a stopped run resumes where it stopped
@@ -15,11 +15,11 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from journalstate.functions.clock import Clock, resolve_clock
-from journalstate.operators.profiles import key_range_bounds
+from journalstate.functions.clock import resolve_clock
 from journalstate.operators.status import refresh_rows
-from journalstate.plans.layout import partitions_per_range, read_keyed_table, reject_bad_keys, write_keyed_table
+from journalstate.plans.layout import RANGE_COLUMN, read_keyed_table, with_key_ranges, write_keyed_table
 from journalstate.rules import StatusRules
 from journalstate.sources.storage import (
     assert_new_location,
@@ -43,21 +43,12 @@ def refresh_table(
     assert_new_location(output, [source])
     clock = resolve_clock(as_of)
     table = read_table(spark, source, WAYBILL_SCHEMA)
-    write_keyed_table(refresh_rows(table, rules, clock), output, rules.key, ranges)
+    # Laid out first: finding the ranges samples the rows, which would derive each status twice.
+    laid = with_key_ranges(table, rules.key, ranges)
+    write_keyed_table(refresh_rows(laid, rules, clock), output, rules.key, already_ranged=True)
     return read_keyed_table(spark, output, table.columns)
 
 
-def _range_filter(key: str, lo: str | None, hi: str | None):
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col(key) >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col(key) < F.lit(hi))
-    if lo is None:
-        cond = cond | F.col(key).isNull()
-    return cond
-
-
 def refresh_table_resumable(
     spark: SparkSession,
     source: str,
@@ -69,43 +60,41 @@ def refresh_table_resumable(
 ) -> DataFrame | None:
     """Refresh ``source`` range by range under the run folder ``run``.
 
-    The first start records the clock and the split keys; a restart reads
-    them back, skips the ranges already committed and writes the rest.
-    ``max_units`` bounds how many ranges this call writes (None: all); the
-    published table is returned once complete, otherwise None.
+    The first start records the clock and lays the raw rows out by key range,
+    so the source is shuffled once whatever its order.  Each range is then
+    derived from its own files and committed; a restart skips the ranges
+    already committed.  ``max_units`` bounds how many ranges this call writes
+    (None: all); the published table is returned once complete, otherwise None.
     """
     assert_new_location(run, [source])
     table = read_table(spark, source, WAYBILL_SCHEMA)
     done = read_progress(spark, run)
-    if "manifest" not in done:
-        bounds = [r["split_key"] for r in key_range_bounds(table, rules.key, ranges).collect()]
-        clock = resolve_clock(as_of)
-        manifest = {"source": source, "as_of": clock.as_of.isoformat(sep=" "), "bounds": bounds, "ranges": ranges}
-    else:
-        manifest = json.loads(done["manifest"])
-    manifest = read_or_record_manifest(spark, run, manifest, done)
-    if as_of is not None and resolve_clock(as_of).as_of.isoformat(sep=" ") != manifest["as_of"]:
+    started = json.loads(done["manifest"])["as_of"] if "manifest" in done else None
+    clock = resolve_clock(as_of if as_of is not None or started is None else started)
+    manifest = {"source": source, "as_of": clock.as_of.isoformat(sep=" "), "ranges": ranges}
+    if read_or_record_manifest(spark, run, manifest, done)["as_of"] != manifest["as_of"]:
         raise ValueError("a restarted refresh must keep the clock of its first start")
-    clock = Clock(resolve_clock(manifest["as_of"]).as_of)
-    bounds = manifest["bounds"]
-    edges = [None, *bounds, None]
+    if "laid-out" not in done:
+        path = attempt_location(run, "laid-out")
+        write_keyed_table(table, path, rules.key, ranges)
+        record_progress(spark, run, "laid-out", {"path": path})
+        done["laid-out"] = json.dumps({"path": path})
+    schema = StructType([*table.schema.fields, StructField(RANGE_COLUMN, IntegerType())])
+    laid = spark.read.schema(schema).parquet(json.loads(done["laid-out"])["path"])
     written = 0
-    for i in range(1, len(edges)):
+    for i in range(1, ranges + 1):
         unit = f"range-{i}"
         if unit in done:
             continue
         if max_units is not None and written >= max_units:
             return None
-        part = table.where(_range_filter(rules.key, edges[i - 1], edges[i]))
-        refreshed = refresh_rows(part, rules, clock)
-        laid = refreshed.repartitionByRange(partitions_per_range(refreshed, ranges), rules.key)
-        laid = reject_bad_keys(laid, rules.key).sortWithinPartitions(rules.key)
+        part = laid.where(F.col(RANGE_COLUMN) == i).drop(RANGE_COLUMN)
         path = attempt_location(run, unit)
-        laid.write.mode("errorifexists").parquet(path)
+        refresh_rows(part, rules, clock).sortWithinPartitions(rules.key).write.mode("errorifexists").parquet(path)
         record_progress(spark, run, unit, {"path": path})
         done[unit] = json.dumps({"path": path})
         written += 1
     if "published" not in done:
-        record_progress(spark, run, "published", {"ranges": len(edges) - 1})
-    paths = [json.loads(done[f"range-{i}"])["path"] for i in range(1, len(edges))]
+        record_progress(spark, run, "published", {"ranges": ranges})
+    paths = [json.loads(done[f"range-{i}"])["path"] for i in range(1, ranges + 1)]
     return spark.read.schema(WAYBILL_SCHEMA).parquet(*paths).select(*table.columns)

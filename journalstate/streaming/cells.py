@@ -35,9 +35,13 @@ from journalstate.operators.merge import BASE, CHANGE, merge_versions
 from journalstate.operators.status import derive_both, status_counts
 from journalstate.plans.layout import write_keyed_table
 from journalstate.rules import COPY_FAMILIES, WAYBILL_FAMILIES, StatusRules
-from journalstate.sources.storage import attempt_location, read_progress, record_progress
+from journalstate.sources.storage import attempt_location, read_or_record_manifest, read_progress, record_progress
 from journalstate.sources.tables import CELL_SCHEMA
 
+# Batches after which the change log is folded into one table, so that a batch
+# never reads more than this many earlier ones.
+FOLD_EVERY = 20
+
 
 def cell_stream(spark: SparkSession, location: str, files_per_trigger: int | None = None) -> DataFrame:
     """The raw cell export read as a stream of files.
@@ -110,6 +114,10 @@ class ChangeLog:
         record_progress(self.spark, self.run, f"batch-{batch_id}", {"path": path})
         self._done[f"batch-{batch_id}"] = json.dumps({"path": path})
 
+    def read_batch(self, batch_id: int, schema) -> DataFrame:
+        """One recorded batch."""
+        return self.spark.read.schema(schema).parquet(json.loads(self._done[f"batch-{batch_id}"])["path"])
+
     def read(self, schema, before: int | None = None) -> DataFrame:
         """The recorded batches after the newest fold, or only those with an id below ``before``."""
         fold = self.folded()
@@ -141,7 +149,7 @@ class ChangeLog:
         that arrives after the fold still loses to a newer folded one.  The
         fold is recorded with the last batch it holds; folding again with no
         new batch returns the existing fold.  Run it while no stream writes
-        to the log.
+        to the log, or from the stream's own batch handler.
         """
         through = max(self._batch_ids(), default=-1)
         fold = self.folded()
@@ -173,17 +181,17 @@ def run_to_end(cells: DataFrame, run: str, handler) -> None:
     query.awaitTermination()
 
 
-def stream_cells_to_wide(spark: SparkSession, cells_location: str, run: str, rules: StatusRules, files_per_trigger: int = 1) -> DataFrame:
-    """Run the stream and return the wide view of the newest live cell per family.
+def stream_cells_to_wide(spark: SparkSession, cells_location: str, run: str, rules: StatusRules, files_per_trigger: int | None = None) -> DataFrame:
+    """Run the stream into the wide table of the newest live cell per family; return that table.
 
-    Every decoded key gets a row, NULL for families without a live cell.
+    Every decoded key gets a row, NULL for families without a live cell.  The
+    run's batches are folded into one keyed table, which the next run continues.
     """
     families = WAYBILL_FAMILIES
     stream = cell_stream(spark, cells_location, files_per_trigger)
-    schema = newest_cells(stream, families, rules, counted_only=False).schema
     log = ChangeLog(spark, run)
     run_to_end(stream, run, lambda df, batch_id: log.append(batch_id, newest_cells(df, families, rules, counted_only=False)))
-    return merge_versions(log.base_versions(schema, None), log.read(schema), families, rules, unique_changes=False)
+    return fold_cells_to_wide(spark, run, rules)
 
 
 def fold_cells_to_wide(spark: SparkSession, run: str, rules: StatusRules) -> DataFrame:
@@ -198,7 +206,11 @@ def fold_cells_to_wide(spark: SparkSession, run: str, rules: StatusRules) -> Dat
     folded = ChangeLog(spark, run).fold(None, schema, families, rules)
     if folded is None:
         folded = spark.createDataFrame([], schema)
-    return folded.select(rules.key, *[F.col(f)["value"].alias(f) for f in families])
+    return _values(folded, families, rules)
+
+
+def _values(versions: DataFrame, families, rules: StatusRules) -> DataFrame:
+    return versions.select(rules.key, *[F.col(f)["value"].alias(f) for f in families])
 
 
 def _newest_populated(cells: DataFrame, families, rules: StatusRules) -> DataFrame:
@@ -207,9 +219,9 @@ def _newest_populated(cells: DataFrame, families, rules: StatusRules) -> DataFra
 
 
 def stream_copy_families(
-    spark: SparkSession, cells_location: str, target: DataFrame, run: str, rules: StatusRules, files_per_trigger: int = 1
+    spark: SparkSession, cells_location: str, target: DataFrame, run: str, rules: StatusRules, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run the stream of copy cells into the copy table; return the current copy table.
+    """Run the stream of copy cells into the copy table; write and return the merged copy table.
 
     Each family takes the newest populated live cell that has arrived, else
     the target's starting value.
@@ -219,8 +231,8 @@ def stream_copy_families(
     schema = _newest_populated(stream, families, rules).schema
     log = ChangeLog(spark, run)
     run_to_end(stream, run, lambda df, batch_id: log.append(batch_id, _newest_populated(df, families, rules)))
-    base = log.base_versions(schema, row_versions(target.select(rules.key, *families), families, rules, source=BASE))
-    return merge_versions(base, log.read(schema), families, rules, unique_changes=False)
+    start = row_versions(target.select(rules.key, *families), families, rules, source=BASE)
+    return _values(log.fold(start, schema, families, rules), families, rules)
 
 
 def _current_rows(base: DataFrame, changes: DataFrame, touched, rules: StatusRules) -> DataFrame:
@@ -233,6 +245,13 @@ def _current_rows(base: DataFrame, changes: DataFrame, touched, rules: StatusRul
     return merge_versions(touched(base), touched(changes), WAYBILL_FAMILIES, rules, unique_changes=False)
 
 
+def _keep_clock(spark: SparkSession, run: str, clock: Clock) -> None:
+    """Record the run's clock at its first start and refuse another one later."""
+    as_of = clock.as_of.isoformat(sep=" ")
+    if read_or_record_manifest(spark, run, {"as_of": as_of})["as_of"] != as_of:
+        raise ValueError("a restarted stream must keep the clock of its first start")
+
+
 def _refuse_folded(log: ChangeLog, batch_id: int) -> None:
     """A batch being handled again must not already sit inside a fold.
 
@@ -251,7 +270,7 @@ def stream_status_counts(
     run: str,
     rules: StatusRules,
     clock: Clock,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the stream and return per-status counts of the merged table.
 
@@ -262,6 +281,7 @@ def stream_status_counts(
     batch replayed after a stop computes the same delta.
     """
     families = WAYBILL_FAMILIES
+    _keep_clock(spark, run, clock)
     stream = cell_stream(spark, cells_location, files_per_trigger)
     schema = newest_cells(stream, families, rules, counted_only=True).schema
     changes_log = ChangeLog(spark, f"{run}/changes")
@@ -272,7 +292,8 @@ def stream_status_counts(
         if deltas_log.is_recorded(batch_id):
             return
         _refuse_folded(changes_log, batch_id)
-        batch = newest_cells(cells, families, rules, counted_only=True)
+        changes_log.append(batch_id, newest_cells(cells, families, rules, counted_only=True))
+        batch = changes_log.read_batch(batch_id, schema)
         base = changes_log.base_versions(schema, start_versions)
         earlier = changes_log.read(schema, before=batch_id)
         touched = key_filter(batch, rules)
@@ -281,8 +302,9 @@ def stream_status_counts(
         minus = derive_both(before, rules, clock).select(F.col("new_DLS").alias(rules.status), F.lit(-1).alias("d"))
         plus = derive_both(after, rules, clock).select(F.col("new_DLS").alias(rules.status), F.lit(1).alias("d"))
         delta = minus.unionByName(plus).groupBy(rules.status).agg(F.sum("d").cast("bigint").alias("waybills"))
-        changes_log.append(batch_id, batch)
         deltas_log.append(batch_id, delta)
+        if (batch_id + 1) % FOLD_EVERY == 0:
+            changes_log.fold(start_versions, schema, families, rules)
 
     run_to_end(stream, run, handle)
     start = status_counts(waybills, rules, clock)
@@ -302,7 +324,7 @@ def stream_refresh_touched_keys(
     run: str,
     rules: StatusRules,
     clock: Clock,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the stream; each batch refreshes the keys it touched against their merged row.
 
@@ -311,6 +333,7 @@ def stream_refresh_touched_keys(
     of every touched key, the family updates that the batches wrote.
     """
     families = WAYBILL_FAMILIES
+    _keep_clock(spark, run, clock)
     stream = cell_stream(spark, cells_location, files_per_trigger)
     schema = newest_cells(stream, families, rules, counted_only=True).schema
     changes_log = ChangeLog(spark, f"{run}/changes")
@@ -321,7 +344,8 @@ def stream_refresh_touched_keys(
         if updates_log.is_recorded(batch_id):
             return
         _refuse_folded(changes_log, batch_id)
-        batch = newest_cells(cells, families, rules, counted_only=True)
+        changes_log.append(batch_id, newest_cells(cells, families, rules, counted_only=True))
+        batch = changes_log.read_batch(batch_id, schema)
         base = changes_log.base_versions(schema, start_versions)
         earlier = changes_log.read(schema, before=batch_id)
         merged = _current_rows(base, earlier.unionByName(batch), key_filter(batch, rules), rules)
@@ -331,8 +355,9 @@ def stream_refresh_touched_keys(
             F.col("new_DTS").alias(rules.status_time),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        changes_log.append(batch_id, batch)
         updates_log.append(batch_id, refreshed)
+        if (batch_id + 1) % FOLD_EVERY == 0:
+            changes_log.fold(start_versions, schema, families, rules)
 
     run_to_end(stream, run, handle)
     schema = "PK string, DLS string, DTS string, batch_id bigint"
