@@ -16,9 +16,11 @@ from journalstate.llm.components import staged
 SECRET_NAME = r"""(?:password|passwd|secret|token|api_key|apikey) {0,2}[=:] {0,2}["']?"""
 FEMALE_TITLE = r"\b(?:Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora)\.? "
 TITLE = r"\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Mme|Monsieur|Madame|Sr|Sra|Señor|Señora)\.? "
+# A secret that is masked already, one sign repeated, is none.
+_MASK = r"""(?<mask>[^\p{L}\p{N}\s])\k<mask>{3,}+[.)\]}>]*+(?![^\s"'=:,;])"""
 # What counts as an entity; where two fit, the first one does.
 PATTERNS = {
-    "secret": rf"""{SECRET_NAME}[^\s"'=:,;]{{6,}}""",
+    "secret": rf"""{SECRET_NAME}(?!{_MASK})[^\s"'=:,;]{{6,}}""",
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
@@ -35,7 +37,8 @@ ENTITY = (
 )
 FEMALE_NAMES = ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nina", "Sara", "Sofia")
 MALE_NAMES = ("Adam", "Daniel", "David", "Felix", "Jonas", "Leon", "Martin", "Oscar", "Paul", "Simon")
-_MOST_DRAWS = 50
+# Draws that keep an entity's length; each further one adds a character.
+SAME_LENGTH_DRAWS = 4
 
 
 def _kind(shown: Column) -> Column:
@@ -68,12 +71,18 @@ def _found(docs: DataFrame) -> DataFrame:
 
 
 def _with_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """A surrogate for each entity and draw: the same length and the same kinds of characters."""
+    """A surrogate for each entity and draw: the same kinds of characters, and the same length in the first draws."""
     # One byte of the keyed hash for each character.
     byte = lambda i: f"cast(conv(substr(bytes, 1 + 2 * pmod({i}, 60), 2), 16, 10) AS INT)"
     one_of = lambda signs, i="i": f"substr('{signs}', 1 + pmod({byte(i)}, {len(signs)}), 1)"
-    # Letters stay in their script and case; in names, vowels stay vowels.
-    spelled = f"""array_join(transform(filter(split(entity, ''), c -> c <> ''), (c, i) -> CASE
+    more = f"greatest(0, draw - {SAME_LENGTH_DRAWS - 1})"
+    form = f"""CASE kind
+        WHEN 'email' THEN concat(regexp_extract(entity, '^[^@]+', 0), repeat('a', {more}))
+        WHEN 'name' THEN concat(entity, left(repeat('na', {more}), {more}))
+        ELSE concat(entity, repeat('0', {more})) END"""
+    # Letters stay in their case, and in their script if it is listed; in names, vowels
+    # stay vowels.  Signs stay, unless a secret has nothing else.
+    spelled = f"""array_join(transform(filter(split(form, ''), c -> c <> ''), (c, i) -> CASE
         WHEN c RLIKE '[0-9]' THEN {one_of("0123456789")}
         WHEN hexadecimal AND c RLIKE '[a-f]' THEN {one_of("abcdef")}
         WHEN kind = 'name' AND c RLIKE '[aeiou]' THEN {one_of("aeiou")}
@@ -84,25 +93,30 @@ def _with_surrogates(entities: DataFrame, key: str) -> DataFrame:
         WHEN c RLIKE '[А-Я]' THEN {one_of("АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ")}
         WHEN c RLIKE '[α-ω]' THEN {one_of("αβγδεζηθικλμνξοπρστυφχψω")}
         WHEN c RLIKE '[Α-Ω]' THEN {one_of("ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ")}
-        ELSE c END), '')"""
+        WHEN signs THEN {one_of("!#$%&*+-?@^_~")}
+        WHEN c RLIKE '[ -~]' THEN c
+        WHEN c <> lower(c) THEN {one_of("ABCDEFGHIJKLMNOPQRSTUVWXYZ")}
+        ELSE {one_of("abcdefghijklmnopqrstuvwxyz")} END), '')"""
     # A card's last digit makes valid the sum in which every second digit counts double.
-    payload = "concat(left(entity, 1), substr(spelled, 2, length(entity) - 2))"
+    payload = "concat(left(entity, 1), substr(spelled, 2, length(spelled) - 2))"
     doubled = "cast(substr(payload, length(payload) - i, 1) AS INT) * (2 - i % 2)"
     digits = f"transform(sequence(0, length(payload) - 1), i -> {doubled})"
     check = f"pmod(-aggregate({digits}, 0L, (s, d) -> s + d div 10 + d % 10), 10)"
     given = lambda names: f"element_at(array{names}, 1 + pmod({byte(59)}, {len(names)}))"
     surrogate = f"""CASE kind
-        WHEN 'email' THEN concat(regexp_extract(spelled, '^[^@]+', 0), '@m', {byte(58)}, '.example.', regexp_extract(entity, '[^.]+$', 0))
+        WHEN 'email' THEN concat(spelled, '@m', {byte(58)}, '.example.', regexp_extract(entity, '[^.]+$', 0))
         WHEN 'access_key' THEN concat(left(entity, 4), substr(spelled, 5))
-        WHEN 'ip' THEN array_join(transform(sequence(1, 4), i -> 1 + pmod({byte("i")}, 254)), '.')
+        WHEN 'ip' THEN array_join(transform(sequence(1, 4), i -> 1 + pmod({byte("i")}, 254)), '.') || if({more} > 0, concat(':', substr(spelled, length(entity) + 1)), '')
         WHEN 'card' THEN concat(payload, {check})
-        WHEN 'phone' THEN concat('2', substr(spelled, 2))
+        WHEN 'phone' THEN if(draw = 0, concat('2', substr(spelled, 2)), spelled)
         WHEN 'name' THEN CASE WHEN entity LIKE '% %'
             THEN concat(if(gender = 'f', {given(FEMALE_NAMES)}, {given(MALE_NAMES)}), substr(spelled, instr(entity, ' '))) ELSE spelled END
         ELSE spelled END"""
     return (
         entities.withColumn("bytes", F.sha2(F.concat_ws("|", F.lit(key), "kind", "gender", "entity", F.col("draw").cast("string")), 512))
         .withColumn("hexadecimal", F.col("entity").rlike("^[0-9a-f]+$"))
+        .withColumn("signs", (F.col("kind") == "secret") & ~F.col("entity").rlike(r"[^ -/:-@\[-`{-~]"))
+        .withColumn("form", F.expr(form))
         .withColumn("spelled", F.expr(spelled))
         .withColumn("payload", F.expr(payload))
         .withColumn("surrogate", F.expr(surrogate))
@@ -111,9 +125,12 @@ def _with_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """(kind, gender, entity, surrogate): no two entities share one, and none is itself an entity."""
+    """(kind, gender, entity, surrogate): no two entities share one, and none is itself an entity.
+
+    Every entity gets one: where a format has too few, surrogates grow longer.
+    """
     entities = entities.select("kind", "gender", "entity").distinct().withColumn("draw", F.lit(0))
-    for _ in range(_MOST_DRAWS):
+    while True:
         drawn = staged(_with_surrogates(entities, key), "surrogates")
         first = F.min(F.struct("entity", "gender"))
         shared = drawn.groupBy("kind", "surrogate").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -124,7 +141,6 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         if clash.where("again").isEmpty():
             return drawn.drop("draw")
         entities = clash.select("kind", "gender", "entity", (F.col("draw") + F.col("again").cast("int")).alias("draw"))
-    raise ValueError("a kind of entity has fewer possible surrogates than entities")
 
 
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
@@ -133,7 +149,8 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     The same ``key`` gives the same surrogates.  Finds e-mail addresses,
     secrets named as such, access keys, IP addresses, card and phone numbers,
     and names after a title, whose surrogates match the title's gender.
-    Numbers that differ only in their layout are one entity.
+    Numbers that differ only in their layout are one entity.  Secrets that are
+    masked already (``********``) stay.
 
     Null and empty texts stay as they are; repeated rows are changed alike; an
     empty table gives an empty result.
@@ -154,7 +171,8 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
             CASE WHEN substr(h.shown, j, 1) RLIKE '[0-9]' AND length(regexp_replace(substr(h.shown, j), '[^0-9]', '')) <= length(h.entity)
             THEN substr(__known[concat_ws('|', h.kind, h.gender, h.entity)],
                 1 + length(h.entity) - length(regexp_replace(substr(h.shown, j), '[^0-9]', '')), 1)
-            ELSE substr(h.shown, j, 1) END), '') ELSE __known[concat_ws('|', h.kind, h.gender, h.entity)] END))"""
+            ELSE substr(h.shown, j, 1) END), '')
+            || substr(__known[concat_ws('|', h.kind, h.gender, h.entity)], 1 + length(h.entity)) ELSE __known[concat_ws('|', h.kind, h.gender, h.entity)] END))"""
     )
     changed = (
         _found(docs)
