@@ -12,8 +12,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from journalstate.llm.components import staged
 
-# What introduces a secret and a name; it stays.
-SECRET_NAME = r"""(?:password|passwd|secret|token|api_key|apikey) {0,2}[=:] {0,2}["']?"""
+# What introduces a secret and a name; it stays.  Further parts may follow in the
+# name of a secret, as in ``secret_access_key`` and ``tokenValue``.
+SECRET_NAME = (
+    r"""(?i:password|passwd|secret|token|api[_-]?key)(?:[_-][A-Za-z0-9]++|[A-Z][a-z0-9]++)*+"""
+    r"""["']? {0,2}[=:] {0,2}["']?"""
+)
 FEMALE_TITLE = r"\b(?:Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora)\.? "
 TITLE = r"\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Mme|Monsieur|Madame|Sr|Sra|Señor|Señora)\.? "
 # A secret that is masked already, one sign repeated, is none.
@@ -32,7 +36,7 @@ PATTERNS = {
 # also inside a word, the others at the start of one.
 _ANY_OF = lambda *kinds: "|".join(f"(?:{PATTERNS[k]})" for k in kinds)
 ENTITY = (
-    rf"(?=[apst]){PATTERNS['secret']}"
+    rf"(?=[apstAPST]){PATTERNS['secret']}"
     rf"|(?<![A-Za-z0-9_])(?:{_ANY_OF('email')}|(?=[AFHMS0-9+(])(?:{_ANY_OF('access_key', 'ip', 'card', 'phone', 'name')}))"
 )
 FEMALE_NAMES = ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nina", "Sara", "Sofia")
