@@ -9,7 +9,7 @@ variables too, and what remains is the line's template.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from journalstate.llm.components import staged
 from journalstate.operators.common import broadcast_bounded
@@ -22,6 +22,8 @@ LEAST_WORDS = 3
 # to be constant, and share of constant words that a template needs.
 LEAST_SHARE = 0.25
 LEAST_CONSTANT = 0.6
+# What can be constant: a word with a letter and without a number.
+_WORD = r"^[^#\p{L}]*+\p{L}[^#]*+$"
 
 
 def _lines(docs: DataFrame, *fields: str) -> DataFrame:
@@ -29,15 +31,30 @@ def _lines(docs: DataFrame, *fields: str) -> DataFrame:
 
     Fields: mark (hash of the line), line (hash with numbers as variables),
     leaf (hash of its number of words and first words), n_words, words.
+
+    Lines made mostly of numbers, such as the rows of a table, differ by them:
+    their ``line`` is the hash of the text itself, and each is its own leaf.
     """
-    masked = F.transform(F.split("text", "\n"), lambda line: F.struct(F.xxhash64(line).alias("mark"), F.trim(F.regexp_replace(line, "[0-9]+", "#")).alias("masked")))
-    parsed = F.transform(masked, lambda x: F.struct(x["mark"].alias("mark"), F.xxhash64(x["masked"]).alias("line"), F.split(x["masked"], " ").alias("words")))
+    masked = F.transform(
+        F.split("text", "\n"),
+        lambda line: F.struct(F.xxhash64(line).alias("mark"), F.trim(line).alias("plain"), F.trim(F.regexp_replace(line, "[0-9]+", "#")).alias("masked")),
+    )
+    split = F.transform(masked, lambda x: F.struct(x["mark"], x["plain"], x["masked"], F.split(x["masked"], " ").alias("words")))
+
+    def numeric(x: Column) -> Column:
+        constant = F.size(F.filter(x["words"], lambda word: word.rlike(_WORD)))
+        return F.when(x["plain"] != x["masked"], constant < LEAST_CONSTANT * F.size(x["words"])).otherwise(False)
+
+    parsed = F.transform(
+        F.transform(split, lambda x: F.struct(x["mark"], x["plain"], x["masked"], x["words"], numeric(x).alias("numeric"))),
+        lambda x: F.struct(x["mark"], F.xxhash64(F.when(x["numeric"], x["plain"]).otherwise(x["masked"])).alias("line"), x["words"], x["numeric"]),
+    )
     of = {
         "mark": lambda x: x["mark"],
         "line": lambda x: x["line"],
         "words": lambda x: x["words"],
         "n_words": lambda x: F.size(x["words"]),
-        "leaf": lambda x: F.xxhash64(F.size(x["words"]), F.slice(x["words"], 1, DEPTH)),
+        "leaf": lambda x: F.when(x["numeric"], x["line"]).otherwise(F.xxhash64(F.size(x["words"]), F.slice(x["words"], 1, DEPTH))),
     }
     rows = F.transform(parsed, lambda x: F.struct(*[of[f](x).alias(f) for f in fields]))
     # An outer generator, since for a plain one Catalyst adds a filter that parses every text again.
@@ -53,7 +70,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A null text stays null and an empty one empty.  Rows without a doc_id are
     kept as they are.  Rows repeating a doc_id are one document: lines they
-    share don't count as recurring.  Lines under three words stay.
+    share don't count as recurring.  Lines under three words stay.  Lines made
+    mostly of numbers recur only when their whole text does.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
     lines = staged(_lines(texts, "mark", "line", "leaf", "n_words"), "lines")
@@ -72,7 +90,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     words = staged(words, "line-words")
     shared = words.groupBy("leaf", "at", "word").agg(F.count("*").alias("n"), F.max("kinds").alias("kinds"))
-    shared = shared.where((F.col("n") > 1) & (F.col("n") >= LEAST_SHARE * F.col("kinds")) & (F.col("word") != "#"))
+    shared = shared.where((F.col("n") > 1) & (F.col("n") >= LEAST_SHARE * F.col("kinds")) & F.col("word").rlike(_WORD))
     constant = words.join(shared.select("leaf", "at", "word", F.lit(True).alias("constant")), ["leaf", "at", "word"], "left")
     templates = (
         constant.groupBy("leaf", "line")
