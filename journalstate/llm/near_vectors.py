@@ -25,8 +25,8 @@ BLOCK = 1024
 # vectors whose links are searched in full to set the number of visits.
 CODEBOOK_SAMPLE = 16_384
 PROBE_SAMPLE = 512
+# Share of its links that a probe finds on average.
 TARGET_RECALL = 0.999
-MOST_VISITS = 1024
 
 
 def fit_codebook(points: np.ndarray, codes: int, rounds: int = 8) -> np.ndarray:
@@ -77,6 +77,13 @@ class MultiIndex:
         first = np.argsort(near[0][:, i] + near[1][:, j], axis=1, kind="stable")[:, :cells]
         return np.take_along_axis(places[0][:, i] * codes[1] + places[1][:, j], first, 1)
 
+    def places(self, probe: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The place, from 1, at which a vector visits each of ``cells``."""
+        half = self.width // 2
+        near = [(book**2).sum(1) - 2 * book @ part for book, part in zip(self.books, (probe[:half], probe[half:]))]
+        distance = np.add.outer(*near).ravel()
+        return np.searchsorted(np.sort(distance), distance[cells], "right")
+
 
 def _fit(nodes: DataFrame, count: int) -> tuple[MultiIndex, int]:
     """The index and the number of cells to visit, both from bounded samples."""
@@ -89,22 +96,45 @@ def _fit(nodes: DataFrame, count: int) -> tuple[MultiIndex, int]:
     index = MultiIndex(width, *(fit_codebook(half, codes) for half in np.split(units, 2, axis=1)))
     if codes == 1:
         return index, 1
-    probes = units[:PROBE_SAMPLE]
-    order = index.visits(probes, MOST_VISITS)
+    probes, names = units[:PROBE_SAMPLE], sample["node"].to_numpy()[:PROBE_SAMPLE]
 
-    def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for first in range(0, len(frame), BLOCK):
-                rows = index.units(frame["embedding"].iloc[first : first + BLOCK])
-                probe, row = np.nonzero(probes @ rows.T >= LEAST_COSINE)
-                found = order[probe] == index.visits(rows[row], 1)
-                place = np.where(found.any(1), found.argmax(1) + 1, order.shape[1])
-                yield pd.DataFrame({"place": place.astype(np.int64)})
-
-    at = nodes.select("embedding").mapInPandas(places, "place long").groupBy("place").count().toPandas()
-    at = at.sort_values("place")
-    reached = at["count"].cumsum() >= TARGET_RECALL * at["count"].sum()
-    return index, int(at["place"][reached].iloc[0]) + 1
+                some = frame.iloc[first : first + BLOCK]
+                rows = index.units(some["embedding"])
+                probe, row = np.nonzero((probes @ rows.T >= LEAST_COSINE) & (names[:, None] != some["node"].to_numpy()))
+                pairs, links = np.unique(probe * codes**2 + index.visits(rows, 1)[row, 0], return_counts=True)
+                yield pd.DataFrame({"probe": pairs // codes**2, "cell": pairs % codes**2, "links": links})
+
+    def placed(frame: pd.DataFrame) -> pd.DataFrame:
+        place = index.places(probes[frame["probe"].iloc[0]], frame["cell"].to_numpy())
+        return pd.DataFrame({"place": place, "share": frame["links"] / frame["links"].sum()})
+
+    # Every probe with links counts the same, however large its group is.
+    found = nodes.select("node", "embedding").mapInPandas(linked, "probe long, cell long, links long")
+    found = found.groupBy("probe", "cell").agg(F.sum("links").alias("links"))
+    found = found.groupBy("probe").applyInPandas(placed, "place long, share double")
+    at = found.groupBy("place").agg(F.sum("share").alias("share")).toPandas()
+    if at.empty:
+        at = _places_at_threshold(index, probes)
+    return index, least_visits(at["place"].to_numpy(), at["share"].to_numpy()) + 1
+
+
+def least_visits(place: np.ndarray, share: np.ndarray) -> int:
+    """The first place up to which the shares reach TARGET_RECALL of their sum."""
+    order = np.argsort(place, kind="stable")
+    reached = np.cumsum(share[order])
+    return int(place[order][np.searchsorted(reached, TARGET_RECALL * reached[-1])])
+
+
+def _places_at_threshold(index: MultiIndex, probes: np.ndarray) -> pd.DataFrame:
+    """For probes without links: places of random vectors that would just be linked with them."""
+    aside = np.random.default_rng(7).normal(size=probes.shape)
+    aside -= (aside * probes).sum(1, keepdims=True) * probes
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    cells = index.visits(LEAST_COSINE * probes + (1 - LEAST_COSINE**2) ** 0.5 * aside, 1)
+    return pd.DataFrame({"place": [index.places(p, c)[0] for p, c in zip(probes, cells)], "share": 1.0})
 
 
 def _compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -75,6 +75,21 @@ def test_vectors_match_all_pairs(spark):
     assert all(found[1000 + i]["n_links"] == 0 and found[1000 + i]["kept"] for i in range(len(odd)))
 
 
+def test_a_large_group_does_not_hide_links_of_small_ones(spark):
+    rng = np.random.default_rng(3)
+    # A third of the vectors are near copies of one; the others come in threes.
+    large = rng.normal(size=16) + rng.normal(size=(2000, 16)) * 0.01
+    small = np.repeat(rng.normal(size=(1333, 16)), 3, axis=0) + rng.normal(size=(3999, 16)) * 0.2
+    rows = np.concatenate([large, small])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9).sum(1) - 1
+    data = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in near_vectors(data).collect()}
+    links = np.array([found[i] for i in range(len(rows))])
+    assert (links <= want).all() and (links[:2000] == want[:2000]).all()
+    assert links[2000:].sum() >= 0.995 * want[2000:].sum()
+
+
 @pytest.mark.parametrize("values", [[], [(1, None)]])
 def test_no_sound_vectors(spark, values):
     rows = spark.createDataFrame(values, "vec_id long, embedding array<float>")
