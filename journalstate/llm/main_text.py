@@ -33,6 +33,15 @@ _FURNITURE_NAME = re.compile(
 )
 
 
+def _unlinked(page: str, tags: list[tuple]) -> list[int]:
+    """Length of the text without links before each tag, and in all."""
+    held, at, linked = [0], 0, False
+    for start, end, closing, name, _ in tags:
+        held.append(held[-1] + (0 if linked else len(page[at:start].strip())))
+        at, linked = end, not closing if name == "a" else linked
+    return [*held[1:], held[-1] + (0 if linked else len(page[at:].strip()))]
+
+
 def page_lines(page: str) -> tuple[list[str], list[int]]:
     """Text of each block, and its length without links; furniture is WINDOW empty lines."""
     page = _RAW.sub(" ", page)
@@ -43,6 +52,17 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
             open_tags.setdefault(name, []).append(k)
         elif open_tags.get(name):
             closed_by[open_tags[name].pop()] = k
+    held = _unlinked(page, tags)
+    size = lambda k: held[closed_by.get(k, k)] - held[k]
+    core = max((k for k, tag in enumerate(tags) if not tag[2] and tag[3] in ("article", "main")), key=size, default=None)
+
+    def wraps(k: int) -> bool:
+        """Whether an element holds most of the page's text, or of its largest article."""
+        if core is None or 2 * size(k) > held[-1]:
+            return 2 * size(k) > held[-1]
+        first, end = max(k, core), min(closed_by.get(k, k), closed_by.get(core, core))
+        return first < end and 2 * (held[end] - held[first]) > size(core)
+
     lines, lengths, at, k, linked, inside = [], [], 0, 0, False, 0
     text, plain = [], 0
 
@@ -62,7 +82,7 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
         _, at, closing, name, attributes = tags[k]
         furniture = name in _FURNITURE or (name == "header" and not inside)
         if not closing and name not in ("html", "body", "main", "a") and (
-            furniture or (attributes and (_FURNITURE_ROLE.search(attributes) or _FURNITURE_NAME.search(attributes)))
+            furniture or (attributes and (_FURNITURE_ROLE.search(attributes) or _FURNITURE_NAME.search(attributes)) and not wraps(k))
         ):
             end_line(0 if inside else WINDOW)
             k = closed_by.get(k, k)
