@@ -3,7 +3,8 @@
 Markup is stripped to lines, one per block.  Text lengths are summed over a
 sliding window of lines: the main text lies between the line where the sums
 surge and the one where they dive to nothing.  Links count for nothing, and
-page furniture leaves a gap as wide as the window.
+page furniture outside the block that holds the main text leaves a gap as wide
+as the window.
 """
 
 from __future__ import annotations
@@ -20,10 +21,14 @@ WINDOW = 3
 # A further stretch of text belongs to the page when its densest window has
 # this share of the main stretch's.
 LEAST_SURGE = 0.5
+# Without an article, the innermost block with this share of the text outside
+# furniture holds the main text.
+BLOCK_SHARE = 0.9
 
 _RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|title|textarea|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.I | re.S)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][\w:-]*)([^>]*)>""")
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time u var wbr".split())
+_PARAGRAPH = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th tr".split())
 _FURNITURE = frozenset("nav footer aside form menu button select dialog".split())
 _FURNITURE_ROLE = re.compile(r"""role\s*=\s*["']?(?:navigation|banner|contentinfo|complementary|search|alert|dialog)\b""", re.I)
 _FURNITURE_NAME = re.compile(
@@ -43,7 +48,7 @@ def _unlinked(page: str, tags: list[tuple]) -> list[int]:
 
 
 def page_lines(page: str) -> tuple[list[str], list[int]]:
-    """Text of each block, and its length without links; furniture is WINDOW empty lines."""
+    """Text of each block, and its length without links; furniture outside the main block is WINDOW empty lines."""
     page = _RAW.sub(" ", page)
     tags = [(m.start(), m.end(), bool(m[1] or m[4]), (m[2] or m[5]).lower(), m[3] or m[6] or "") for m in _TAG.finditer(page)]
     closed_by, open_tags = {}, {}
@@ -63,6 +68,30 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
         first, end = max(k, core), min(closed_by.get(k, k), closed_by.get(core, core))
         return first < end and 2 * (held[end] - held[first]) > size(core)
 
+    def removed(k: int, inside: int) -> bool:
+        _, _, closing, name, attributes = tags[k]
+        if closing or name in ("html", "body", "main", "a"):
+            return False
+        if name in _FURNITURE or (name == "header" and not inside):
+            return True
+        return bool(attributes and (_FURNITURE_ROLE.search(attributes) or _FURNITURE_NAME.search(attributes)) and not wraps(k))
+
+    # On a page without an article, ``block`` holds the main text; None is the whole page.
+    block, within = None, core is None
+    if core is None:
+        kept, k, gone = [], 0, 0
+        while k < len(tags):
+            end = closed_by.get(k, k) if removed(k, 0) else k
+            kept.extend([held[k] - gone] * (end - k + 1))
+            gone += held[end] - held[k]
+            k = end + 1
+        kept.append(held[-1] - gone)
+        for k, end in sorted(closed_by.items()):
+            # A block has other blocks in it; one without is a paragraph.
+            if tags[k][3] not in _INLINE | _PARAGRAPH and kept[end] - kept[k] >= BLOCK_SHARE * kept[-1] > 0:
+                if any(tags[i][3] not in _INLINE for i in range(k + 1, end)):
+                    block, within = k, False
+    edges = (block, closed_by.get(block))
     lines, lengths, at, k, linked, inside = [], [], 0, 0, False, 0
     text, plain = [], 0
 
@@ -79,12 +108,9 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
         plain += 0 if linked else len(page[at:start].strip())
         if k == len(tags):
             break
-        _, at, closing, name, attributes = tags[k]
-        furniture = name in _FURNITURE or (name == "header" and not inside)
-        if not closing and name not in ("html", "body", "main", "a") and (
-            furniture or (attributes and (_FURNITURE_ROLE.search(attributes) or _FURNITURE_NAME.search(attributes)) and not wraps(k))
-        ):
-            end_line(0 if inside else WINDOW)
+        _, at, closing, name, _ = tags[k]
+        if removed(k, inside):
+            end_line(0 if inside or within else WINDOW)
             k = closed_by.get(k, k)
             at = tags[k][1]
         elif name == "a":
@@ -92,7 +118,9 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
         elif name not in _INLINE:
             own = name in ("article", "main")
             inside = max(0, inside + (-1 if closing else 1)) if own else inside
-            end_line(WINDOW if own and not inside + (not closing) > 1 else 0)
+            edge = k in edges
+            within = not closing if edge else within
+            end_line(WINDOW if edge or (own and not inside + (not closing) > 1) else 0)
         k += 1
     end_line()
     return lines, lengths
