@@ -23,8 +23,13 @@ TERM_BITS = 20
 # Lengths in bytes of the word beginnings that count as terms beside the word.
 BEGINNINGS = (4, 5)
 FACTORS = 4
-# Standard errors by which a term's share in the two classes must differ.
+# Documents that a term must be in to have a vector.
+LEAST_DOCUMENTS = 3
+# Standard errors by which a term's share in the two classes must differ for it
+# to have a weight of its own; in pairs every term counts.
 LEAST_EVIDENCE = 4.0
+# Documents, about, that a step of the fit looks at.
+BATCH_ROWS = 1_000
 THRESHOLD = 0.5
 
 
@@ -61,28 +66,32 @@ class FactorizationMachine:
         rows = len(offsets) - 1
         return sigmoid(self._sums(rows, *_terms(data, offsets, self.column))[0])
 
-    def fit(self, row: np.ndarray, term: np.ndarray, label: np.ndarray, rounds: int = 250) -> None:
-        steps = Adam(self.weights, rate=0.05, decay=1e-4)
-        for _ in range(rounds):
+    def fit(self, row: np.ndarray, term: np.ndarray, label: np.ndarray, weighed: np.ndarray, rounds: int = 250) -> None:
+        """Fit to sorted (row, term) pairs; only terms marked in ``weighed`` get a weight of their own."""
+        vectors = self.weights["vectors"]
+        steps = Adam({k: self.weights[k] for k in ("bias", "terms")}, rate=0.05, decay=1e-4)
+        parts = max(1, round(len(label) / BATCH_ROWS))
+        batches = [(row[row % parts == k] // parts, term[row % parts == k], label[k::parts]) for k in range(parts)]
+        count, mean, largest = len(vectors), np.zeros_like(vectors), 0.0
+        for step in range(rounds):
+            row, term, label = batches[step % parts]
             value, total = self._sums(len(label), row, term)
             error = (sigmoid(value) - label) / len(label)
-            own = error[row]
-            pairs = own[:, None] * (total[row] - self.weights["vectors"][term])
-            count = len(self.weights["terms"])
-            steps.step(
-                {
-                    "bias": np.array([error.sum()]),
-                    "terms": np.bincount(term, own, count),
-                    "vectors": np.stack([np.bincount(term, p, count) for p in pairs.T], 1),
-                }
-            )
+            own = np.bincount(term, error[row], count)
+            pairs = np.stack([np.bincount(term, t[row], count) for t in (error[:, None] * total).T], 1)
+            steps.step({"bias": np.array([error.sum()]), "terms": own * weighed})
+            # All vectors share one scale, so that those of uninformative terms hardly move.
+            slope = pairs - own[:, None] * vectors + 1e-4 * vectors
+            mean += 0.1 * (slope - mean)
+            largest = max(0.99 * largest, np.abs(slope).max())
+            vectors -= 0.05 * mean / (1 - 0.9 ** (step + 1)) / (largest + 1e-12)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     """A model fitted on up to TRAINING_ROWS labelled documents.
 
-    Only terms whose share of documents differs clearly between the classes
-    take part.  Without labels of both kinds the score is their smoothed rate.
+    Every term of a few documents takes part in pairs, also one that alone says
+    nothing about the class.  Without labels of both kinds the score is their smoothed rate.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,13 +101,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
                 ends = np.searchsorted(row, np.arange(end - first + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
+                        batch.column("doc_id").slice(first, end - first),
                         batch.column("label").slice(first, end - first),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(term.astype(np.int32))),
                     ],
-                    ["label", "terms"],
+                    ["doc_id", "label", "terms"],
                 )
 
-    rows = training_texts(docs, labels, "toxic", TRAINING_ROWS).mapInArrow(run, "label int, terms array<int>").toArrow()
+    rows = training_texts(docs, labels, "toxic", TRAINING_ROWS).mapInArrow(run, "doc_id long, label int, terms array<int>").toArrow().sort_by("doc_id")
     label = rows.column("label").to_numpy().astype(float)
     lists = rows.column("terms").combine_chunks()
     term = lists.flatten().to_numpy().astype(np.int64)
@@ -109,7 +119,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     share = (held + 1) / (len(label) + 2)
     gap = bad / max(toxic, 1) - (held - bad) / max(clean, 1)
     evidence = np.abs(gap) / np.sqrt(share * (1 - share) * (1 / max(toxic, 1) + 1 / max(clean, 1)))
-    used = np.flatnonzero((evidence >= LEAST_EVIDENCE) & (held >= 3)) if toxic and clean else np.zeros(0, np.int64)
+    used = np.flatnonzero(held >= LEAST_DOCUMENTS) if toxic and clean else np.zeros(0, np.int64)
     column = np.full(1 << TERM_BITS, -1, np.int32)
     column[used] = np.arange(len(used))
     weights = {
@@ -120,7 +130,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     model = FactorizationMachine(column, weights)
     if len(used):
         kept = column[term] >= 0
-        model.fit(row[kept], column[term[kept]].astype(np.int64), label)
+        model.fit(row[kept], column[term[kept]].astype(np.int64), label, evidence[used] >= LEAST_EVIDENCE)
     return model
 
 

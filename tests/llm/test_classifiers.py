@@ -30,3 +30,19 @@ def test_held_out_documents_are_told_apart(spark, label, fit, score):
     assert sum(r["predicted"] == r["doc_id"] % 2 for r in held) >= 0.95 * len(held)
     assert score(docs, fit(docs, labels.limit(0))).count() == 604
     assert score(docs.limit(0), fit(docs.limit(0), labels)).count() == 0
+
+
+def test_pairs_of_terms_count_without_their_terms(spark):
+    rng = random.Random(1)
+    docs, labels = [], []
+    for i in range(1500):
+        words = ["".join(rng.choice("etaoinshr") for _ in range(rng.randint(2, 5))) for _ in range(rng.randint(20, 60))]
+        # Made-up words: each is as frequent in both classes, only their pairs differ.
+        first, second = rng.randint(0, 1), rng.randint(0, 1)
+        words[3], words[9] = ["grobble", "snarkle"][first], ["velmians", "quorites"][second]
+        docs.append((i, " ".join(words)))
+        labels.append((i, int(first == second)))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    held = toxicity_scores(docs, model).where("held_out").collect()
+    assert sum(r["predicted"] == labels[r["doc_id"]][1] for r in held) >= 0.95 * len(held)
