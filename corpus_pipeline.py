@@ -3,11 +3,14 @@
 Each stage takes (spark, docs, tables) and returns what the next one works on;
 ``run`` writes every stage's result to the shared work folder and reads it
 back, so a lost executor costs one stage at most.
+
+Documents without a doc_id go through all stages; where a stage looks documents
+up again, their text stands for the id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from journalstate.llm.components import staged
 from journalstate.llm.contamination import contained_items
@@ -17,18 +20,24 @@ from journalstate.llm.repeated_lines import drop_repeated_lines
 from journalstate.llm.toxicity import fit_toxicity, toxicity_scores
 
 
+def _id() -> Column:
+    """The id of a document, or a hash of its text if it has none."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("no id"), "text"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rejected = rejected.select(F.col("doc_id").alias("__id")).distinct()
+    return docs.withColumn("__id", _id()).join(rejected, "__id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that the toxicity model, fitted on the labelled ones, doesn't reject."""
+    """Documents, with or without an id, that the toxicity model, fitted on the labelled ones, doesn't reject."""
     model = fit_toxicity(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return _without(docs, toxicity_scores(docs, model).where("predicted = 1"))
+    return _without(docs, toxicity_scores(docs.withColumn("doc_id", _id()), model).where("predicted = 1"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without lines that earlier ones hold; those left without text go."""
+    """Documents without lines that earlier ones hold; those left without text go.  Rows without an id stay as they are."""
     cleaned = drop_repeated_lines(docs).where("n_dropped = 0 OR trim(text) <> ''")
     if "n_chars" in docs.columns:
         length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -37,19 +46,22 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates; of rows without an id only equal texts go."""
     return _without(docs, near_duplicates(docs).where("NOT kept")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    return _without(docs, contained_items(docs, spark.read.parquet(f"{tables}/benchmark.parquet")))
+    """Documents, with or without an id, that contain no benchmark item."""
+    return _without(docs, contained_items(docs.withColumn("doc_id", _id()), spark.read.parquet(f"{tables}/benchmark.parquet")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The mix: the documents it takes words from, with their share and their places in it."""
-    plan = mix_sources(docs).where("size(pieces) > 0").select("doc_id", "target", "pieces")
-    return docs.join(plan.dropDuplicates(["doc_id"]), "doc_id")
+    """The mix: the documents it takes words from, with their share and their places in it.
+
+    Rows without an id keep their pieces too.
+    """
+    plan = mix_sources(docs.withColumn("doc_id", _id())).where("size(pieces) > 0").select(F.col("doc_id").alias("__id"), "target", "pieces")
+    return docs.withColumn("__id", _id()).join(plan.dropDuplicates(["__id"]), "__id").drop("__id")
 
 
 STAGES = [
