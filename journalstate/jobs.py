@@ -13,19 +13,24 @@ clock, so that a rerun of a report gives the same answer.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from journalstate.functions.clock import REPORT_AS_OF, Clock, resolve_clock
 from journalstate.operators import cells as cl
+from journalstate.operators import closing, consignments
+from journalstate.operators import history as hs
 from journalstate.operators import journal as jn
 from journalstate.operators import keys as ks
 from journalstate.operators import merge as mg
 from journalstate.operators import profiles as pf
 from journalstate.operators import status as st
+from journalstate.operators import summaries
 from journalstate.operators.common import spread
-from journalstate.rules import WAYBILL_FAMILIES, StatusRules, rules_from_status_codes
-from journalstate.sources.storage import new_location
+from journalstate.plans import maintenance
+from journalstate.rules import MAX_STATUS_CODES, WAYBILL_FAMILIES, StatusRules, rules_from_status_codes
+from journalstate.sources.storage import new_location, staged
 from journalstate.sources.tables import WAYBILL_SCHEMA, load, table_location
 
 DEFAULT_AS_OF = REPORT_AS_OF
@@ -180,6 +185,85 @@ def stored_status_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rule_change_impact(
+    spark: SparkSession, tables_dir: str, as_of=None, max_age_days: int = 30, closure_codes: list[str] | None = None
+) -> DataFrame:
+    """Waybills that would get another status or time under changed rules.
+
+    Without ``closure_codes`` the trial turns the priorities of the status code
+    table round and leaves out its first code.
+    """
+    current = rules_for(spark, tables_dir)
+    codes = tuple(reversed(current.closure_codes[1:])) if closure_codes is None else tuple(closure_codes)
+    proposed = replace(current, max_marker_age_days=max_age_days, closure_codes=codes)
+    return st.rule_change_impact(_waybills(spark, tables_dir), current, proposed, clock_for(spark, as_of))
+
+
+def closing_times_by_service(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Hours from first scan to closing per service and closing month."""
+    return closing.closing_times_by_service(
+        _waybills(spark, tables_dir), rules_for(spark, tables_dir), clock_for(spark, as_of)
+    )
+
+
+def consignment_status(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """How far each group of linked waybills is delivered."""
+    return consignments.consignment_status(
+        _waybills(spark, tables_dir), rules_for(spark, tables_dir), clock_for(spark, as_of)
+    )
+
+
+# Rolling back, repairing and archiving the wide table -----------------------
+
+
+def rollback_refresh(spark: SparkSession, tables_dir: str, moment: dt.datetime = dt.datetime(2024, 2, 1)) -> DataFrame:
+    """The wide table with status and status time as they were at ``moment``."""
+    return maintenance.rollback_refresh(
+        spark,
+        table_location(tables_dir, "waybills"),
+        load(spark, tables_dir, "waybill_cells"),
+        new_location(spark, "rollback"),
+        moment,
+        StatusRules(),
+    )
+
+
+def repair_waybill_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide table under keys without stray blanks, rows of one waybill merged."""
+    return maintenance.repair_waybill_keys(
+        spark, table_location(tables_dir, "waybills"), new_location(spark, "repaired-keys"), StatusRules()
+    )
+
+
+def repair_journals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide table with mended journals, their scans in time order."""
+    codes = load(spark, tables_dir, "status_codes").select("code").limit(MAX_STATUS_CODES + 1).collect()
+    if len(codes) > MAX_STATUS_CODES:
+        raise ValueError(f"status code table has more than {MAX_STATUS_CODES} codes")
+    return maintenance.repair_waybill_journals(
+        spark,
+        table_location(tables_dir, "waybills"),
+        [r["code"] for r in codes],
+        new_location(spark, "repaired-journals"),
+        StatusRules(),
+    )
+
+
+def archive_closed_waybills(
+    spark: SparkSession, tables_dir: str, as_of=None, keep_days: int = 60, run: str | None = None
+) -> DataFrame:
+    """Move waybills that closed over ``keep_days`` days ago into an archive; returns the archived rows."""
+    archived, _ = maintenance.archive_closed(
+        spark,
+        table_location(tables_dir, "waybills"),
+        run or new_location(spark, "archive"),
+        rules_for(spark, tables_dir),
+        clock_for(spark, as_of),
+        keep_days,
+    )
+    return archived
+
+
 # The refresh, copy and audit jobs --------------------------------------------
 
 
@@ -508,6 +592,49 @@ def approx_distinct_keys_per_family(spark: SparkSession, tables_dir: str) -> Dat
     return cl.approx_distinct_keys_per_family(_cells(spark, tables_dir))
 
 
+def lost_journal_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scans that a later write of a journal dropped."""
+    return hs.lost_journal_entries(_cells(spark, tables_dir), StatusRules())
+
+
+def status_when_requested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status that each requested waybill had when it was asked about."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return hs.status_when_requested(
+        load(spark, tables_dir, "audit_keys"), _cells(spark, tables_dir), StatusRules(), partitions
+    )
+
+
+def status_stock_by_day(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: dt.date = dt.date(2023, 10, 1),
+    last_day: dt.date = dt.date(2024, 3, 1),
+) -> DataFrame:
+    """Waybills in each stored status at the end of every day."""
+    return hs.status_stock_by_day(_cells(spark, tables_dir), first_day, last_day, StatusRules())
+
+
+def compact_cell_history(spark: SparkSession, tables_dir: str, keep_from: dt.datetime = dt.datetime(2024, 1, 1)) -> DataFrame:
+    """The cell history without versions that no reading at ``keep_from`` or later needs, at a new location."""
+    return staged(hs.compacted(_cells(spark, tables_dir), keep_from), "compacted-cells")
+
+
+def distinct_waybills_any_period(
+    spark: SparkSession, tables_dir: str, periods: list[tuple[dt.date, dt.date]] | None = None
+) -> DataFrame:
+    """About how many different waybills changed per period, from stored daily summaries.
+
+    Without ``periods``: the 7 and the 30 days up to each day from October 2023 to March 1st, 2024.
+    """
+    if periods is None:
+        ends = [dt.date(2023, 10, 1) + dt.timedelta(days=i) for i in range(153)]
+        periods = [(end - dt.timedelta(days=n - 1), end) for end in ends for n in (7, 30)]
+    location = new_location(spark, "daily-summaries")
+    summaries.add_to_summaries(_cells(spark, tables_dir), location)
+    return summaries.distinct_waybills(spark, location, periods)
+
+
 def refresh_status_from_cells(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Status and time derived from the newest live cells of the export."""
     rules = rules_for(spark, tables_dir)
@@ -568,3 +695,14 @@ def stream_refresh_touched_keys(spark: SparkSession, tables_dir: str, as_of=None
         rules_for(spark, tables_dir),
         clock_for(spark, as_of),
     )
+
+
+def waybill_activity_sessions(
+    spark: SparkSession, tables_dir: str, gap: dt.timedelta = dt.timedelta(hours=24), run: str | None = None
+) -> DataFrame:
+    """Bursts of changes per waybill, from the cell export read as a stream."""
+    from journalstate.streaming.sessions import stream_activity_sessions
+
+    return stream_activity_sessions(
+        spark, table_location(tables_dir, "waybill_cells"), run or new_location(spark, "activity-sessions"), gap
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from journalstate.sources.storage import new_location
+from journalstate.sources.storage import new_location, staged
 
 # Largest side that is ever broadcast: a configuration-sized table or a
 # list of requested keys.  Anything larger joins by shuffle.
@@ -18,6 +18,24 @@ def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
+# Keys whose rows a join takes out of the shuffle.  Every other key then holds
+# less than one row in this many.
+HEAVY_KEYS = 1_000
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, weight: str) -> DataFrame:
+    """``rows`` inner-joined with ``lookup`` (one row per key), safe for keys that hold many rows.
+
+    ``weight`` is the lookup's column with the number of ``rows`` per key.  The
+    heaviest ``HEAVY_KEYS`` keys are broadcast, which their number bounds, so
+    their rows stay in the tasks that hold them; the other keys join by
+    shuffle.  The weight is left out of the result.
+    """
+    heaviest = F.broadcast(lookup.orderBy(F.col(weight).desc(), key).limit(HEAVY_KEYS))
+    rest = rows.join(heaviest.select(key), key, "left_anti").join(lookup, key)
+    return rows.join(heaviest, key).unionByName(rest).drop(weight)
+
+
 def unpivot_columns(df: DataFrame, key: str | list[str], columns: list[str], name: str, value: str) -> DataFrame:
     """Long form of ``columns``: one row per input row and column."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -73,6 +91,32 @@ def ordered_lag(
     )
 
 
+def ordered_fill(df: DataFrame, key: str, order: list[str], values: list[str], partitions: int) -> DataFrame:
+    """Fill each of ``values`` with the last non-NULL one up to each row of its ``key`` in ``order``.
+
+    Safe for hot keys in the way of ``ordered_lag``: rows are sliced by range
+    on (key, order...), the fill runs inside each (key, slice), and a key that
+    began in an earlier slice takes up what it held at that slice's end.  Only
+    one row per slice is broadcast for that.
+    """
+    from pyspark.sql import Window
+
+    sliced = staged(
+        df.repartitionByRange(partitions, key, *order).withColumn("__slice", F.spark_partition_id()), "key-slices"
+    )
+    inside = Window.partitionBy(key, "__slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    last = {v: F.max(F.when(F.col(v).isNotNull(), F.struct(key, *order, v))) for v in values}
+    ends = sliced.groupBy("__slice").agg(F.max(key).alias("__key"), *[last[v].alias(v) for v in values])
+    so_far = Window.partitionBy("__key").orderBy("__slice").rowsBetween(Window.unboundedPreceding, 0)
+    held = {v: F.when(F.col(v)[key] == F.col("__key"), F.col(v)[v]) for v in values}
+    ends = ends.select("__slice", "__key", *[F.last(held[v], ignorenulls=True).over(so_far).alias(v) for v in values])
+    carried = ends.select("__slice", F.lag(F.struct("__key", *values)).over(Window.orderBy("__slice")).alias("__before"))
+    before = F.when(F.col("__before")["__key"] == F.col(key), F.col("__before"))
+    filled = {v: F.coalesce(F.last(v, ignorenulls=True).over(inside), before[v]) for v in values}
+    joined = sliced.join(F.broadcast(carried), "__slice", "left")
+    return joined.select(*[filled[c].alias(c) if c in filled else c for c in df.columns])
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the session's cores when the scan yields fewer partitions.
 

@@ -44,6 +44,18 @@ def refresh_rows(waybills: DataFrame, rules: StatusRules, clock: Clock) -> DataF
     return with_status(waybills, rules, clock, status_out=rules.status, time_out=rules.status_time)
 
 
+def rule_change_impact(waybills: DataFrame, current: StatusRules, proposed: StatusRules, clock: Clock) -> DataFrame:
+    """Waybills whose new status or time would differ under ``proposed`` rules, with both values.
+
+    Both sets of rules read the same row of one scan.
+    """
+    key = current.key
+    now = with_status(waybills, current, clock, status_out="current_DLS", time_out="current_DTS")
+    both = with_status(now, proposed, clock, status_out="proposed_DLS", time_out="proposed_DTS")
+    differs = (F.col("current_DLS") != F.col("proposed_DLS")) | (F.col("current_DTS") != F.col("proposed_DTS"))
+    return keep_computed(both.select(key, "current_DLS", "proposed_DLS", "current_DTS", "proposed_DTS"), differs)
+
+
 def status_counts(waybills: DataFrame, rules: StatusRules, clock: Clock) -> DataFrame:
     """Waybills per newly derived status, every status returned."""
     return (

@@ -50,6 +50,32 @@ def reject_bad_keys(df: DataFrame, key: str, within: list[str] | None = None) ->
     )
 
 
+def lay_out_with(table: DataFrame, changes: DataFrame, key: str, ranges: int = 5) -> DataFrame:
+    """The rows of ``table`` by key range, each beside its row of ``changes``.
+
+    ``changes`` has at most one row per key; its other columns arrive in the
+    struct ``change``, NULL for a key without changes.  Keys that only
+    ``changes`` has are left out.  Both sides go through one range shuffle,
+    which serves the match, the key check and the layout of the written table.
+    """
+    others = [c for c in table.columns if c != key]
+    row = F.struct(*others)
+    change = F.struct(*[c for c in changes.columns if c != key])
+    rows = table.select(key, row.alias("row"))
+    edits = changes.select(key, change.alias("change"))
+    both = rows.unionByName(edits, allowMissingColumns=True)
+    merged = (
+        with_key_ranges(both, key, ranges)
+        .groupBy(RANGE_COLUMN, key)
+        .agg(F.first("row", True).alias("row"), F.first("change", True).alias("change"), F.count("row").alias("rows"))
+        .where("rows > 0")
+    )
+    bad = F.col(key).isNull() | (F.col("rows") > 1)
+    message = F.concat(F.lit("NULL or repeated key: "), F.coalesce(F.col(key), F.lit("NULL")))
+    checked = F.when(~bad, F.col(key)).otherwise(F.raise_error(message))
+    return merged.select(checked.alias(key), "row.*", "change", RANGE_COLUMN)
+
+
 def write_keyed_table(
     df: DataFrame,
     location: str,

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -158,12 +159,16 @@ class ChangeLog:
         merged = merge_versions(
             self.base_versions(schema, start), self.read(schema), families, rules, unique_changes=False, keep_versions=True
         )
+        self.replace(through, lambda path: write_keyed_table(merged, path, rules.key, check_keys=False))
+        return self.base_versions(schema, start)
+
+    def replace(self, through: int, write: Callable[[str], None]) -> None:
+        """Have ``write`` store what all batches up to ``through`` amount to; later reads start from there."""
         path = attempt_location(self.run, f"fold-{through}")
-        write_keyed_table(merged, path, rules.key, check_keys=False)
+        write(path)
         detail = {"path": path, "through": through}
         record_progress(self.spark, self.run, f"fold-{through}", detail)
         self._done[f"fold-{through}"] = json.dumps(detail)
-        return self.base_versions(schema, start)
 
 
 def run_to_end(cells: DataFrame, run: str, handler) -> None:
