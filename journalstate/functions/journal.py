@@ -24,19 +24,6 @@ def code_position(j: Column, code: str, rules: StatusRules) -> Column:
     return F.instr(j, rules.token(code))
 
 
-def has_code(j: Column, code: str, rules: StatusRules) -> Column:
-    """The code occurs between two field delimiters."""
-    return code_position(j, code, rules) > 0
-
-
-def mentions_marker(j: Column, rules: StatusRules) -> Column:
-    """Some marker's text occurs anywhere, without delimiters."""
-    result = F.lit(False)
-    for m in rules.marker_codes:
-        result = result | j.contains(m)
-    return result
-
-
 def slice_text(j: Column, start: Column, width: int) -> Column:
     """Characters ``start`` .. ``start + width - 1``; 0 acts as 1 and a
     negative start counts from the end.  Positions outside the text drop out."""

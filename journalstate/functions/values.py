@@ -12,11 +12,6 @@ def is_missing(c: Column, rules: StatusRules) -> Column:
     return F.coalesce(c, F.lit(rules.sentinel)) == F.lit(rules.sentinel)
 
 
-def is_stored(c: Column) -> Column:
-    """The looser "present" test: any non-NULL value, the sentinel included."""
-    return c.isNotNull()
-
-
 def is_anchored(cols: list[Column], rules: StatusRules) -> Column:
     """At least one anchor cell is not missing."""
     result = F.lit(False)
@@ -25,11 +20,6 @@ def is_anchored(cols: list[Column], rules: StatusRules) -> Column:
     return result
 
 
-def fill_sentinel(c: Column, rules: StatusRules) -> Column:
-    """Replace NULL with the sentinel."""
-    return F.coalesce(c, F.lit(rules.sentinel))
-
-
 def first_field(c: Column, rules: StatusRules) -> Column:
     """The text before the first field delimiter, or the whole text."""
     return F.substring_index(c, rules.field_delimiter, 1)

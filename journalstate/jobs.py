@@ -29,6 +29,8 @@ from journalstate.operators import status as st
 from journalstate.operators import summaries
 from journalstate.operators.common import spread
 from journalstate.plans import maintenance
+from journalstate.plans.audit import AuditResult
+from journalstate.plans.audit import audit_status_refresh as audit_refresh
 from journalstate.rules import MAX_STATUS_CODES, WAYBILL_FAMILIES, StatusRules, rules_from_status_codes
 from journalstate.sources.storage import new_location, staged
 from journalstate.sources.tables import WAYBILL_SCHEMA, load, table_location
@@ -319,17 +321,21 @@ def copy_resumable(spark: SparkSession, tables_dir: str, run: str | None = None)
     )
 
 
-def audit_status_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Stored and new values of the requested waybills; shows the status counts of the whole table."""
-    from journalstate.plans.audit import audit_status_refresh as audit
-
-    result = audit(
+def audit(spark: SparkSession, tables_dir: str, as_of=None) -> AuditResult:
+    """Stored and new values of the requested waybills, and the status counts of the whole table."""
+    return audit_refresh(
         _waybills(spark, tables_dir),
         load(spark, tables_dir, "audit_keys"),
         rules_for(spark, tables_dir),
         clock_for(spark, as_of),
     )
-    result.counts.show(100, truncate=False)
+
+
+def audit_status_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Print the waybills per new status, every status on a line; return the audited rows."""
+    result = audit(spark, tables_dir, as_of)
+    for status, waybills in result.counts.toLocalIterator():
+        print(f"{status}\t{waybills}")
     return result.rows
 
 
@@ -424,15 +430,15 @@ def last_entry_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stale_markers(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return jn.stale_markers(_waybills(spark, tables_dir), rules_for(spark, tables_dir), clock_for(spark, as_of))
+    return jn.stale_markers(_waybills(spark, tables_dir), StatusRules(), clock_for(spark, as_of))
 
 
 def marker_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jn.marker_mentions(_waybills(spark, tables_dir), rules_for(spark, tables_dir))
+    return jn.marker_mentions(_waybills(spark, tables_dir), StatusRules())
 
 
 def marker_age_histogram(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return jn.marker_age_histogram(_waybills(spark, tables_dir), rules_for(spark, tables_dir), clock_for(spark, as_of))
+    return jn.marker_age_histogram(_waybills(spark, tables_dir), StatusRules(), clock_for(spark, as_of))
 
 
 def closure_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

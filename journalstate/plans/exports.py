@@ -25,7 +25,9 @@ CLEAN, QUARANTINE = "clean", "quarantine"
 def _read_lane(spark: SparkSession, location: str, lane: str, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(f"{location}/{LANE}={lane}")
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

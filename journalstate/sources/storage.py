@@ -101,11 +101,3 @@ def assert_new_location(output: str, inputs: list[str]) -> None:
         loc = location.rstrip("/")
         if out == loc or out.startswith(loc + "/") or loc.startswith(out + "/"):
             raise ValueError(f"output {output} overlaps input {location}")
-
-
-def is_published(spark: SparkSession, run: str) -> bool:
-    return "published" in read_progress(spark, run)
-
-
-def read_published(spark: SparkSession, location: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(location).select(*columns)

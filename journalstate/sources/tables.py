@@ -71,16 +71,6 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(location)
 
 
-def scan_keyed_table(
-    spark: SparkSession, location: str, families: list[str] | tuple[str, ...], key: str = "PK"
-) -> DataFrame:
-    """Key and the chosen families of a wide table, all as text.
-
-    Only the chosen columns reach the Parquet reader's schema.
-    """
-    return read_table(spark, location, string_schema((key, *families)))
-
-
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the known tables from a folder, with its fixed schema."""
     return read_table(spark, table_location(tables_dir, name), SCHEMAS[name])

@@ -19,7 +19,7 @@ from journalstate.operators import status as st
 from journalstate.plans.copy import copy_table_resumable
 from journalstate.plans.refresh import refresh_table_resumable
 from journalstate.sources.storage import new_location
-from journalstate.sources.tables import load, table_location
+from journalstate.sources.tables import WAYBILL_SCHEMA, load, table_location
 from journalstate.streaming import cells as stream
 from tests.compare import rows
 
@@ -315,3 +315,15 @@ def test_key_filter_lists_and_joins_alike(spark, tables, rules):
     joined = key_filter(requested, rules, inline_limit=2)(table)
     assert listed.count() == 50
     assert rows(listed.collect()) == rows(joined.collect())
+
+
+def test_audit_hands_over_and_prints_every_status(spark, tables, tmp_path, capsys):
+    # Made up for the test: 300 waybills that keep a stored status of their own.
+    kept = [(f"{i:011}", "2024-02-05 10:15:00~S001~a", "b", None, f"016-{i}", None, None, None, None) for i in range(300)]
+    spark.createDataFrame(kept, WAYBILL_SCHEMA).write.parquet(f"{tmp_path}/waybills.parquet")
+    for name in ("audit_keys", "status_codes"):
+        load(spark, tables, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert jobs.audit(spark, str(tmp_path)).counts.count() == 300
+    capsys.readouterr()
+    jobs.audit_status_refresh(spark, str(tmp_path))
+    assert {line.split("\t")[0] for line in capsys.readouterr().out.splitlines()} == {f"016-{i}" for i in range(300)}
