@@ -13,6 +13,7 @@ from journalstate.llm.quality import fit_quality, quality_scores
 from journalstate.llm.repeated_lines import drop_repeated_lines
 from journalstate.llm.surrogates import replace_entities
 from journalstate.llm.toxicity import fit_toxicity, toxicity_scores
+from journalstate.llm.url_rules import judge_urls, site_rule
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -66,3 +67,15 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
 def page_main_text(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(_table(spark, tables, "pages"))
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether a crawl may use each page, by rules for sites and paths."""
+    rules = [
+        site_rule("org/", "allow"),
+        site_rule("example.org/es/", "block"),
+        site_rule("example.org/en/1", "block"),
+        site_rule("com/fr/", "allow"),
+        site_rule("com/de/", "block"),
+    ]
+    return judge_urls(_table(spark, tables, "pages").select("page_id", "url"), rules)
