@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from journalstate.llm.contamination import contained_items
+from journalstate.llm.divergence import source_divergence
 from journalstate.llm.main_text import extract_main_text
 from journalstate.llm.mixing import mix_sources
 from journalstate.llm.near_text import near_duplicates
@@ -79,3 +80,8 @@ def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
         site_rule("com/de/", "block"),
     ]
     return judge_urls(_table(spark, tables, "pages").select("page_id", "url"), rules)
+
+
+def source_differences(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the terms each favours."""
+    return source_divergence(_table(spark, tables, "documents"))
