@@ -31,7 +31,7 @@ from journalstate.operators.common import spread
 from journalstate.plans import maintenance
 from journalstate.plans.audit import AuditResult
 from journalstate.plans.audit import audit_status_refresh as audit_refresh
-from journalstate.rules import MAX_STATUS_CODES, WAYBILL_FAMILIES, StatusRules, rules_from_status_codes
+from journalstate.rules import COPY_FAMILIES, MAX_STATUS_CODES, WAYBILL_FAMILIES, StatusRules, rules_from_status_codes
 from journalstate.sources.storage import new_location, staged
 from journalstate.sources.tables import WAYBILL_SCHEMA, load, table_location
 
@@ -389,28 +389,28 @@ def copy_target_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def copy_families_from_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The copy fed by the raw cell export; written to a new location and returned."""
-    from journalstate.plans.layout import read_keyed_table, write_keyed_table
+    from journalstate.plans.layout import merge_by_range, read_keyed_table, write_keyed_table
 
     rules = StatusRules()
-    merged = mg.copy_from_cells(
+    sides = mg.populated_cell_sides(
         load(spark, tables_dir, "waybill_cells"), load(spark, tables_dir, "waybill_copies"), rules
     )
     out = new_location(spark, "copy-from-cells")
-    write_keyed_table(merged, out, rules.key, check_keys=False)
+    write_keyed_table(merge_by_range(sides, rules, COPY_FAMILIES), out, rules.key, check_keys=False, already_ranged=True)
     return read_keyed_table(spark, out, ["PK", "ALK", "SRT", "SRJ"])
 
 
 def apply_cell_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the cell change log into the wide table; written to a new location and returned."""
-    from journalstate.plans.layout import read_keyed_table, write_keyed_table
+    from journalstate.plans.layout import merge_by_range, read_keyed_table, write_keyed_table
 
     rules = StatusRules()
     cells = load(spark, tables_dir, "waybill_cells")
     aside = cells.where(~cl.is_counted(WAYBILL_FAMILIES, rules) | F.col("qualifier").isNull() | F.col("family").isNull())
     aside.write.mode("errorifexists").parquet(new_location(spark, "cells-set-aside"))
-    merged = mg.apply_cell_changes(_waybills(spark, tables_dir, cpu_heavy=False), cells, rules)
+    sides = mg.cell_sides(_waybills(spark, tables_dir, cpu_heavy=False), cells, rules)
     out = new_location(spark, "apply-cells")
-    write_keyed_table(merged, out, rules.key, check_keys=False)
+    write_keyed_table(merge_by_range(sides, rules, WAYBILL_FAMILIES), out, rules.key, check_keys=False, already_ranged=True)
     return read_keyed_table(spark, out, list(WAYBILL_SCHEMA.fieldNames()))
 
 

@@ -43,6 +43,7 @@ def merge_tagged(
     unique_changes: bool,
     carry: tuple[str, ...] = (),
     keep_versions: bool = False,
+    keep_empty: bool = True,
 ) -> DataFrame:
     """Keep the greatest (source, version, value) per key and family.
 
@@ -52,7 +53,8 @@ def merge_tagged(
     functions of the key (such as its key range) kept as leading grouping
     columns, so that an existing ordering on them serves the aggregation.
     With ``keep_versions`` each family keeps the whole winning struct
-    instead of its value, so the result can be merged again later.
+    instead of its value, so the result can be merged again later.  Without
+    ``keep_empty``, keys that only the changes have need a value to get a row.
     """
     merged = tagged.groupBy(*carry, rules.key).agg(
         *[(F.max(f) if keep_versions else F.max(f)["value"]).alias(f) for f in families],
@@ -61,6 +63,9 @@ def merge_tagged(
     )
     if not unique_changes:
         merged = merged.withColumn("__change_rows", F.lit(0))
+    if not keep_empty:
+        repeated = (F.col("__change_rows") > 1) | F.col(rules.key).isNull()
+        merged = merged.where((F.col("__base_rows") > 0) | F.coalesce(*families).isNotNull() | repeated)
     return merged.select(*carry, _checked_key(rules.key).alias(rules.key), *families)
 
 
@@ -77,8 +82,12 @@ def merge_versions(
 
 
 def tagged_sides(source: DataFrame, target: DataFrame | None, rules: StatusRules, families=COPY_FAMILIES) -> DataFrame:
-    """The copy's two sides: target rows and the source's populated cells, tagged."""
-    changes = row_versions(populated_updates(source, rules, families), families, rules, source=CHANGE)
+    """The copy's two sides: target rows and the source's rows with their populated cells, tagged.
+
+    Source rows without a populated cell take part by their key, which the merge checks.
+    """
+    populated = [F.when(is_populated(F.col(f), rules), F.col(f)).alias(f) for f in families]
+    changes = row_versions(source.select(rules.key, *populated), families, rules, source=CHANGE)
     base = None if target is None else row_versions(target.select(rules.key, *families), families, rules, source=BASE)
     return tag_sides(base, changes)
 
@@ -113,19 +122,17 @@ def copy_populated(
     source: DataFrame, target: DataFrame | None, rules: StatusRules, families=COPY_FAMILIES
 ) -> DataFrame:
     """The target after upserting the source's populated cells under the same key."""
-    return merge_tagged(tagged_sides(source, target, rules, families), families, rules, unique_changes=True)
+    return merge_tagged(tagged_sides(source, target, rules, families), families, rules, unique_changes=True, keep_empty=False)
 
 
 def copy_reconciliation(
     source: DataFrame, target: DataFrame, rules: StatusRules, families=COPY_FAMILIES
 ) -> DataFrame:
     """Per family and outcome (new_key, changed, same), the populated cells a copy would write."""
-    updates = populated_updates(source, rules, families).unpivot([rules.key], list(families), "family", "new")
-    updates = updates.where(F.col("new").isNotNull())
-    current = target.select(rules.key, F.lit(True).alias("__exists"), *families).unpivot(
-        [rules.key, "__exists"], list(families), "family", "old"
-    )
-    joined = updates.join(current, [rules.key, "family"], "left")
+    updates = populated_updates(source, rules, families)
+    current = target.select(rules.key, F.lit(True).alias("__exists"), F.struct(*families).alias("__old"))
+    cells = F.array(*[F.struct(F.lit(f).alias("family"), F.col(f).alias("new"), F.col("__old")[f].alias("old")) for f in families])
+    joined = updates.join(current, rules.key, "left").select("__exists", F.inline(cells)).where("new IS NOT NULL")
     outcome = (
         F.when(F.col("__exists").isNull(), F.lit("new_key"))
         .when(F.col("old").eqNullSafe(F.col("new")), F.lit("same"))
@@ -139,6 +146,18 @@ def copy_target_orphans(source: DataFrame, target: DataFrame, rules: StatusRules
     return target.join(source.select(rules.key), rules.key, "left_anti")
 
 
+def newest_cells(cells: DataFrame, families, rules: StatusRules) -> DataFrame:
+    """Per key, the newest counted cell of each family as a change."""
+    counted = cell_versions(cells.where(is_counted(families, rules)), families, rules, source=CHANGE)
+    return counted.groupBy(rules.key).agg(*[F.max(f).alias(f) for f in families])
+
+
+def cell_sides(table: DataFrame, cells: DataFrame, rules: StatusRules, families=WAYBILL_FAMILIES) -> DataFrame:
+    """The two sides of applying cells to a table: its rows and each key's newest cells, tagged."""
+    base = row_versions(table.select(rules.key, *families), families, rules, source=BASE)
+    return tag_sides(base, newest_cells(cells, families, rules))
+
+
 def apply_cell_changes(
     table: DataFrame, cells: DataFrame, rules: StatusRules, families=WAYBILL_FAMILIES
 ) -> DataFrame:
@@ -146,31 +165,19 @@ def apply_cell_changes(
 
     New keys are added; a family without a counted cell keeps its value.
     """
-    counted = cells.where(is_counted(families, rules))
-    changes = cell_versions(counted, families, rules, source=CHANGE)
-    base = row_versions(table.select(rules.key, *families), families, rules, source=BASE)
-    return merge_versions(base, changes, families, rules, unique_changes=False)
+    return merge_tagged(cell_sides(table, cells, rules, families), families, rules, unique_changes=True)
 
 
-def newest_cells_populated(cells: DataFrame, rules: StatusRules, families=COPY_FAMILIES) -> DataFrame:
-    """Per key, the newest counted cell of each family when it is populated.
+def populated_cell_sides(cells: DataFrame, target: DataFrame, rules: StatusRules, families=COPY_FAMILIES) -> DataFrame:
+    """The two sides of a copy fed by cells: the target's rows and each key's newest cells where populated.
 
     A newer unpopulated cell hides an older populated one; keys without any
-    populated newest cell are left out.
+    populated newest cell take no part.
     """
-    counted = cells.where(is_counted(families, rules))
-    newest = counted.transform(lambda c: cell_versions(c, families, rules)).groupBy(rules.key).agg(
-        *[F.max(f)["value"].alias(f) for f in families]
-    )
-    return populated_updates(newest, rules, families)
-
-
-def copy_from_cells(cells: DataFrame, target: DataFrame, rules: StatusRules, families=COPY_FAMILIES) -> DataFrame:
-    """The copy job fed by the raw cell export instead of the wide table."""
-    updates = newest_cells_populated(cells, rules, families)
-    changes = row_versions(updates, families, rules, source=CHANGE)
+    newest = newest_cells(cells, families, rules)
+    kept = newest.select(rules.key, *[F.when(is_populated(F.col(f)["value"], rules), F.col(f)).alias(f) for f in families])
     base = row_versions(target.select(rules.key, *families), families, rules, source=BASE)
-    return merge_versions(base, changes, families, rules, unique_changes=True)
+    return tag_sides(base, kept.where(F.coalesce(*families).isNotNull()))
 
 
 # Reference SQL (DuckDB) for the copy reports.  A cell is populated when it is

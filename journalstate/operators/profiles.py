@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from journalstate.functions.values import is_anchored, is_eleven_digit_key, trim_blanks
 from journalstate.rules import WAYBILL_FAMILIES, StatusRules
@@ -91,37 +91,19 @@ def malformed_keys(waybills: DataFrame, rules: StatusRules) -> DataFrame:
     return bad.join(held, "trimmed", "left").select(*waybills.columns, "trimmed", clash.alias("clash"))
 
 
-def key_range_bounds(keys: DataFrame, key: str, ranges: int = 5, slices: int = 256) -> DataFrame:
+def key_range_bounds(keys: DataFrame, key: str, ranges: int = 5, sample: int = 10_000) -> DataFrame:
     """``ranges - 1`` split keys cutting the keys into ranges of similar size.
 
-    A few keys, picked by their hash, cut the key space into slices.  Counting
-    the keys per slice tells in which slice each split lies and at which
-    place, so only those slices are put in order.  The splits are exact at any
-    size; the picked keys only decide how wide the slices are.
+    The splits are those of the ``sample`` keys with the smallest hashes, which
+    one pass over the keys finds and which are spread evenly over any order of
+    the keys: with 10,000 of them, a fifth of the keys comes out within half a
+    percentage point as a rule.  Up to that many keys the splits are exact.
     """
     rows = keys.select(F.col(key).alias("k")).where(F.col("k").isNotNull())
-    picked = rows.orderBy(F.xxhash64("k"), "k").limit(slices).collect()
-    cuts = F.array(*[F.lit(k) for k in sorted({r["k"] for r in picked})]).cast("array<string>")
-    rows = rows.withColumn("__slice", F.size(F.filter(cuts, lambda cut: cut <= F.col("k"))))
-    counts = sorted(tuple(r) for r in rows.groupBy("__slice").count().collect())
-    total = sum(n for _, n in counts)
-    places, before = [], 0
-    for part, n in counts:
-        for i in range(1, ranges):
-            rank = round(i * total / ranges) + 1 - before
-            if 1 <= rank <= n:
-                places.append(F.struct(F.lit(part).alias("part"), F.lit(rank).alias("rank"), F.lit(i).alias("range_index")))
-        before += n
-    if not places:
-        return rows.select(F.lit(0).alias("range_index"), F.col("k").alias("split_key")).limit(0)
-    wanted = keys.sparkSession.range(1).select(F.inline(F.array(*places)))
-    ordered = rows.join(F.broadcast(wanted.select(F.col("part").alias("__slice")).distinct()), "__slice", "left_semi")
-    ordered = ordered.withColumn("__rank", F.row_number().over(Window.partitionBy("__slice").orderBy("k")))
-    return (
-        ordered.join(F.broadcast(wanted), (F.col("__slice") == F.col("part")) & (F.col("__rank") == F.col("rank")))
-        .select("range_index", F.col("k").alias("split_key"))
-        .orderBy("range_index")
-    )
+    # Python orders text by code point, as the keys are.
+    picked = sorted(r["k"] for r in rows.orderBy(F.xxhash64("k"), "k").limit(sample).collect())
+    splits = [(i, picked[round(i * len(picked) / ranges)]) for i in range(1, ranges) if len(picked) >= ranges]
+    return keys.sparkSession.createDataFrame(splits, "range_index int, split_key string")
 
 
 # Reference SQL (DuckDB) for the profiles and key checks.

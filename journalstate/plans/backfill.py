@@ -16,10 +16,10 @@ import json
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from journalstate.functions.clock import resolve_clock
-from journalstate.operators.merge import apply_cell_changes
+from journalstate.operators.merge import cell_sides
 from journalstate.operators.status import refresh_rows
-from journalstate.plans.layout import with_key_ranges, write_keyed_table
-from journalstate.rules import StatusRules
+from journalstate.plans.layout import merge_by_range, write_keyed_table
+from journalstate.rules import WAYBILL_FAMILIES, StatusRules
 from journalstate.sources.storage import attempt_location, read_or_record_manifest, read_progress, record_progress
 from journalstate.sources.tables import CELL_SCHEMA, WAYBILL_SCHEMA, read_table
 
@@ -66,11 +66,11 @@ def backfill_daily_refresh(
             in_day = F.col("version") < F.lit(hi)
             if day != first:
                 in_day = in_day & (F.col("version") >= F.lit(lo))
-            merged = apply_cell_changes(state, all_cells.where(in_day), rules)
+            sides = cell_sides(state.select(*columns), all_cells.where(in_day), rules)
             clock = resolve_clock(dt.datetime.combine(day, REFRESH_TIME))
             path = attempt_location(run, unit)
-            laid = with_key_ranges(merged.select(*columns), rules.key, ranges)
-            write_keyed_table(refresh_rows(laid, rules, clock), path, rules.key, already_ranged=True)
+            merged = merge_by_range(sides, rules, WAYBILL_FAMILIES, ranges)
+            write_keyed_table(refresh_rows(merged, rules, clock), path, rules.key, already_ranged=True)
             record_progress(spark, run, unit, {"path": path})
             state = read_table(spark, path, WAYBILL_SCHEMA)
             processed += 1

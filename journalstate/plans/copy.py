@@ -1,25 +1,27 @@
 """The copy job: upsert populated ALK, SRT and SRJ cells into the copy table.
 
 ``copy_table`` is one plan: both tables are read with all-string schemas,
-the populated source cells and the target rows are range-partitioned on the
-key together, and one aggregation per key merges them (the source wins a
+the source cells and the target rows are range-partitioned on the key
+together, and one aggregation per key merges and checks them (the source wins a
 populated family, the target keeps the rest).  The aggregation reuses the
 range partitioning, so the merge and the key-range layout share one shuffle.
 
-``copy_table_resumable`` applies the families one after another, each step
-reading the previous step's committed table, so a stop after some families
-leaves them recorded and a restart finishes only the remaining ones.
+``copy_table_resumable`` writes and records the cells of one family after
+another, so a stop after some families leaves them in place and a restart
+finishes only the remaining ones; a single merge then makes the new table.
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from journalstate.operators.merge import merge_tagged, tagged_sides
-from journalstate.plans.layout import RANGE_COLUMN, partitions_per_range, read_keyed_table, write_keyed_table
+from journalstate.operators.cells import row_versions
+from journalstate.operators.merge import BASE, CHANGE, populated_updates, tag_sides, tagged_sides
+from journalstate.plans.layout import merge_by_range, read_keyed_table, write_keyed_table
 from journalstate.rules import COPY_FAMILIES, StatusRules
 from journalstate.sources.storage import (
     assert_new_location,
@@ -65,28 +67,12 @@ def copy_table(
     """
     assert_new_location(output, [source] + ([target] if target else []))
     src = read_table(spark, source, string_schema(("PK", *families)))
-    check_source_keys(src, "PK")
-    tgt = read_target(spark, target, families)
-    merged = copy_merge(src, tgt, rules, families, ranges)
+    sides = tagged_sides(src, read_target(spark, target, families), rules, families)
+    merged = merge_by_range(sides, rules, families, ranges, keep_empty=False)
     write_keyed_table(merged, output, rules.key, ranges, check_keys=False, already_ranged=True)
     return read_keyed_table(spark, output, ["PK", *families])
 
 
-def copy_merge(source: DataFrame, target: DataFrame | None, rules: StatusRules, families=COPY_FAMILIES, ranges: int = 5) -> DataFrame:
-    """The merged copy, range-partitioned on the key, with its ``key_range`` column.
-
-    The key range is numbered before the merge and grouped on with the key,
-    so the range shuffle serves the aggregation and one sort serves both the
-    aggregation and the writer.
-    """
-    sides = tagged_sides(source, target, rules, families)
-    per_range = partitions_per_range(sides, ranges)
-    ranged = sides.repartitionByRange(ranges * per_range, rules.key).withColumn(
-        RANGE_COLUMN, (F.floor(F.spark_partition_id() / F.lit(per_range)) + F.lit(1)).cast("int")
-    )
-    return merge_tagged(ranged, families, rules, unique_changes=True, carry=(RANGE_COLUMN,))
-
-
 def copy_table_resumable(
     spark: SparkSession,
     source: str,
@@ -99,35 +85,37 @@ def copy_table_resumable(
 ) -> DataFrame | None:
     """Copy family by family under the run folder ``run``.
 
-    Each family's step reads the previous committed table (the target at
-    first) and writes a new one; the record of finished families makes a
-    restart continue with the next family.  Returns the final table once
-    every family is in, otherwise None.
+    Each family's cells are written and recorded on their own, and a restart
+    goes on with the families that are missing.  When all are there, one merge
+    brings them into the target, which is published only then.  ``max_units``
+    limits how many families this call writes; the table is returned once it is
+    published, otherwise None.
     """
     assert_new_location(run, [source] + ([target] if target else []))
     done = read_progress(spark, run)
     manifest = read_or_record_manifest(
         spark, run, {"source": source, "target": target, "families": list(families)}, done
     )
-    current = read_target(spark, target, families)
-    written = 0
+    columns = ["PK", *families]
+    if "published" in done:
+        return read_keyed_table(spark, json.loads(done["published"])["path"], columns)
+    paths = {f: json.loads(done[f"family-{f}"])["path"] for f in manifest["families"] if f"family-{f}" in done}
+    missing = [f for f in manifest["families"] if f not in paths]
     src = read_table(spark, source, string_schema(("PK", *families)))
-    if len(done) < len(manifest["families"]) + 1:
+    if missing:
         check_source_keys(src, "PK")
-    for f in manifest["families"]:
-        unit = f"family-{f}"
-        if unit in done:
-            current = read_table(spark, json.loads(done[unit])["path"], string_schema(("PK", *families)))
-            continue
-        if max_units is not None and written >= max_units:
-            return None
-        step_source = src.select("PK", *[F.col(x) if x == f else F.lit(None).cast("string").alias(x) for x in families])
-        merged = copy_merge(step_source, current, rules, families, ranges)
-        path = attempt_location(run, unit)
-        write_keyed_table(merged, path, rules.key, ranges, check_keys=False, already_ranged=True)
-        record_progress(spark, run, unit, {"path": path})
-        current = read_table(spark, path, string_schema(("PK", *families)))
-        written += 1
-    if "published" not in done:
-        record_progress(spark, run, "published")
-    return current.select("PK", *families)
+    for f in missing[:max_units]:
+        paths[f] = attempt_location(run, f"family-{f}")
+        populated_updates(src.select("PK", f), rules, [f]).write.mode("errorifexists").parquet(paths[f])
+        record_progress(spark, run, f"family-{f}", {"path": paths[f]})
+    if len(paths) < len(manifest["families"]):
+        return None
+    cells = [row_versions(read_table(spark, paths[f], string_schema(("PK", f))), [f], rules, source=CHANGE) for f in families]
+    changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cells)
+    current = read_target(spark, target, families)
+    base = None if current is None else row_versions(current, families, rules, source=BASE)
+    merged = merge_by_range(tag_sides(base, changes), rules, families, ranges, unique_changes=False)
+    path = attempt_location(run, "table")
+    write_keyed_table(merged, path, rules.key, ranges, check_keys=False, already_ranged=True)
+    record_progress(spark, run, "published", {"path": path})
+    return read_keyed_table(spark, path, columns)

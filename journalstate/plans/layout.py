@@ -12,6 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from journalstate.operators.merge import merge_tagged
+from journalstate.rules import StatusRules
+
 RANGE_COLUMN = "key_range"
 
 
@@ -76,6 +79,17 @@ def lay_out_with(table: DataFrame, changes: DataFrame, key: str, ranges: int = 5
     return merged.select(checked.alias(key), "row.*", "change", RANGE_COLUMN)
 
 
+def merge_by_range(sides: DataFrame, rules: StatusRules, families, ranges: int = 5, unique_changes: bool = True, keep_empty: bool = True) -> DataFrame:
+    """Merge the tagged ``sides`` of an upsert, range-partitioned on the key, with the range's number.
+
+    The key range is numbered before the merge and grouped on with the key,
+    so the range shuffle serves the aggregation and one sort serves both the
+    aggregation and the writer.
+    """
+    laid = with_key_ranges(sides, rules.key, ranges)
+    return merge_tagged(laid, families, rules, unique_changes, carry=(RANGE_COLUMN,), keep_empty=keep_empty)
+
+
 def write_keyed_table(
     df: DataFrame,
     location: str,

@@ -132,6 +132,14 @@ class ChangeLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def rows(self, schema, before: int | None = None) -> DataFrame:
+        """The newest fold together with the batches after it (only those with an id below ``before``)."""
+        later = self.read(schema, before)
+        fold = self.folded()
+        if fold is None:
+            return later
+        return self.spark.read.schema(schema).parquet(fold[1]).select(*later.columns).unionByName(later)
+
     def base_versions(self, schema, start: DataFrame | None) -> DataFrame | None:
         """What the recorded batches after the newest fold apply to: that fold, else ``start``.
 
@@ -299,17 +307,17 @@ def stream_status_counts(
         _refuse_folded(changes_log, batch_id)
         changes_log.append(batch_id, newest_cells(cells, families, rules, counted_only=True))
         batch = changes_log.read_batch(batch_id, schema)
-        base = changes_log.base_versions(schema, start_versions)
-        earlier = changes_log.read(schema, before=batch_id)
+        earlier = changes_log.rows(schema, before=batch_id)
         touched = key_filter(batch, rules)
-        before = _current_rows(base, earlier, touched, rules)
-        after = _current_rows(base, earlier.unionByName(batch), touched, rules)
+        before = _current_rows(start_versions, earlier, touched, rules)
+        after = _current_rows(start_versions, earlier.unionByName(batch), touched, rules)
         minus = derive_both(before, rules, clock).select(F.col("new_DLS").alias(rules.status), F.lit(-1).alias("d"))
         plus = derive_both(after, rules, clock).select(F.col("new_DLS").alias(rules.status), F.lit(1).alias("d"))
         delta = minus.unionByName(plus).groupBy(rules.status).agg(F.sum("d").cast("bigint").alias("waybills"))
         deltas_log.append(batch_id, delta)
         if (batch_id + 1) % FOLD_EVERY == 0:
-            changes_log.fold(start_versions, schema, families, rules)
+            # Only the changes are folded together; the table they apply to is not rewritten.
+            changes_log.fold(None, schema, families, rules)
 
     run_to_end(stream, run, handle)
     start = status_counts(waybills, rules, clock)
@@ -351,9 +359,8 @@ def stream_refresh_touched_keys(
         _refuse_folded(changes_log, batch_id)
         changes_log.append(batch_id, newest_cells(cells, families, rules, counted_only=True))
         batch = changes_log.read_batch(batch_id, schema)
-        base = changes_log.base_versions(schema, start_versions)
-        earlier = changes_log.read(schema, before=batch_id)
-        merged = _current_rows(base, earlier.unionByName(batch), key_filter(batch, rules), rules)
+        earlier = changes_log.rows(schema, before=batch_id)
+        merged = _current_rows(start_versions, earlier.unionByName(batch), key_filter(batch, rules), rules)
         refreshed = derive_both(merged, rules, clock).select(
             rules.key,
             F.col("new_DLS").alias(rules.status),
@@ -362,7 +369,8 @@ def stream_refresh_touched_keys(
         )
         updates_log.append(batch_id, refreshed)
         if (batch_id + 1) % FOLD_EVERY == 0:
-            changes_log.fold(start_versions, schema, families, rules)
+            # Only the changes are folded together; the table they apply to is not rewritten.
+            changes_log.fold(None, schema, families, rules)
 
     run_to_end(stream, run, handle)
     schema = "PK string, DLS string, DTS string, batch_id bigint"

@@ -61,12 +61,6 @@ def _summed(log: DataFrame) -> DataFrame:
     return log.groupBy(*_SESSION).agg(F.sum("step").cast("int").alias("step")).where("step <> 0")
 
 
-def _logged(log: ChangeLog, before: int | None = None, schema: str = _SESSION_SCHEMA) -> DataFrame:
-    """All rows of the log, or those of batches before ``before``."""
-    empty = log.spark.createDataFrame([], schema)
-    return log.base_versions(empty.schema, empty).unionByName(log.read(empty.schema, before))
-
-
 def _times(sessions: DataFrame) -> DataFrame:
     started, ended = version_time("first").alias("started_at"), version_time("last").alias("ended_at")
     return sessions.select("PK", started, ended, "cells")
@@ -88,11 +82,11 @@ def stream_activity_sessions(
         if reports.is_recorded(batch_id):
             return
         batch = _fingerprint(cells).select("row_key", "version", "one", "two").dropDuplicates(["version", "one", "two"])
-        known = _logged(seen, batch_id, _SEEN_SCHEMA).drop("row_key")
+        known = seen.rows(_SEEN_SCHEMA, batch_id).drop("row_key")
         seen.append(batch_id, batch.join(known, ["version", "one", "two"], "left_anti").select("row_key", "version", "one", "two"))
         new = _parts(seen.read_batch(batch_id, _SEEN_SCHEMA), gap_ms)
 
-        earlier = _logged(sessions, batch_id)
+        earlier = sessions.rows(_SESSION_SCHEMA, batch_id)
         touched = _summed(earlier.join(new.select("PK").distinct(), "PK", "left_semi"))
         after = joined_sessions(touched.select(*_SESSION).unionByName(new), gap_ms)
         sessions.append(batch_id, _summed(after.withColumn("step", F.lit(1)).unionByName(touched.withColumn("step", F.lit(-1)))))
@@ -104,14 +98,14 @@ def stream_activity_sessions(
         was_over = F.coalesce(F.col("last") + gap_ms <= F.lit(moved_from), F.lit(False))
         reports.append(batch_id, _summed(earlier.where(over & ~was_over).unionByName(changed.where(over))))
         if (batch_id + 1) % FOLD_EVERY == 0:
-            seen.replace(batch_id, _logged(seen, schema=_SEEN_SCHEMA).write.parquet)
+            seen.replace(batch_id, seen.rows(_SEEN_SCHEMA).write.parquet)
             for log in (sessions, reports):
-                log.replace(batch_id, _summed(_logged(log)).write.parquet)
+                log.replace(batch_id, _summed(log.rows(_SESSION_SCHEMA)).write.parquet)
 
     run_to_end(cell_stream(spark, cells_location, files_per_trigger), run, handle)
-    return _times(_summed(_logged(sessions)))
+    return _times(_summed(sessions.rows(_SESSION_SCHEMA)))
 
 
 def reported_sessions(spark: SparkSession, run: str) -> DataFrame:
     """The sessions under ``run`` that the stream has moved past, with all corrections so far."""
-    return _times(_summed(_logged(ChangeLog(spark, f"{run}/reports"))))
+    return _times(_summed(ChangeLog(spark, f"{run}/reports").rows(_SESSION_SCHEMA)))
