@@ -25,17 +25,53 @@ LEAST_SURGE = 0.5
 # furniture holds the main text.
 BLOCK_SHARE = 0.9
 
-_RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|title|textarea|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.I | re.S)
-_TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][\w:-]*)([^>]*)>""")
+_RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|title|textarea|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)", re.I | re.S)
+_TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)")
+_MARK = re.compile(r"""[>"']""")
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time u var wbr".split())
 _PARAGRAPH = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th tr".split())
 _FURNITURE = frozenset("nav footer aside form menu button select dialog".split())
 _FURNITURE_ROLE = re.compile(r"""role\s*=\s*["']?(?:navigation|banner|contentinfo|complementary|search|alert|dialog)\b""", re.I)
-_FURNITURE_NAME = re.compile(
-    r"""\b(?:class|id)\s*=\s*(?:"[^"]*?|'[^']*?|)(?<![a-z0-9])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disclaimer|footer|menu|modal|"""
-    r"""nav|navbar|navigation|newsletter|notices?|popup|promo|related|share|sharing|sidebar|sponsored|subscribe|toolbar|widget)(?![a-z0-9])""",
-    re.I,
+_FURNITURE_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disclaimer|footer|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|"
+    r"promo|related|(?<![a-z0-9]-)(?:share|sharing)|(?<=social-)(?:share|sharing)|sidebar|sponsored|subscribe|toolbar|widget)"
 )
+_NAMES = r"""\b(?:class|id)\s*=\s*(?:"[^"]*?|'[^']*?|)"""
+# A container is furniture if a part of its name says so, a paragraph or a piece of a line only by a whole name.
+_FURNITURE_PART = re.compile(_NAMES + r"(?<![a-z0-9])" + _FURNITURE_WORD + r"(?![a-z0-9])", re.I)
+_FURNITURE_NAME = re.compile(_NAMES + r"""(?<![^\s"'=])""" + _FURNITURE_WORD + r"""(?![^\s"'>])""", re.I)
+
+
+def page_tags(page: str) -> list[tuple[int, int, bool, str, str]]:
+    """(start, end, closing, name, attributes) of each tag.
+
+    A tag ends at the first ``>`` outside quotes or, where a quote never ends,
+    at the next one of all.  Where that is gets worked out once for the whole
+    page, from its end, so that open quotes cost no more than others.
+    """
+    marks = [(m.start(), m.group()) for m in _MARK.finditer(page)]
+    end_from: list[int | None] = [None] * (len(marks) + 1)
+    next_end: list[int | None] = [None] * (len(marks) + 1)
+    next_quote: dict[str, int] = {}
+    for i in range(len(marks) - 1, -1, -1):
+        at, mark = marks[i]
+        next_end[i] = at if mark == ">" else next_end[i + 1]
+        if mark == ">":
+            end_from[i] = at
+        elif mark in next_quote:
+            end_from[i] = end_from[next_quote[mark] + 1]
+        next_quote[mark] = i
+    tags, i, at = [], 0, 0
+    while m := _TAG.search(page, at):
+        at = m.end()
+        while i < len(marks) and marks[i][0] < at:
+            i += 1
+        end = end_from[i] if end_from[i] is not None else next_end[i]
+        if end is None:
+            break
+        tags.append((m.start(), end + 1, bool(m[1]), m[2].lower(), page[at:end]))
+        at = end + 1
+    return tags
 
 
 def _unlinked(page: str, tags: list[tuple]) -> list[int]:
@@ -47,16 +83,24 @@ def _unlinked(page: str, tags: list[tuple]) -> list[int]:
     return [*held[1:], held[-1] + (0 if linked else len(page[at:].strip()))]
 
 
-def page_lines(page: str) -> tuple[list[str], list[int]]:
-    """Text of each block, and its length without links; furniture outside the main block is WINDOW empty lines."""
+def page_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
+    """Text of each block, its length without links, and whether an article or main element holds it.
+
+    Furniture outside the main block is WINDOW empty lines.
+    """
     page = _RAW.sub(" ", page)
-    tags = [(m.start(), m.end(), bool(m[1] or m[4]), (m[2] or m[5]).lower(), m[3] or m[6] or "") for m in _TAG.finditer(page)]
+    tags = page_tags(page)
     closed_by, open_tags = {}, {}
     for k, (_, _, closing, name, _) in enumerate(tags):
         if not closing:
             open_tags.setdefault(name, []).append(k)
         elif open_tags.get(name):
             closed_by[open_tags[name].pop()] = k
+    in_code, code_end = [], -1
+    for k, (_, _, closing, name, _) in enumerate(tags):
+        in_code.append(k < code_end)
+        if name in ("pre", "code") and not closing:
+            code_end = max(code_end, closed_by.get(k, k))
     held = _unlinked(page, tags)
     size = lambda k: held[closed_by.get(k, k)] - held[k]
     core = max((k for k, tag in enumerate(tags) if not tag[2] and tag[3] in ("article", "main")), key=size, default=None)
@@ -74,7 +118,10 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
             return False
         if name in _FURNITURE or (name == "header" and not inside):
             return True
-        return bool(attributes and (_FURNITURE_ROLE.search(attributes) or _FURNITURE_NAME.search(attributes)) and not wraps(k))
+        if not attributes or in_code[k]:
+            return False
+        named = _FURNITURE_NAME if name in _INLINE or name in _PARAGRAPH else _FURNITURE_PART
+        return bool(_FURNITURE_ROLE.search(attributes) or named.search(attributes)) and not wraps(k)
 
     # On a page without an article, ``block`` holds the main text; None is the whole page.
     block, within = None, core is None
@@ -92,7 +139,7 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
                 if any(tags[i][3] not in _INLINE for i in range(k + 1, end)):
                     block, within = k, False
     edges = (block, closed_by.get(block))
-    lines, lengths, at, k, linked, inside = [], [], 0, 0, False, 0
+    lines, lengths, own_lines, at, k, linked, inside = [], [], [], 0, 0, False, 0
     text, plain = [], 0
 
     def end_line(gap: int = 0) -> None:
@@ -100,6 +147,7 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
         line = " ".join(html.unescape("".join(text)).split())
         lines.extend([line] * bool(line) + [""] * gap)
         lengths.extend([plain] * bool(line) + [0] * gap)
+        own_lines.extend([inside > 0] * bool(line) + [False] * gap)
         text, plain = [], 0
 
     while k <= len(tags):
@@ -117,27 +165,36 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
             linked = not closing
         elif name not in _INLINE:
             own = name in ("article", "main")
-            inside = max(0, inside + (-1 if closing else 1)) if own else inside
+            after = max(0, inside + (-1 if closing else 1)) if own else inside
             edge = k in edges
             within = not closing if edge else within
-            end_line(WINDOW if edge or (own and not inside + (not closing) > 1) else 0)
+            end_line(WINDOW if edge or (own and min(inside, after) == 0) else 0)
+            inside = after
         k += 1
     end_line()
-    return lines, lengths
+    return lines, lengths, own_lines
 
 
 def main_text(page: str) -> str:
-    """The lines between surge and dive of the densest stretch, joined by spaces."""
-    lines, lengths = page_lines(page)
+    """The lines between surge and dive of the main stretch, joined by spaces.
+
+    Further stretches belong to it if an article or main element holds them and
+    they aren't mostly links, or if they are nearly as dense.
+    """
+    lines, lengths, own_lines = page_lines(page)
     if not any(lines):
         return ""
     length = np.array(lengths, float)
     near = np.convolve(length + np.array([bool(x) for x in lines]) * 1e-3, np.ones(WINDOW))[: len(length)]
     edges = np.flatnonzero(np.diff(np.concatenate([[0], near > 0, [0]])))
     stretches = [(near[a:b].max(), length[a:b].sum(), a, b) for a, b in zip(edges[::2], edges[1::2])]
-    densest, _, *_ = max(stretches, key=lambda s: (s[1], s[0]))
-    main = max(s[1] for s in stretches)
-    kept = [x for surge, total, a, b in stretches if total == main or surge >= max(LEAST_SURGE * densest, 80) for x in lines[a:b]]
+    densest, main, *_ = max(stretches, key=lambda s: (s[1], s[0]))
+
+    def belongs(surge: float, total: float, a: int, b: int) -> bool:
+        written = any(own_lines[a:b]) and 2 * total >= sum(map(len, lines[a:b]))
+        return total == main or written or surge >= max(LEAST_SURGE * densest, 80)
+
+    kept = [x for stretch in stretches if belongs(*stretch) for x in lines[stretch[2] : stretch[3]]]
     return " ".join(x for x in kept if x)
 
 
