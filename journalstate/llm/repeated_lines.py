@@ -22,6 +22,12 @@ LEAST_WORDS = 3
 # to be constant, and share of constant words that a template needs.
 LEAST_SHARE = 0.25
 LEAST_CONSTANT = 0.6
+# A template with variable words says something new in each line unless this
+# share of its words is constant and this many different lines have it.
+LEAST_FIXED = 0.75
+LEAST_VARIANTS = 3
+# Documents of which this share of all words lies in common lines are copies.
+COPY_SHARE = 0.7
 # What can be constant: a word with a letter and without a number.
 _WORD = r"^[^#\p{L}]*+\p{L}[^#]*+$"
 
@@ -61,11 +67,26 @@ def _lines(docs: DataFrame, *fields: str) -> DataFrame:
     return docs.select("doc_id", F.posexplode_outer(rows).alias("place", "row")).select("doc_id", "place", "row.*")
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def _in_copies(found: DataFrame, lines: DataFrame) -> DataFrame:
+    """The recurring lines of documents that are copies of an earlier one as a whole.
+
+    A copy shares most words of both documents with the one that keeps its lines.
+    """
+    sizes = lines.groupBy("doc_id").agg(F.sum("n_words").alias("size"))
+    shared = found.groupBy("doc_id", "kept").agg(F.sum("n_words").alias("shared"))
+    both = shared.join(sizes, "doc_id").join(sizes.select(F.col("doc_id").alias("kept"), F.col("size").alias("kept_size")), "kept")
+    return both.where(F.col("shared") >= COPY_SHARE * (F.col("size") + F.col("kept_size") - F.col("shared"))).select("doc_id")
+
+
+def drop_repeated_lines(docs: DataFrame, keep_copies: bool = False) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with recurring lines dropped.
 
     A line goes when its template occurs in at least two documents, except in
     the first of them, so that what a group of documents shares stays once.
+    Lines that differ in words need more in common: facts told in the same form,
+    such as the capitals of several countries, all stay.  With ``keep_copies``,
+    near copies of a whole document stay as they are, for a search for
+    near-duplicates to find; else little would be left of them to find.
     Adds ``n_lines`` and ``n_dropped``; a column of that name is replaced.
 
     A null text stays null and an empty one empty.  Rows without a doc_id are
@@ -75,7 +96,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
     lines = staged(_lines(texts, "mark", "line", "leaf", "n_words"), "lines")
-    lines = lines.where(F.col("n_words") >= LEAST_WORDS).drop("n_words")
+    lines = lines.where(F.col("n_words") >= LEAST_WORDS)
     first = F.min(F.struct("doc_id", "place"))
     kinds = lines.groupBy("leaf", "line").agg(first.alias("first"), F.max("doc_id").alias("last"))
     kinds = staged(kinds, "line-kinds")
@@ -99,19 +120,23 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             F.count("*").alias("words"),
             F.bit_xor(F.when(F.col("constant"), F.xxhash64("at", "word"))).alias("template"),
         )
-        .where(F.col("constant") >= LEAST_CONSTANT * F.col("words"))
+        .where(F.col("constant") >= LEAST_FIXED * F.col("words"))
         .select("leaf", "line", "template")
     )
 
     named = kinds.join(templates, ["leaf", "line"], "left").withColumn("template", F.coalesce("template", "line"))
-    recurring = named.groupBy("leaf", "template").agg(F.min("first").alias("kept"), F.max("last").alias("last"))
-    recurring = recurring.where(F.col("kept.doc_id") < F.col("last"))
-    dropped = (
-        lines.join(named.join(recurring, ["leaf", "template"]).select("leaf", "line", F.col("kept.doc_id").alias("kept")), ["leaf", "line"])
-        .where("doc_id <> kept")
-        .groupBy(F.col("doc_id").alias("__id"))
-        .agg(F.collect_set(F.xxhash64("place", "mark")).alias("__dropped"))
+    recurring = named.groupBy("leaf", "template").agg(
+        F.min("first").alias("kept"),
+        F.max("last").alias("last"),
+        (F.max(F.col("first.doc_id") < F.col("last")) | (F.count("*") >= LEAST_VARIANTS)).alias("recurs"),
     )
+    recurring = recurring.where("recurs AND kept.doc_id < last")
+    kept_in = named.join(recurring.drop("last"), ["leaf", "template"]).select("leaf", "line", F.col("kept.doc_id").alias("kept"))
+    found = lines.join(kept_in, ["leaf", "line"]).where("doc_id <> kept")
+    if keep_copies:
+        found = staged(found, "found-lines")
+        found = found.join(_in_copies(found, lines), "doc_id", "left_anti")
+    dropped = found.groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set(F.xxhash64("place", "mark")).alias("__dropped"))
     other = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     # With a bounded number of changed documents no text leaves the task that reads it.
     dropped = broadcast_bounded(staged(dropped, "dropped-lines"))
