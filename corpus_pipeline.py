@@ -37,8 +37,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without lines that earlier ones hold; those left without text go.  Rows without an id stay as they are."""
-    cleaned = drop_repeated_lines(docs).where("n_dropped = 0 OR trim(text) <> ''")
+    """Documents without lines that earlier ones hold; those left without text go.
+
+    Near copies of whole documents stay complete for the next stage, which
+    would not know what is left of them.  Rows without an id stay as they are.
+    """
+    cleaned = drop_repeated_lines(docs, keep_copies=True).where("n_dropped = 0 OR trim(text) <> ''")
     if "n_chars" in docs.columns:
         length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
         cleaned = cleaned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
