@@ -45,8 +45,12 @@ def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
-def documents_without_personal_data(spark: SparkSession, tables: str, key: str = "corpus") -> DataFrame:
-    """All documents with personal data and secrets replaced by surrogates."""
+def documents_without_personal_data(spark: SparkSession, tables: str, key: str) -> DataFrame:
+    """All documents with personal data and secrets replaced by surrogates.
+
+    Whoever knows ``key`` can work out the surrogate of a number or name and
+    look for it, so keep it secret.
+    """
     return replace_entities(_table(spark, tables, "documents"), key)
 
 

@@ -19,7 +19,9 @@ SECRET_NAME = (
     r"""["']? {0,2}[=:] {0,2}["']?"""
 )
 FEMALE_TITLE = r"\b(?:Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora)\.? "
-TITLE = r"\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Mme|Monsieur|Madame|Sr|Sra|Señor|Señora)\.? "
+TITLE = r"\b(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Monsieur|Madame|Sr|Sra|Señor|Señora)\.? "
+# After a title that both use, a given name with this ending counts as a woman's.
+OPEN_TITLE = r"\b(?:Dr|Prof)\.? "
 # A secret that is masked already, one sign repeated, is none.
 _MASK = r"""(?<mask>[^\p{L}\p{N}\s])\k<mask>{3,}+[.)\]}>]*+(?![^\s"'=:,;])"""
 # What counts as an entity; where two fit, the first one does.
@@ -28,8 +30,11 @@ PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?!\w)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\w)",
+    # Book numbers, which begin with 978 or 979 and have 13 digits, are none.
+    "card": r"(?<![\w-])(?!97[89](?:[ -]?\d){10}(?![ -]?\d))\d(?:[ -]?\d){12,18}(?!\w)",
+    # With a country code, an area code in brackets, a leading zero or the groups 3-3-4; other numbers are counts or dates.
+    "phone": r"(?<![\w+.-])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){1,3}|\(\d{2,4}\)(?:[ .-]?\d{2,4}){2,3}"
+    r"|0\d{1,4}[ /-]\d{3,4}(?:[ -]?\d{2,4}){1,2}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w)",
     "name": TITLE + r"\p{Lu}\p{L}+(?:[ -]\p{Lu}\p{L}+)*",
 }
 # All of them in one, each tried only where its first character can stand: secrets
@@ -37,7 +42,7 @@ PATTERNS = {
 _ANY_OF = lambda *kinds: "|".join(f"(?:{PATTERNS[k]})" for k in kinds)
 ENTITY = (
     rf"(?=[apstAPST]){PATTERNS['secret']}"
-    rf"|(?<![A-Za-z0-9_])(?:{_ANY_OF('email')}|(?=[AFHMS0-9+(])(?:{_ANY_OF('access_key', 'ip', 'card', 'phone', 'name')}))"
+    rf"|(?<![A-Za-z0-9_])(?:{_ANY_OF('email')}|(?=[ADFHMPS0-9+(])(?:{_ANY_OF('access_key', 'ip', 'card', 'phone', 'name')}))"
 )
 FEMALE_NAMES = ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nina", "Sara", "Sofia")
 MALE_NAMES = ("Adam", "Daniel", "David", "Felix", "Jonas", "Leon", "Martin", "Oscar", "Paul", "Simon")
@@ -52,26 +57,27 @@ def _kind(shown: Column) -> Column:
         .when(shown.rlike("^(?:AKIA|ASIA)[A-Z0-9]{16}$"), "access_key")
         .when(shown.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), "ip")
         .when(shown.rlike(r"^\d(?:[ -]?\d){12,18}$"), "card")
-        .when(shown.rlike(r"^[+(\d][\d .()-]+$"), "phone")
+        .when(shown.rlike(r"^[+(\d][\d .()/-]+$"), "phone")
         .otherwise("secret")
     )
 
 
 def _found(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``parts`` (the text between entities) and ``hits`` (lead, kind, gender, shown, entity)."""
+    """``docs`` with ``__parts`` (the text between entities) and ``__hits`` (lead, kind, gender, shown, entity)."""
     docs = docs.where(F.col("text").rlike(ENTITY))
-    docs = docs.withColumn("parts", F.split("text", ENTITY, -1)).withColumn("shown", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
+    docs = docs.withColumn("__parts", F.split("text", ENTITY, -1)).withColumn("__shown", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
 
     def hit(whole: Column) -> Column:
         lead = F.regexp_extract(whole, f"^(?:{SECRET_NAME}|{TITLE})", 0)
         shown = F.substr(whole, F.length(lead) + 1)
         digits = F.regexp_replace(shown, r"\D", "")
         kind = F.when(lead.rlike("[=:]"), "secret").when(lead != "", "name").otherwise(_kind(shown))
-        gender = F.when(kind == "name", F.when(lead.rlike(FEMALE_TITLE), "f").otherwise("m")).otherwise("")
+        female = lead.rlike(FEMALE_TITLE) | (lead.rlike(OPEN_TITLE) & shown.rlike(r"^\p{L}+a "))
+        gender = F.when(kind == "name", F.when(female, "f").otherwise("m")).otherwise("")
         entity = F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind == "card", digits).when(kind == "email", F.lower(shown)).otherwise(shown)
         return F.struct(lead.alias("lead"), kind.alias("kind"), gender.alias("gender"), shown.alias("shown"), entity.alias("entity"))
 
-    return docs.withColumn("hits", F.transform("shown", hit)).drop("shown")
+    return docs.withColumn("__hits", F.transform("__shown", hit)).drop("__shown")
 
 
 def _with_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -152,8 +158,9 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
 
     The same ``key`` gives the same surrogates.  Finds e-mail addresses,
     secrets named as such, access keys, IP addresses, card and phone numbers,
-    and names after a title, whose surrogates match the title's gender.
-    Numbers that differ only in their layout are one entity.  Secrets that are
+    and names after a title, whose surrogates match the title's gender.  A person
+    with given name and surname keeps one surrogate throughout a document, also
+    where the name stands without a title or the surname alone.  Numbers that differ only in their layout are one entity.  Secrets that are
     masked already (``********``) stay.
 
     Null and empty texts stay as they are; repeated rows are changed alike; an
@@ -163,26 +170,39 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.select(*own).withColumn("text", F.col("text").cast("string"))
     clean = docs.where(~F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))).withColumn("n_replaced", F.lit(0))
     hits = staged(
-        _found(docs.select("text")).select(F.xxhash64("text").alias("print"), F.explode_outer("hits").alias("hit")).select("print", "hit.*").drop("lead", "shown").distinct(),
+        _found(docs.select("text")).select(F.xxhash64("text").alias("print"), F.explode_outer("__hits").alias("hit")).select("print", "hit.*").drop("lead", "shown").distinct(),
         "entities",
     )
     table = surrogate_table(hits, key)
     known = hits.join(table, ["kind", "gender", "entity"]).groupBy(F.col("print").alias("__print"))
     known = known.agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws("|", "kind", "gender", "entity"), "surrogate"))).alias("__known"))
+    surrogate = "__known[concat_ws('|', h.kind, h.gender, h.entity)]"
+    last = lambda name: f"regexp_extract({name}, '[^ ]+$', 0)"
+    people = F.expr(
+        f"""transform(filter(__hits, h -> h.kind = 'name' AND contains(h.entity, ' ')),
+            h -> named_struct('name', h.entity, 'last', {last("h.entity")}, 'new', {surrogate}, 'new_last', {last(surrogate)}))"""
+    )
     # Digits of a number take the places of the entity's digits in its own layout.
     laid_out = F.expr(
-        """transform(hits, h -> concat(h.lead, CASE WHEN h.kind IN ('phone', 'card') THEN array_join(transform(sequence(1, length(h.shown)), j ->
+        f"""transform(__hits, h -> concat(h.lead, CASE WHEN h.kind IN ('phone', 'card') THEN array_join(transform(sequence(1, length(h.shown)), j ->
             CASE WHEN substr(h.shown, j, 1) RLIKE '[0-9]' AND length(regexp_replace(substr(h.shown, j), '[^0-9]', '')) <= length(h.entity)
-            THEN substr(__known[concat_ws('|', h.kind, h.gender, h.entity)],
-                1 + length(h.entity) - length(regexp_replace(substr(h.shown, j), '[^0-9]', '')), 1)
-            ELSE substr(h.shown, j, 1) END), '')
-            || substr(__known[concat_ws('|', h.kind, h.gender, h.entity)], 1 + length(h.entity)) ELSE __known[concat_ws('|', h.kind, h.gender, h.entity)] END))"""
+            THEN substr({surrogate}, 1 + length(h.entity) - length(regexp_replace(substr(h.shown, j), '[^0-9]', '')), 1)
+            ELSE substr(h.shown, j, 1) END), '') || substr({surrogate}, 1 + length(h.entity))
+            WHEN h.kind = 'name' THEN coalesce(get(filter(__people, p -> p.last = h.entity), 0).new_last, {surrogate})
+            ELSE {surrogate} END))"""
+    )
+    whole = lambda name: f"concat('(?<!\\\\p{{L}})', {name}, '(?!\\\\p{{L}})')"
+    # Mentions of the same people without a title.
+    between = F.expr(
+        f"""transform(__parts, part -> aggregate(__people, part, (t, p) ->
+            regexp_replace(regexp_replace(t, {whole("p.name")}, p.new), {whole("p.last")}, p.new_last)))"""
     )
     changed = (
         _found(docs)
         .join(known, F.xxhash64("text") == F.col("__print"))
+        .withColumn("__people", people)
         .withColumn("__new", laid_out)
-        .withColumn("n_replaced", F.size("hits"))
-        .withColumn("text", F.expr("array_join(zip_with(parts, __new, (p, s) -> concat(p, coalesce(s, ''))), '')"))
+        .withColumn("n_replaced", F.size("__hits"))
+        .withColumn("text", F.array_join(F.zip_with(between, "__new", lambda part, new: F.concat(part, F.coalesce(new, F.lit("")))), ""))
     )
     return clean.unionByName(changed.select(*own, "n_replaced"))
