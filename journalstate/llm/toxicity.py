@@ -66,12 +66,19 @@ class FactorizationMachine:
         rows = len(offsets) - 1
         return sigmoid(self._sums(rows, *_terms(data, offsets, self.column))[0])
 
-    def fit(self, row: np.ndarray, term: np.ndarray, label: np.ndarray, weighed: np.ndarray, rounds: int = 250) -> None:
-        """Fit to sorted (row, term) pairs; only terms marked in ``weighed`` get a weight of their own."""
+    def fit(self, pairs: list[np.ndarray], label: np.ndarray, weighed: np.ndarray, rounds: int = 250) -> None:
+        """Fit to sorted ``pairs``, a list of rows and their terms, which is emptied.
+
+        Only terms marked in ``weighed`` get a weight of their own.
+        """
         vectors = self.weights["vectors"]
         steps = Adam({k: self.weights[k] for k in ("bias", "terms")}, rate=0.05, decay=1e-4)
         parts = max(1, round(len(label) / BATCH_ROWS))
-        batches = [(row[row % parts == k] // parts, term[row % parts == k], label[k::parts]) for k in range(parts)]
+        term, row = pairs.pop(), pairs.pop()
+        batches = []
+        for k in range(parts):
+            own = row % parts == k
+            batches.append((row[own] // parts, term[own], label[k::parts]))
         count, mean, largest = len(vectors), np.zeros_like(vectors), 0.0
         for step in range(rounds):
             row, term, label = batches[step % parts]
@@ -111,11 +118,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     rows = training_texts(docs, labels, "toxic", TRAINING_ROWS).mapInArrow(run, "doc_id long, label int, terms array<int>").toArrow().sort_by("doc_id")
     label = rows.column("label").to_numpy().astype(float)
     lists = rows.column("terms").combine_chunks()
-    term = lists.flatten().to_numpy().astype(np.int64)
-    row = np.repeat(np.arange(len(label)), np.diff(lists.offsets.to_numpy()))
+    # The pairs are most of what the driver holds: 32 bits each, and no copy outlives its use.
+    term = lists.flatten().to_numpy()
+    length = np.diff(lists.offsets.to_numpy())
+    row = np.repeat(np.arange(len(label), dtype=np.int32), length)
+    del rows, lists
     toxic, clean = label.sum(), len(label) - label.sum()
     held = np.bincount(term, minlength=1 << TERM_BITS)
-    bad = np.bincount(term, label[row], 1 << TERM_BITS)
+    bad = np.bincount(term[np.repeat(label == 1, length)], minlength=1 << TERM_BITS)
     share = (held + 1) / (len(label) + 2)
     gap = bad / max(toxic, 1) - (held - bad) / max(clean, 1)
     evidence = np.abs(gap) / np.sqrt(share * (1 - share) * (1 / max(toxic, 1) + 1 / max(clean, 1)))
@@ -130,7 +140,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     model = FactorizationMachine(column, weights)
     if len(used):
         kept = column[term] >= 0
-        model.fit(row[kept], column[term[kept]].astype(np.int64), label, evidence[used] >= LEAST_EVIDENCE)
+        row, term = row[kept], column[term[kept]]
+        pairs = [row, term]
+        del row, term, kept
+        model.fit(pairs, label, evidence[used] >= LEAST_EVIDENCE)
     return model
 
 
