@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from journalstate.functions.clock import REPORT_AS_OF, Clock, resolve_clock
 from journalstate.operators import cells as cl
-from journalstate.operators import closing, consignments
+from journalstate.operators import closing, consignments, double_booking, forecast
 from journalstate.operators import history as hs
 from journalstate.operators import journal as jn
 from journalstate.operators import keys as ks
@@ -208,6 +208,19 @@ def closing_times_by_service(spark: SparkSession, tables_dir: str, as_of=None) -
     )
 
 
+def expected_closing_times(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """When each open waybill will close, from how all shipments moved on after the same kind of scan."""
+    known = load(spark, tables_dir, "status_codes").select("code").limit(MAX_STATUS_CODES).collect()
+    return forecast.expected_closing_times(
+        _waybills(spark, tables_dir), [r["code"] for r in known], rules_for(spark, tables_dir), clock_for(spark, as_of)
+    )
+
+
+def double_booked_waybills(spark: SparkSession, tables_dir: str, min_similarity: float = 0.8) -> DataFrame:
+    """Pairs of waybills whose journals hold nearly the same scans."""
+    return double_booking.double_booked_waybills(_waybills(spark, tables_dir), StatusRules(), min_similarity)
+
+
 def consignment_status(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """How far each group of linked waybills is delivered."""
     return consignments.consignment_status(
