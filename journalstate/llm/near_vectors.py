@@ -9,10 +9,11 @@ vectors compared with the whole table.  Cosines in double precision decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from journalstate.llm.components import connected_components, smallest_labels, staged
 from journalstate.llm.near_text import _whole_groups
@@ -41,6 +42,12 @@ def fit_codebook(points: np.ndarray, codes: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def unit_rows(rows: np.ndarray) -> np.ndarray:
+    """``rows`` scaled to length 1 in double precision."""
+    rows = rows / np.abs(rows).max(1, keepdims=True).astype(np.float64)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 class MultiIndex:
     """Cells of a product grid and the order in which a vector visits them."""
 
@@ -52,8 +59,7 @@ class MultiIndex:
         out = np.zeros((len(vectors), self.width))
         for row, vector in zip(out, vectors):
             row[: len(vector)] = vector
-        out /= np.abs(out).max(1, keepdims=True)
-        return out / np.linalg.norm(out, axis=1, keepdims=True)
+        return unit_rows(out)
 
     def visits(self, units: np.ndarray, cells: int) -> np.ndarray:
         """The ``cells`` nearest cells of each vector, nearest first.
@@ -137,8 +143,12 @@ def _places_at_threshold(index: MultiIndex, probes: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"place": [index.places(p, c)[0] for p, c in zip(probes, cells)], "share": 1.0})
 
 
-def _compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _compared(frames: Iterator[pd.DataFrame], stored: type) -> Iterator[pd.DataFrame]:
     """Visitors against the residents of their part: links counted, groups tied to their smallest row."""
+
+    def units(packed: pd.Series) -> np.ndarray:
+        return unit_rows(np.frombuffer(b"".join(packed), stored).reshape(len(packed), -1))
+
     for frame in _whole_groups(frames, "part"):
         part, node, home = frame["part"].to_numpy(), frame["node"].to_numpy(), frame["home"].to_numpy()
         copies = frame["copies"].to_numpy()
@@ -148,7 +158,7 @@ def _compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             resident = first + np.flatnonzero(home[first:end])
             if not len(visitor) or not len(resident):
                 continue
-            left, right = (np.stack(frame["unit"].iloc[x].to_numpy()) for x in (visitor, resident))
+            left, right = (units(frame["vector"].iloc[x]) for x in (visitor, resident))
             linked = (left @ right.T >= LEAST_COSINE) & (node[visitor][:, None] != node[resident][None, :])
             count = linked @ copies[resident]
             a, b = np.nonzero(linked)
@@ -197,7 +207,8 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     nodes = staged(nodes, "vectors")
     count = nodes.count()
     if count:
-        found = _linked(nodes, *_fit(nodes, count))
+        single = isinstance(getattr(vectors.schema["embedding"].dataType, "elementType", None), T.FloatType)
+        found = _linked(nodes, *_fit(nodes, count), np.float32 if single else np.float64)
     else:
         found = classes.selectExpr("node AS a", "node AS b", "0L AS links").limit(0)
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
@@ -223,8 +234,11 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _linked(nodes: DataFrame, index: MultiIndex, visits: int) -> DataFrame:
-    """(a, b, links) of every visit: links counted per vector, and ties between linked ones."""
+def _linked(nodes: DataFrame, index: MultiIndex, visits: int, stored: type) -> DataFrame:
+    """(a, b, links) of every visit: links counted per vector, and ties between linked ones.
+
+    Vectors travel as the bytes of their ``stored`` type, which holds them exactly.
+    """
 
     def filed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -236,14 +250,14 @@ def _linked(nodes: DataFrame, index: MultiIndex, visits: int) -> DataFrame:
                         "node": some["node"],
                         "copies": some["copies"],
                         "length": some["embedding"].map(len),
-                        "unit": list(units),
+                        "vector": [np.asarray(v, stored).tobytes() for v in some["embedding"]],
                         "cells": list(index.visits(units, visits)),
                     }
                 )
 
-    placed = nodes.mapInPandas(filed, "node long, copies long, length int, unit array<double>, cells array<long>")
+    placed = nodes.mapInPandas(filed, "node long, copies long, length int, vector binary, cells array<long>")
     placed = staged(placed, "visits")
-    own = ["node", "copies", "unit"]
+    own = ["node", "copies", "vector"]
     visitors = placed.select(*own, "length", F.explode("cells").alias("cell"), F.lit(False).alias("home"))
     residents = placed.select(*own, "length", F.col("cells")[0].alias("cell"), F.lit(True).alias("home"))
     # Blocks of a cell's visitors meet blocks of its residents, each pair of blocks in one part.
@@ -261,5 +275,7 @@ def _linked(nodes: DataFrame, index: MultiIndex, visits: int) -> DataFrame:
         )
 
     parts = dealt(visitors, "v", "r").unionByName(dealt(residents, "r", "v"))
-    found = parts.repartition("part").sortWithinPartitions("part").mapInPandas(_compared, "a long, b long, links long")
+    found = parts.repartition("part").sortWithinPartitions("part").mapInPandas(
+        partial(_compared, stored=stored), "a long, b long, links long"
+    )
     return staged(found, "vector-links")

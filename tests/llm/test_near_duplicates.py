@@ -60,7 +60,8 @@ def test_texts_without_ids_and_empty_tables(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_vectors_match_all_pairs(spark):
+@pytest.mark.parametrize("stored", ["double", "float"])
+def test_vectors_match_all_pairs(spark, stored):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))
     rows = [c + rng.normal(size=16) * s for c in centres for s in (0, 0, 0.1, 0.2, 0.35, 0.4)]
@@ -68,7 +69,7 @@ def test_vectors_match_all_pairs(spark):
     links = unit @ unit.T >= 0.9
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] + [1.0] * 15]
     data = [(i, [float(x) for x in r]) for i, r in enumerate(rows)] + [(1000 + i, r) for i, r in enumerate(odd)]
-    found = {r["vec_id"]: r for r in near_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()}
+    found = {r["vec_id"]: r for r in near_vectors(spark.createDataFrame(data, f"vec_id long, embedding array<{stored}>")).collect()}
     want = _groups(len(rows), lambda i, j: links[i, j])
     assert [found[i]["n_links"] for i in range(len(rows))] == list(links.sum(1) - 1)
     assert [found[i]["component_id"] for i in range(len(rows))] == want
