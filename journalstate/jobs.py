@@ -48,6 +48,14 @@ def rules_for(spark: SparkSession, tables_dir: str) -> StatusRules:
     return rules_from_status_codes(load(spark, tables_dir, "status_codes"))
 
 
+def _known_codes(spark: SparkSession, tables_dir: str) -> list[str]:
+    """All status codes, of whatever kind."""
+    rows = load(spark, tables_dir, "status_codes").select("code").limit(MAX_STATUS_CODES + 1).collect()
+    if len(rows) > MAX_STATUS_CODES:
+        raise ValueError(f"status code table has more than {MAX_STATUS_CODES} codes")
+    return [r["code"] for r in rows]
+
+
 def _waybills(spark: SparkSession, tables_dir: str, cpu_heavy: bool = True) -> DataFrame:
     """The waybill table; spread over the cores first when its rows feed journal searches."""
     table = load(spark, tables_dir, "waybills")
@@ -210,9 +218,8 @@ def closing_times_by_service(spark: SparkSession, tables_dir: str, as_of=None) -
 
 def expected_closing_times(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """When each open waybill will close, from how all shipments moved on after the same kind of scan."""
-    known = load(spark, tables_dir, "status_codes").select("code").limit(MAX_STATUS_CODES).collect()
     return forecast.expected_closing_times(
-        _waybills(spark, tables_dir), [r["code"] for r in known], rules_for(spark, tables_dir), clock_for(spark, as_of)
+        _waybills(spark, tables_dir), _known_codes(spark, tables_dir), rules_for(spark, tables_dir), clock_for(spark, as_of)
     )
 
 
@@ -252,13 +259,10 @@ def repair_waybill_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repair_journals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide table with mended journals, their scans in time order."""
-    codes = load(spark, tables_dir, "status_codes").select("code").limit(MAX_STATUS_CODES + 1).collect()
-    if len(codes) > MAX_STATUS_CODES:
-        raise ValueError(f"status code table has more than {MAX_STATUS_CODES} codes")
     return maintenance.repair_waybill_journals(
         spark,
         table_location(tables_dir, "waybills"),
-        [r["code"] for r in codes],
+        _known_codes(spark, tables_dir),
         new_location(spark, "repaired-journals"),
         StatusRules(),
     )
