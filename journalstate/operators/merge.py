@@ -17,7 +17,7 @@ from journalstate.functions.values import is_populated
 from journalstate.operators.cells import cell_versions, is_counted, row_versions
 from journalstate.rules import COPY_FAMILIES, WAYBILL_FAMILIES, StatusRules
 
-BASE, CHANGE = 0, 1
+BASE, CHANGE, BESIDE = 0, 1, 2
 
 
 def _checked_key(key: str) -> Column:
@@ -44,6 +44,7 @@ def merge_tagged(
     carry: tuple[str, ...] = (),
     keep_versions: bool = False,
     keep_empty: bool = True,
+    beside: tuple[str, ...] = (),
 ) -> DataFrame:
     """Keep the greatest (source, version, value) per key and family.
 
@@ -55,9 +56,11 @@ def merge_tagged(
     With ``keep_versions`` each family keeps the whole winning struct
     instead of its value, so the result can be merged again later.  Without
     ``keep_empty``, keys that only the changes have need a value to get a row.
+    ``beside`` columns hold one value per key, on any of its rows, and are kept.
     """
     merged = tagged.groupBy(*carry, rules.key).agg(
         *[(F.max(f) if keep_versions else F.max(f)["value"]).alias(f) for f in families],
+        *[F.first(c, ignorenulls=True).alias(c) for c in beside],
         F.count_if(F.col("__side") == BASE).alias("__base_rows"),
         F.count_if(F.col("__side") == CHANGE).alias("__change_rows"),
     )
@@ -66,7 +69,7 @@ def merge_tagged(
     if not keep_empty:
         repeated = (F.col("__change_rows") > 1) | F.col(rules.key).isNull()
         merged = merged.where((F.col("__base_rows") > 0) | F.coalesce(*families).isNotNull() | repeated)
-    return merged.select(*carry, _checked_key(rules.key).alias(rules.key), *families)
+    return merged.select(*carry, _checked_key(rules.key).alias(rules.key), *families, *beside)
 
 
 def merge_versions(
