@@ -11,34 +11,54 @@ from journalstate.sources.storage import staged
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) of every node in ``links`` (a, b): the smallest node it reaches.
 
-    Alternates two steps until nothing changes: each node hands its larger
-    neighbours, then its smaller ones, to the smallest it knows.  Every step is
-    one grouped minimum, which is combined before the shuffle, and one join
-    with a single row per node, which keeps nodes with very many links out of
-    the shuffle.  The number of rounds grows with the logarithm of the longest
-    chain.  Self-links are allowed; an empty table gives an empty one.
+    Each round first sets aside the nodes whose only neighbour is smaller: they
+    belong wherever that neighbour belongs, and nothing else hangs on them.
+    Among the rest, each node hands its larger neighbours, then its smaller
+    ones, to the smallest it knows, which leaves more such nodes for the next
+    round.  So finished groups drop out and the rounds soon work on few links.
+    At the end the nodes set aside take their neighbour's component, last round
+    first.
+
+    Links are matched with a single row per node, which keeps nodes with very
+    many links out of the shuffle.  The number of rounds grows with the
+    logarithm of the longest chain.  Self-links are allowed; an empty table
+    gives an empty one.
     """
-    links = links.where("a IS NOT NULL AND b IS NOT NULL")
-    alone = links.where("a = b").select("a", "b")
+    links = staged(links.where("a IS NOT NULL AND b IS NOT NULL"), "all-links")
+    found = links.where("a = b").select("a", "b")
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    seen = None
-    while True:
-        links = staged(links, "links")
-        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == seen or state[0] == 0:
-            break
-        seen = state
+    rounds = []
+    while not (links := staged(links, "links")).isEmpty():
         both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count("*").alias("n"))
-        larger = join_lookup(both, least, "a", "n").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        larger = larger.distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
-        links = (
-            join_lookup(larger, least, "a", "n")
-            .select(F.explode(F.array(F.struct("b", "m"), F.struct(F.col("a").alias("b"), "m"))).alias("x"))
-            .select(F.col("x.b").alias("a"), F.col("x.m").alias("b"))
-            .where("a <> b")
-            .distinct()
-        )
-    nodes = links.union(links.select("b", "b")).union(alone)
-    return nodes.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+        nodes = staged(both.groupBy("a").agg(F.min("b").alias("b"), F.count("*").alias("n")), "linked-nodes")
+        rounds.append(nodes.where("n = 1 AND b < a").select("a", "b"))
+        links = _nearer_links(links, nodes.where("n > 1 OR b > a"))
+    settled = None
+    for aside in reversed(rounds):
+        if settled is not None:
+            named = aside.groupBy("b").agg(F.count("*").alias("n"))
+            component = named.join(settled.toDF("b", "m"), "b", "left").select("b", F.coalesce("m", "b").alias("m"), "n")
+            aside = staged(join_lookup(aside, component, "b", "n").select("a", F.col("m").alias("b")), "components")
+        settled = aside if settled is None else settled.union(aside)
+    if settled is not None:
+        found = found.union(settled).union(settled.select("b", "b"))
+    return found.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+
+
+def _nearer_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links (larger a, smaller b) between ``nodes``, moved to the smallest neighbours.
+
+    ``nodes`` has each node a that takes part, its smallest neighbour b and its
+    number of links n.
+    """
+    inner = join_lookup(links, nodes.select("a", "n"), "a", "n")
+    least = nodes.select(F.col("a").alias("b"), F.least("a", "b").alias("m"), "n")
+    larger = join_lookup(inner, least, "b", "n").select("a", F.col("m").alias("b")).distinct()
+    least = larger.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+    return (
+        join_lookup(larger, least, "a", "n")
+        .select(F.explode(F.array(F.struct("b", "m"), F.struct(F.col("a").alias("b"), "m"))).alias("x"))
+        .select(F.col("x.b").alias("a"), F.col("x.m").alias("b"))
+        .where("a <> b")
+        .distinct()
+    )

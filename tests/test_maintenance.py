@@ -11,6 +11,7 @@ import pytest
 
 from journalstate import jobs
 from journalstate.functions.clock import resolve_clock
+from journalstate.operators import components
 from journalstate.operators.common import HEAVY_KEYS
 from journalstate.operators.components import connected_components
 from journalstate.operators.consignments import consignment_status
@@ -175,6 +176,24 @@ def test_components_with_more_busy_nodes_than_are_broadcast(spark):
     assert {r["node"]: r["component"] for r in got.collect()} == smallest_reachable(nodes, links)
 
 
+def test_finished_groups_take_no_part_in_later_rounds(spark, monkeypatch):
+    chain = random.Random(5).sample(range(10_000, 10_060), 60)
+    links = [(i, i + 1) for i in range(0, 2000, 2)] + list(zip(chain, chain[1:]))
+    sizes, staged = [], components.staged
+
+    def counted(df, name):
+        out = staged(df, name)
+        if name == "links":
+            sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(components, "staged", counted)
+    got = connected_components(spark.createDataFrame(links, "a long, b long"))
+    nodes = {n for link in links for n in link}
+    assert {r["node"]: r["component"] for r in got.collect()} == smallest_reachable(nodes, links)
+    assert sizes[0] == len(links) and max(sizes[1:]) < 60
+
+
 def test_archive_and_remaining_rows_hold_every_key_once(spark, tables):
     codes = closure_codes(tables)
     due, left = [], []
