@@ -1,11 +1,14 @@
 """Held-out accuracy of the text classifiers on made-up documents."""
 
 import random
+import tracemalloc
+from functools import partialmethod
 
 import pytest
 
+from journalstate.llm import toxicity
 from journalstate.llm.quality import fit_quality, quality_scores
-from journalstate.llm.toxicity import fit_toxicity, toxicity_scores
+from journalstate.llm.toxicity import FactorizationMachine, fit_toxicity, toxicity_scores
 
 
 @pytest.mark.parametrize("label, fit, score", [("toxic", fit_toxicity, toxicity_scores), ("quality", fit_quality, quality_scores)])
@@ -46,3 +49,20 @@ def test_pairs_of_terms_count_without_their_terms(spark):
     model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
     held = toxicity_scores(docs, model).where("held_out").collect()
     assert sum(r["predicted"] == labels[r["doc_id"]][1] for r in held) >= 0.95 * len(held)
+
+
+def test_the_fit_holds_little_beside_its_terms(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "BATCH_ROWS", 100)
+    monkeypatch.setattr(FactorizationMachine, "fit", partialmethod(FactorizationMachine.fit, rounds=10))
+    # Some 2.4 million terms of 4 bytes, in 10 batches.
+    words = "array_join(transform(sequence(1, 1000), i -> substr(md5(string(pmod(hash(id, i), 20000))), 1, 6)), ' ')"
+    docs = spark.range(1250).selectExpr("id AS doc_id", f"{words} AS text")
+    labels = spark.range(1250).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    tracemalloc.start()
+    try:
+        model = fit_toxicity(docs, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.weights["terms"]) > 20_000
+    assert peak < 50e6
