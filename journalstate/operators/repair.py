repair_journals: mend each journal entry once, and only if it is damaged

Symptom: repair_journals spends most of its time on the journal expression, far more than on reading and writing the table.
Evidence: mending a code used the entry with its mended time in many places, and each use tested and mended the time again; every entry with a known code was also taken apart and joined again, although nearly all already hold it in its stored form.
Fix: times are mended in a first pass over the entries and codes in a second one, which rebuilds only entries whose code is in lower case or lacks its closing delimiter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1117 -> 620 s, shuffle 3.01 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.57 GB, longest task 38 -> 16 s, peak JVM execution memory of a task 143 -> 35 MB; at 6 GB of input CPU 5552 -> 2738 s, shuffle 18.05 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 19.93 -> 15.32 GB, longest task 70 -> 27 s, peak JVM execution memory of a task 143 -> 105 MB; with hot keys, at 1 GB of input CPU 1170 -> 611 s, shuffle 3.01 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.56 GB, longest task 41 -> 14 s, peak JVM execution memory of a task 143 -> 35 MB.

@@ -85,16 +85,22 @@ def repaired_journal(journal: Column, codes: list[str], rules: StatusRules) -> C
     """
     known = F.array(*[F.lit(c) for c in codes])
 
-    def mended(e: Column) -> Column:
+    def with_time(e: Column) -> Column:
         spaced = F.overlay(e, F.lit(" "), F.lit(11), F.lit(1))
-        timed = F.when(F.substring(e, 11, 1).isin("T", "_") & entry_time(spaced).isNotNull(), spaced).otherwise(e)
-        fields = F.split(timed, rules.field_delimiter, -1)
-        code = F.translate(F.get(fields, 1), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+        return F.when(F.substring(e, 11, 1).isin("T", "_") & entry_time(spaced).isNotNull(), spaced).otherwise(e)
+
+    def with_code(e: Column) -> Column:
+        fields = F.split(e, rules.field_delimiter, -1)
+        held = F.get(fields, 1)
+        code = F.translate(held, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
         rest = F.when(F.size(fields) > 2, F.slice(fields, 3, F.greatest(F.size(fields) - 2, F.lit(0)))).otherwise(F.array(F.lit("")))
         whole = F.concat(F.array(F.get(fields, 0), code), rest)
-        return F.when(F.array_contains(known, code), F.array_join(whole, rules.field_delimiter)).otherwise(timed)
+        damaged = (held != code) | (F.size(fields) == 2)
+        return F.when(damaged & F.array_contains(known, code), F.array_join(whole, rules.field_delimiter)).otherwise(e)
 
-    pieces = F.array_distinct(F.filter(F.transform(F.split(journal, r"\|", -1), mended), lambda e: e != ""))
+    # Two passes, as each use of an entry while its code is mended would otherwise mend its time again.
+    mended = F.transform(F.transform(F.split(journal, r"\|", -1), with_time), with_code)
+    pieces = F.array_distinct(F.filter(mended, lambda e: e != ""))
     placed = F.transform(pieces, lambda e, i: F.struct(entry_time(e).alias("at"), i.alias("place"), e.alias("entry")))
     return F.array_join(F.transform(F.sort_array(placed), lambda x: x["entry"]), rules.entry_delimiter)
 

@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from journalstate import jobs
 from journalstate.functions.clock import resolve_clock
@@ -15,7 +16,7 @@ from journalstate.operators import components
 from journalstate.operators.common import HEAVY_KEYS
 from journalstate.operators.components import connected_components
 from journalstate.operators.consignments import consignment_status
-from journalstate.operators.repair import merge_same_waybill, repair_journals, shared_keys
+from journalstate.operators.repair import merge_same_waybill, repair_journals, repaired_journal, shared_keys
 from journalstate.plans.maintenance import archive_closed, repair_waybill_keys, rollback_refresh
 from journalstate.rules import StatusRules
 from journalstate.sources.storage import new_location
@@ -128,6 +129,20 @@ def test_repaired_journals_are_in_time_order(spark, tables):
     assert rows(again.collect()) == rows(as_rows(expected))
 
 
+def test_repair_reads_the_time_of_an_entry_to_mend_and_to_sort_it_only(spark):
+    assert str(repaired_journal(F.col("journal"), ["S001"], RULES)).lower().count("rlike") == 2
+
+
+def test_repair_of_odd_journals(spark):
+    """Made-up journals: pieces of damaged entries in any order."""
+    rng = random.Random(3)
+    pieces = ["~", "~", "|", "|", "T", "s001", "S001", "t9", "2024-01-02T10:00:00", "2024-01-02_10:00:00", "2024-02-30T10:00:00", "é", " "]
+    journals = [None, "", "|", *["".join(rng.choices(pieces, k=rng.randrange(14))) for _ in range(2000)]]
+    table = spark.createDataFrame([(j,) for j in journals], "journal string")
+    got = table.select("journal", repaired_journal(F.col("journal"), ["S001", "t9"], RULES)).collect()
+    assert rows(got) == rows((j, mended(j, {"S001", "t9"})) for j in journals)
+
+
 def smallest_reachable(nodes, links) -> dict:
     near = defaultdict(set)
     for a, b in links:
