repair_journals: repair rows in their key range and find old journals without a join

Symptom: repair_journals read the table three times, repaired every journal twice for one written table and shuffled two and a half times its data.
Evidence: the range partitioning sampled rows that were already repaired, which repaired them all once more; the old journals of changed rows then came from a join of the input with the table just written, with both sides shuffled and sorted.
Fix: rows are laid out in their key ranges first and repaired there, so the sampling is a plain scan; the old journals are filtered out of one scan of the three columns they need, without a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1117 -> 620 s, shuffle 3.01 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.57 GB, longest task 38 -> 16 s, peak JVM execution memory of a task 143 -> 35 MB; at 6 GB of input CPU 5552 -> 2738 s, shuffle 18.05 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 19.93 -> 15.32 GB, longest task 70 -> 27 s, peak JVM execution memory of a task 143 -> 105 MB; with hot keys, at 1 GB of input CPU 1170 -> 611 s, shuffle 3.01 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.56 GB, longest task 41 -> 14 s, peak JVM execution memory of a task 143 -> 35 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from journalstate.functions.entries import entry_time
@@ -108,3 +111,9 @@ def repaired_journal(journal: Column, codes: list[str], rules: StatusRules) -> C
 def repair_journals(waybills: DataFrame, codes: list[str], rules: StatusRules, journals=JOURNALS) -> DataFrame:
     """The table with each journal repaired; NULL journals stay NULL."""
     return waybills.withColumns({j: repaired_journal(F.col(j), codes, rules) for j in journals})
+
+
+def rows_to_repair(waybills: DataFrame, codes: list[str], rules: StatusRules, journals=JOURNALS) -> DataFrame:
+    """Key and stored journals of the rows that ``repair_journals`` changes."""
+    changed = [~repaired_journal(F.col(j), codes, rules).eqNullSafe(F.col(j)) for j in journals]
+    return waybills.where(reduce(or_, changed)).select(rules.key, *journals)

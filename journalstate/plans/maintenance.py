@@ -15,8 +15,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 from journalstate.functions.clock import resolve_clock
 from journalstate.operators.closing import closed_long_ago
 from journalstate.operators.history import restored_values
-from journalstate.operators.repair import merge_same_waybill, repair_journals, shared_keys
-from journalstate.plans.layout import lay_out_with, read_keyed_table, write_keyed_table
+from journalstate.operators.repair import merge_same_waybill, repair_journals, rows_to_repair, shared_keys
+from journalstate.plans.layout import lay_out_with, read_keyed_table, with_key_ranges, write_keyed_table
 from journalstate.rules import StatusRules
 from journalstate.sources.storage import (
     assert_new_location,
@@ -66,19 +66,15 @@ def repair_waybill_journals(spark: SparkSession, table: str, codes: list[str], o
     """Write the table with repaired journals; return it.
 
     The old journals of changed rows are kept in ``old_journals`` beside the
-    repaired ``table``.
+    repaired ``table``.  Rows are repaired once they are in their key range, so
+    that the sampling for the ranges reads them as they are.
     """
     assert_new_location(output, [table])
     rows = read_table(spark, table, WAYBILL_SCHEMA)
-    repaired = repair_journals(rows, codes, rules)
-    write_keyed_table(repaired, f"{output}/table", rules.key)
-    written = read_keyed_table(spark, f"{output}/table", rows.columns)
-    journals = [rules.journal, "SRJ"]
-    new = written.select(rules.key, *[F.col(j).alias(f"new_{j}") for j in journals])
-    changed = ~(F.col(journals[0]).eqNullSafe(F.col(f"new_{journals[0]}")) & F.col(journals[1]).eqNullSafe(F.col(f"new_{journals[1]}")))
-    old = rows.select(rules.key, *journals).join(new, rules.key).where(changed).select(rules.key, *journals)
-    old.write.mode("errorifexists").parquet(f"{output}/old_journals")
-    return written
+    repaired = repair_journals(with_key_ranges(rows, rules.key), codes, rules)
+    write_keyed_table(repaired, f"{output}/table", rules.key, already_ranged=True)
+    rows_to_repair(rows, codes, rules).write.mode("errorifexists").parquet(f"{output}/old_journals")
+    return read_keyed_table(spark, f"{output}/table", rows.columns)
 
 
 def archive_closed(

@@ -17,7 +17,8 @@ from journalstate.operators.common import HEAVY_KEYS
 from journalstate.operators.components import connected_components
 from journalstate.operators.consignments import consignment_status
 from journalstate.operators.repair import merge_same_waybill, repair_journals, repaired_journal, shared_keys
-from journalstate.plans.maintenance import archive_closed, repair_waybill_keys, rollback_refresh
+from journalstate.plans import maintenance
+from journalstate.plans.maintenance import archive_closed, repair_waybill_journals, repair_waybill_keys, rollback_refresh
 from journalstate.rules import StatusRules
 from journalstate.sources.storage import new_location
 from journalstate.sources.tables import WAYBILL_SCHEMA, load, table_location
@@ -143,6 +144,28 @@ def test_repair_of_odd_journals(spark):
     assert rows(got) == rows((j, mended(j, {"S001", "t9"})) for j in journals)
 
 
+def test_rows_are_repaired_in_their_range_and_old_journals_kept(spark, tmp_path, monkeypatch):
+    """Made-up journals: damaged, sound, missing and empty ones in either family."""
+    journals = [None, NA, "", "||", "2024-01-02 10:00:00~S001~A", "2024-01-02T10:00:00~s001", "b|a|b", "a|"]
+    table = [(f"k{i}{j}", p, *[None] * 6, s) for i, p in enumerate(journals) for j, s in enumerate(journals)]
+    spark.createDataFrame(table, WAYBILL_SCHEMA).write.parquet(f"{tmp_path}/in")
+    repaired = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(key):
+        repaired.add(1)
+        return key
+
+    monkeypatch.setattr(maintenance, "repair_journals", lambda rows, *more: repair_journals(rows.withColumn("PK", counted("PK")), *more))
+    got = repair_waybill_journals(spark, f"{tmp_path}/in", ["S001"], f"{tmp_path}/out", RULES)
+    assert repaired.value == len(table)
+    new = {w[0]: (mended(w[1], {"S001"}), mended(w[8], {"S001"})) for w in table}
+    assert rows(got.select("PK", "PDJ", "SRJ").collect()) == rows((k, *v) for k, v in new.items())
+    old = spark.read.parquet(f"{tmp_path}/out/old_journals")
+    assert old.columns == ["PK", "PDJ", "SRJ"]
+    assert rows(old.collect()) == rows((w[0], w[1], w[8]) for w in table if (w[1], w[8]) != new[w[0]])
+
+
 def smallest_reachable(nodes, links) -> dict:
     near = defaultdict(set)
     for a, b in links:
