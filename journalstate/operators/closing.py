closing_times_by_service: derive each waybill's status once

Symptom: closing_times_by_service takes about four times the CPU of deriving the statuses it reports on.
Evidence: the filter on closing and first scan times was pushed below the status rules, which put every rule and journal search into the filter in full; searches that the rules share were repeated there for each use, and all ran again for the rows kept.
Fix: there is no filter before the grouping any more; a waybill without one of the two times has no duration, so it isn't counted, and groups without counted waybills are dropped afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1084 -> 276 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 91 -> 17 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 4917 -> 1068 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.38 GB, longest task 124 -> 31 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 1161 -> 284 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 100 -> 20 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -49,10 +49,17 @@ def closing_times_by_service(waybills: DataFrame, rules: StatusRules, clock: Clo
         F.date_trunc("minute", F.array_min(entry_times(F.col(rules.journal), rules))).cast("timestamp_ntz").alias("first"),
     )
     group = ["service", "month"]
+    # Waybills without a closing or first time have no minutes and aren't counted.
+    # A filter on those times would go below the status rules and run them again.
     durations = (
-        counted.where("closed IS NOT NULL AND first IS NOT NULL")
-        .groupBy("service", F.substring(F.col("closed").cast("string"), 1, 7).alias("month"), F.expr("timestampdiff(MINUTE, first, closed)").alias("minutes"))
-        .agg(F.count("*").alias("n"))
+        counted.select(
+            "service",
+            F.substring(F.col("closed").cast("string"), 1, 7).alias("month"),
+            F.expr("timestampdiff(MINUTE, first, closed)").alias("minutes"),
+        )
+        .groupBy(*group, "minutes")
+        .agg(F.count("minutes").alias("n"))
+        .where("n > 0")
     )
     in_group = Window.partitionBy(*group)
     ranked = durations.select(

@@ -6,17 +6,20 @@ import datetime as dt
 import os
 import random
 from collections import defaultdict
+from itertools import product
 from math import ceil
 
 import pytest
 
 from journalstate import jobs
+from journalstate.functions.clock import resolve_clock
+from journalstate.operators.closing import closing_times_by_service
 from journalstate.operators.common import ordered_fill
 from journalstate.operators.history import compacted, lost_journal_entries
 from journalstate.operators.summaries import add_to_summaries, distinct_waybills
 from journalstate.plans.maintenance import rollback_refresh
 from journalstate.rules import StatusRules
-from journalstate.sources.tables import CELL_SCHEMA, load, table_location
+from journalstate.sources.tables import CELL_SCHEMA, WAYBILL_SCHEMA, load, table_location
 from journalstate.streaming.sessions import reported_sessions, stream_activity_sessions
 from tests.compare import rows
 from tests.plain_rules import EPOCH, NA, closure_codes, derive, entries, live_cells, read, real_time, text
@@ -205,6 +208,24 @@ def test_closing_times(spark, tables):
     assert rows(jobs.closing_times_by_service(spark, tables).collect()) == rows(expected)
 
 
+def test_closing_times_filter_by_no_journal_search(spark, small_tables, capsys):
+    jobs.closing_times_by_service(spark, small_tables).explain()
+    plan = capsys.readouterr().out.splitlines()
+    assert not [step for step in plan if "Filter" in step and "instr" in step]
+
+
+def test_closing_times_without_service_first_scan_or_closing(spark):
+    """Made-up waybills: NULL and missing values in each column that counts, and rows that come twice."""
+    journals = [None, NA, "", "x~T016~A", "2024-01-02 10:00:30~S001~A|2024-01-03 09:00:00~T016~B", "2024-02-30 10:00:00~T016~B"]
+    services = [None, NA, "NA!@#~x", "", "STD~1", "STD"]
+    made = [(f"{i}", j, a, None, None, None, None, s, None) for i, (j, a, s) in enumerate(product(journals, [None, "S~1"], services))]
+    table = spark.createDataFrame(made + made[::2], WAYBILL_SCHEMA)
+    expected = closing_times([dict(zip(WAYBILL_SCHEMA.names, w)) for w in made + made[::2]], ["T016"])
+    rules = StatusRules(closure_codes=("T016",))
+    got = closing_times_by_service(table, rules, resolve_clock(AS_OF)).collect()
+    assert len(got) == 3 and rows(got) == rows(expected)
+
+
 def test_status_from_cells_follows_the_plain_rules(spark, tables):
     """Keys whose newest cell has several values at one version included: the greatest counts."""
     newest = {text(c["row_key"]): {} for c in read(tables, "waybill_cells")}
