double_booked_waybills: count, join and order only scans that journals share

Symptom: double_booked_waybills reads 34 times as many rows as the table has and shuffles ten times its size.
Evidence: the number of holders of every scan was written (3,246,165 scans for 401,203 waybills), read back three times and joined with all scans, although 3,239,493 of them are held by one journal only and can't bring two together.
Fix: only scans with two holders or more are kept after counting; the others still take up the first places in their journal's order, by its number of scans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 770 -> 413 s, shuffle 7.57 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 5.31 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3098 -> 1700 s, shuffle 46.47 -> 10.16 GB, spill 0.00 -> 0.00 GB, read 42.42 -> 32.02 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 711 -> 448 s, shuffle 7.57 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 5.31 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -14,12 +14,17 @@ SLACK = 1e-9
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """(scan_set, size, tokens): each set's scans as (number of sets that hold it, hash), rarest first."""
-    tokens = sets.select("scan_set", F.explode("scans").alias("scan")).select("scan_set", F.xxhash64("scan").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count("*").alias("held_by")).withColumn("weight", F.col("held_by"))
-    counted = join_lookup(tokens, staged(counts, "scan-counts"), "token", "weight")
-    ordered = counted.groupBy("scan_set").agg(F.array_sort(F.collect_list(F.struct("held_by", "token"))).alias("tokens"))
-    return ordered.select("scan_set", F.size("tokens").alias("size"), "tokens")
+    """(scan_set, size, tokens): each set's shared scans as (number of sets that hold it, hash), rarest first.
+
+    Scans that no other set holds are only counted, in ``size``: they bring no
+    sets together, and as the rarest they stand before all shared ones.  Sets
+    without shared scans are left out.
+    """
+    tokens = sets.select("scan_set", F.size("scans").alias("size"), F.explode("scans").alias("scan"))
+    tokens = tokens.select("scan_set", "size", F.xxhash64("scan").alias("token"))
+    counts = tokens.groupBy("token").agg(F.count("*").alias("held_by")).where("held_by > 1")
+    counted = join_lookup(tokens, staged(counts.withColumn("weight", F.col("held_by")), "scan-counts"), "token", "weight")
+    return counted.groupBy("scan_set", "size").agg(F.array_sort(F.collect_list(F.struct("held_by", "token"))).alias("tokens"))
 
 
 def _similar_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
@@ -35,8 +40,10 @@ def _similar_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
     share = F.lit(min_similarity)
     ordered = staged(_rarest_first(sets), "ordered-scans")
     first = F.col("size") - F.greatest(F.ceil(F.col("size") * share - SLACK), F.lit(1)) + 1
-    placed = ordered.select("scan_set", "size", F.posexplode(F.slice("tokens", F.lit(1), first.cast("int"))).alias("place", "t"))
-    placed = placed.where("t.held_by > 1").select("scan_set", "size", "place", "t.token")
+    alone = F.col("size") - F.size("tokens")
+    looked_at = F.slice("tokens", F.lit(1), F.greatest(first.cast("int") - alone, F.lit(0)))
+    placed = ordered.select("scan_set", "size", alone.alias("alone"), F.posexplode(looked_at).alias("place", "t"))
+    placed = placed.select("scan_set", "size", (F.col("alone") + F.col("place")).alias("place"), "t.token")
     may_differ = F.floor(F.col("size") * 2 * (1 - share) / (1 + share) + SLACK).cast("int")
     smaller = placed.select("token", F.col("place").alias("at"), F.col("scan_set").alias("a"), F.col("size").alias("size_a"))
     larger = placed.where(F.col("place") <= may_differ).select(

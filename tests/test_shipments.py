@@ -11,6 +11,7 @@ from itertools import combinations
 import pytest
 
 from journalstate import jobs
+from journalstate.operators import double_booking
 from journalstate.operators.double_booking import double_booked_waybills
 from journalstate.operators.forecast import hours_to_close
 from journalstate.rules import StatusRules
@@ -59,6 +60,24 @@ def test_pairs_of_journals_full_of_common_scans(spark, least):
     assert rows(double_booked_waybills(table, StatusRules(), least).collect()) == rows(expected)
 
 
+def test_only_scans_that_journals_share_are_counted_and_ordered(spark, monkeypatch):
+    """Made-up journals: each has scans of its own, some have others in common, one has none at all."""
+    journals = {f"k{i}": f"own{i}|also{i}|x|y|z|v|w|u|t|s" for i in range(3)}
+    journals |= {"alone": "only|here", "none": None, "same": journals["k0"], "again": "own0|also0|x|y|z|v|w|u|t"}
+    written, stage = {}, double_booking.staged
+
+    def counted(df, name):
+        written[name] = stage(df, name)
+        return written[name]
+
+    monkeypatch.setattr(double_booking, "staged", counted)
+    table = spark.createDataFrame([(k, j, *[None] * 7) for k, j in journals.items()], WAYBILL_SCHEMA)
+    got = double_booked_waybills(table, StatusRules(), 0.6)
+    assert rows(got.collect()) == rows(booked_twice(journals, 0.6))
+    assert written["scan-counts"].count() == 10  # eight in all long journals, two in those of k0
+    assert written["ordered-scans"].count() == 4
+
+
 def scans(journal: str | None, codes: set[str]) -> list[tuple]:
     read_ = [(real_time(e, 19), i, (e.split("~") + [None])[1]) for i, e in enumerate(dict.fromkeys(entries(journal)))]
     return sorted(s for s in read_ if s[0] and s[2] in codes)
