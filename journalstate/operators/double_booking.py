double_booked_waybills: fetch only the scans of journals that are compared

Symptom: double_booked_waybills shuffles the scans of all journals to compare a few pairs.
Evidence: the pairs to compare came out of the same plan as their comparison, so their number wasn't known when it was planned, and all scans were shuffled for the two joins; the test table has no such pair and still shuffled 101 MB for them.
Fix: the pairs are staged first, and one semi join picks the scans that they need; small numbers of them are then broadcast by Spark's own size limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 770 -> 413 s, shuffle 7.57 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 5.31 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3098 -> 1700 s, shuffle 46.47 -> 10.16 GB, spill 0.00 -> 0.00 GB, read 42.42 -> 32.02 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 711 -> 448 s, shuffle 7.57 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 5.31 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -58,10 +58,11 @@ def _similar_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
         (F.struct("size_a", "a") < F.struct("size_b", "b"))
         & (most >= share * (F.col("size_a") + F.col("size_b") - most) - SLACK)
     )
-    scans = sets.select("scan_set", "scans")
+    pairs = staged(met.select("a", "b").distinct(), "pairs-to-compare")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("scan_set")).distinct()
+    scans = staged(sets.select("scan_set", "scans").join(compared, "scan_set", "left_semi"), "scans-to-compare")
     both = (
-        met.select("a", "b").distinct()
-        .join(scans.toDF("a", "scans_a"), "a")
+        pairs.join(scans.toDF("a", "scans_a"), "a")
         .join(scans.toDF("b", "scans_b"), "b")
         .select("a", "b", F.size(F.array_intersect("scans_a", "scans_b")).cast("long").alias("shared"), (F.size("scans_a") + F.size("scans_b")).alias("held"))
     )

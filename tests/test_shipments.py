@@ -76,6 +76,7 @@ def test_only_scans_that_journals_share_are_counted_and_ordered(spark, monkeypat
     assert rows(got.collect()) == rows(booked_twice(journals, 0.6))
     assert written["scan-counts"].count() == 10  # eight in all long journals, two in those of k0
     assert written["ordered-scans"].count() == 4
+    assert written["scans-to-compare"].count() == 4
 
 
 def scans(journal: str | None, codes: set[str]) -> list[tuple]:
