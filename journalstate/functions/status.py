closing_times_by_service: locate closure codes only in journals that hold them

Symptom: with each status derived once, closing_times_by_service still spends most of its CPU on searching journals for the 18 closure codes.
Evidence: finding a text's position with instr takes Spark about three times as long as testing for it with contains (3.1 against 1.1 s for all codes in 401,203 journals, local session), and most journals hold few of the codes.
Fix: the status rules test for a code first and look up its position only where it is there; positions are as before, in every query that derives statuses.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1084 -> 276 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 91 -> 17 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 4917 -> 1068 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.38 GB, longest task 124 -> 31 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 1161 -> 284 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 100 -> 20 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -75,11 +75,20 @@ def _text_date(text: str) -> str:
     return f"CASE WHEN {text} RLIKE {lit(DATE_TEXT)} THEN try_to_date(substring({text}, 1, 10), 'yyyy-MM-dd') END"
 
 
+def _code_position(j: str, token: str) -> str:
+    """Where ``token`` first stands, 0 without it.
+
+    Most journals hold few of the codes, and Spark finds out faster whether a
+    text is there than where.
+    """
+    return f"CASE WHEN contains({j}, {lit(token)}) THEN instr({j}, {lit(token)}) ELSE 0 END"
+
+
 def _positions(rules: StatusRules) -> list[str]:
     """First projection: every journal search, each computed once."""
     j = col(rules.journal)
     na = lit(rules.sentinel)
-    out = [f"instr({j}, {lit(rules.token(c))}) AS {_P}code{i}" for i, c in enumerate(rules.closure_codes)]
+    out = [f"{_code_position(j, rules.token(c))} AS {_P}code{i}" for i, c in enumerate(rules.closure_codes)]
     out += [f"instr({j}, {lit(rules.token(m))}) AS {_P}marker{i}" for i, m in enumerate(rules.marker_codes)]
     anchored = " OR ".join(f"coalesce({col(a)}, {na}) <> {na}" for a in rules.anchors) or "false"
     mention = " OR ".join(f"contains({j}, {lit(m)})" for m in rules.marker_codes) or "false"

@@ -6,6 +6,7 @@ All rows are made up for the test; some journals are malformed on purpose.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -92,3 +93,13 @@ def test_status_plan_runs_in_the_jvm(spark, capsys):
     out.explain(mode="formatted")
     plan = capsys.readouterr().out
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "Exchange" not in plan
+
+
+def test_a_closure_code_is_located_only_in_journals_that_hold_it(spark, capsys):
+    rules = StatusRules(closure_codes=("T123", "T016"))
+    table = spark.createDataFrame([], string_schema(("PK", "PDJ", "ABM", "SLT", "DLS", "DTS")))
+    with_status(table, rules, resolve_clock(AS_OF), status_out="new").explain()
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    for code in rules.closure_codes:
+        located = f"instr(PDJ, ~{code}~)"
+        assert plan.count(located) == plan.count(f"CASE WHEN Contains(PDJ, ~{code}~) THEN {located} ELSE 0 END") > 0
